@@ -52,17 +52,24 @@ def _newton(x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float) -> np.ndarray
 
 
 def fit_balanced_logistic(
-    df: DataFrame, features: Sequence[str], label: str, c_values: Sequence[float], model_col: str | None = None
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    c_values: Sequence[float],
+    model_col: str | None = None,
+    count_col: str | None = None,
 ) -> dict:
     """Fit the balanced-weight L2 logistic objective for each model and each C.
 
     Minimises ``½‖b‖² + C·Σ wᵢ·lossᵢ`` (intercept unpenalised) with class weights
     ``wᵢ = n / (2·n_label)`` computed over each model's own rows. ``model_col``
     names a column that splits the rows into independent fits (e.g. a fold);
-    returns ``{(model, C): [intercept, *coefficients]}``.
+    ``count_col`` says how many rows each input row stands for. Returns
+    ``{(model, C): [intercept, *coefficients]}``.
     """
     key = [model_col] if model_col else []
-    reduced = df.groupBy(*key, *features, label).agg(F.count(F.lit(1)).alias("_cnt"))
+    weight = F.sum(count_col) if count_col else F.count(F.lit(1))
+    reduced = df.groupBy(*key, *features, label).agg(weight.alias("_cnt"))
     size = reduced.count()
     if size <= LOCAL_SOLVE_LIMIT:
         pdf = reduced.toPandas()
@@ -78,7 +85,7 @@ def fit_balanced_logistic(
             cw = np.where(y == 1, n / (2 * n1) if n1 else 0.0, n / (2 * n0) if n0 else 0.0)
             x = np.column_stack([np.ones(len(part)), part[list(features)].to_numpy(dtype=float)])
             for c in c_values:
-                out[(m, c)] = list(_newton(x, y, cnt * cw, c))
+                out[(m, c)] = [float(v) for v in _newton(x, y, cnt * cw, c)]
         return out
     return _fit_with_spark_ml(reduced, features, label, c_values, model_col)
 
@@ -129,15 +136,20 @@ def logistic_probability(features: Sequence[str], coefficients: Sequence[float])
     return 1.0 / (1.0 + F.exp(-z))
 
 
-def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+def roc_auc(
+    df: DataFrame, label: str, score: str, by: Sequence[str] = (), count_col: str | None = None
+) -> DataFrame:
     """Exact ROC AUC (ties count one half) per group, NULL with a single class.
 
     Rows are first reduced to (score, positives, negatives); the running count of
     negatives below each score is a window over those distinct scores only.
+    ``count_col`` says how many rows each input row stands for.
     """
     keys = list(by)
+    w = F.col(count_col) if count_col else F.lit(1)
     per_score = df.groupBy(*keys, score).agg(
-        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
+        F.sum(F.when(F.col(label) == 1, w).otherwise(0)).alias("_pos"),
+        F.sum(F.when(F.col(label) == 0, w).otherwise(0)).alias("_neg"),
     )
     order = Window.partitionBy(*keys).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     credited = per_score.select(

@@ -41,11 +41,10 @@ def number_copies(df: DataFrame) -> DataFrame:
         .repartition(*[F.col(c) for c in cols], F.col("_chunk"))
         .select(
             *cols,
-            (
-                F.col("_chunk") * CHUNK
-                + F.explode(F.sequence(F.lit(0), F.least(F.lit(CHUNK), F.col("_m") - F.col("_chunk") * CHUNK) - 1))
-            ).alias("_copy"),
+            "_chunk",
+            F.explode(F.sequence(F.lit(0), F.least(F.lit(CHUNK), F.col("_m") - F.col("_chunk") * CHUNK) - 1)).alias("_off"),
         )
+        .select(*cols, (F.col("_chunk") * CHUNK + F.col("_off")).alias("_copy"))
     )
     return few.unionByName(many)
 

@@ -24,7 +24,7 @@ from tutorscope.operators.profile import ordered_counts
 from tutorscope.operators.quantiles import box_stats
 from tutorscope.operators.terms import top_terms
 from tutorscope.plans.common import headline_frame, one_row
-from tutorscope.sources.store import commit_table, new_run_id, shared_folder
+from tutorscope.sources.store import commit_run, new_run_id, stage_table, shared_folder
 from tutorscope.sources.tables import corpus_splits, load_corpus
 
 # Operation flags and their display names, in tie-break order.
@@ -211,8 +211,8 @@ def corpus_report(spark: SparkSession, splits: dict[str, str], out_root: str, ru
     reads. A failing figure group is recorded and does not stop the others.
     """
     run_id = run_id or new_run_id()
-    corpus = spark.read.parquet(commit_table(load_corpus(spark, splits), out_root, "corpus", run_id))
-    feats = spark.read.parquet(commit_table(features(corpus), out_root, "corpus_features", run_id))
+    corpus = spark.read.parquet(stage_table(load_corpus(spark, splits), out_root, "corpus", run_id))
+    feats = spark.read.parquet(stage_table(features(corpus), out_root, "corpus_features", run_id))
     builders = {
         "corpus_summary": lambda: summary(feats),
         "word_count_histograms": lambda: word_count_histograms(feats),
@@ -232,7 +232,7 @@ def corpus_report(spark: SparkSession, splits: dict[str, str], out_root: str, ru
     stored, failed = {}, []
     for name, build in builders.items():
         try:
-            stored[name] = spark.read.parquet(commit_table(build(), out_root, name, run_id))
+            stored[name] = spark.read.parquet(stage_table(build(), out_root, name, run_id))
         except Exception as err:
             failed.append((name, type(err).__name__))
     items = []
@@ -243,6 +243,7 @@ def corpus_report(spark: SparkSession, splits: dict[str, str], out_root: str, ru
         for r in stored["split_comparison"].orderBy("ordinal").collect():
             items += [("comparison", f"{r['metric']}|{c}", r[c]) for c in ("train", "validation", "abs_diff")]
     items += [("failed", name, reason) for name, reason in failed]
+    commit_run(spark, out_root, ["corpus", "corpus_features", *stored], run_id, "corpus")
     return headline_frame(spark, items)
 
 

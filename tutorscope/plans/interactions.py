@@ -27,7 +27,7 @@ from tutorscope.operators.quantiles import box_stats, iqr_trim
 from tutorscope.operators.regression import trend_line
 from tutorscope.operators.split import seeded_split
 from tutorscope.plans.common import date_range, findings_frame, grade, headline_frame, one_row
-from tutorscope.sources.store import commit_table, new_run_id
+from tutorscope.sources.store import commit_run, new_run_id, stage_table
 from tutorscope.sources.tables import load_interactions, table_path
 
 ACC = "user_accuracy"
@@ -426,11 +426,11 @@ def interactions_report(spark: SparkSession, raw_path: str, out_root: str, run_i
     headline figures as ``(section, metric, value)``.
     """
     run_id = run_id or new_run_id()
-    inter = spark.read.parquet(commit_table(load_interactions(spark, raw_path), out_root, "interactions_typed", run_id))
+    inter = spark.read.parquet(stage_table(load_interactions(spark, raw_path), out_root, "interactions_typed", run_id))
     model = accuracy_model(inter)
     tables = {
         "interactions_overview": overview(inter),
-        "date_ranges": date_range(inter, "timestamp", "interactions"),
+        "interactions_date_range": date_range(inter, "timestamp", "interactions"),
         "response_time_summary": response_summary(inter),
         "interactions_value_counts": attempt_counts(inter),
         "study_hours_trend": study_hours_trend(inter),
@@ -452,9 +452,9 @@ def interactions_report(spark: SparkSession, raw_path: str, out_root: str, run_i
         "coefficient_effects": coefficient_effects(spark, model),
         "top_predictors": top_predictors(spark, model),
     }
-    stored = {name: spark.read.parquet(commit_table(df, out_root, name, run_id)) for name, df in tables.items()}
+    stored = {name: spark.read.parquet(stage_table(df, out_root, name, run_id)) for name, df in tables.items()}
     ov = one_row(stored["interactions_overview"])
-    dates = one_row(stored["date_ranges"])
+    dates = one_row(stored["interactions_date_range"])
     tt = one_row(stored["hint_ttest"])
     metrics = one_row(stored["classification_metrics"])
     raw_metrics = one_row(model["scored"].agg(*binary_metrics_raw()))
@@ -462,8 +462,8 @@ def interactions_report(spark: SparkSession, raw_path: str, out_root: str, run_i
     raw_t = one_row(pooled_ttest(inter, ACC, F.col("hint_used") == "yes", F.col("hint_used") == "no"))["t"]
     diag = diagnostics(spark, raw_auc, raw_metrics["accuracy"], raw_t)
     found = insights(spark, ov, metrics, tt)
-    commit_table(diag, out_root, "model_diagnostics", run_id)
-    commit_table(found, out_root, "interactions_insights", run_id)
+    stage_table(diag, out_root, "model_diagnostics", run_id)
+    stage_table(found, out_root, "interactions_insights", run_id)
     items = [("overview", c, ov[c]) for c in stored["interactions_overview"].columns]
     items += [("overview", "start_date", dates["start_date"]), ("overview", "end_date", dates["end_date"])]
     items += [("hypothesis", c, tt[c]) for c in stored["hint_ttest"].columns]
@@ -475,6 +475,7 @@ def interactions_report(spark: SparkSession, raw_path: str, out_root: str, run_i
         ("model", "seed", SEED),
     ]
     items += [("insights", r["finding"], r["level"]) for r in found.collect()]
+    commit_run(spark, out_root, ["interactions_typed", *tables, "model_diagnostics", "interactions_insights"], run_id, "interactions")
     return headline_frame(spark, items)
 
 

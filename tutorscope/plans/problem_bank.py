@@ -17,7 +17,7 @@ from tutorscope.operators.quantiles import box_stats, grouped_quantiles, iqr_tri
 from tutorscope.operators.regression import fit_ols, linear_prediction, r_squared
 from tutorscope.operators.split import seeded_split
 from tutorscope.plans.common import date_range, findings_frame, grade, headline_frame, one_row
-from tutorscope.sources.store import commit_table, new_run_id, shared_folder
+from tutorscope.sources.store import commit_run, new_run_id, stage_table, shared_folder
 from tutorscope.sources.tables import load_problem_bank, table_path
 
 TIME = "avg_solving_time_seconds"
@@ -261,11 +261,11 @@ def insights(spark: SparkSession, ov, anova, metrics) -> DataFrame:
 def problem_bank_report(spark: SparkSession, raw_path: str, out_root: str, run_id: str | None = None) -> DataFrame:
     """Whole catalogue analysis, stored as result tables under ``out_root``."""
     run_id = run_id or new_run_id()
-    bank = spark.read.parquet(commit_table(load_problem_bank(spark, raw_path), out_root, "problem_bank_typed", run_id))
+    bank = spark.read.parquet(stage_table(load_problem_bank(spark, raw_path), out_root, "problem_bank_typed", run_id))
     model = solving_time_model(bank)
     tables = {
         "problem_bank_overview": overview(bank),
-        "date_ranges": date_range(bank, "last_updated", "problem_bank"),
+        "problem_bank_date_range": date_range(bank, "last_updated", "problem_bank"),
         "problem_bank_value_counts": catalogue_counts(bank),
         "complexity_success_trend": complexity_success_trend(bank),
         "solving_time_notched_box": solving_time_notched_box(bank),
@@ -280,20 +280,21 @@ def problem_bank_report(spark: SparkSession, raw_path: str, out_root: str, run_i
         "regression_metrics": metrics_table(model),
         "feature_ranking": feature_ranking(spark, model),
     }
-    stored = {name: spark.read.parquet(commit_table(df, out_root, name, run_id)) for name, df in tables.items()}
+    stored = {name: spark.read.parquet(stage_table(df, out_root, name, run_id)) for name, df in tables.items()}
     ov = one_row(stored["problem_bank_overview"])
-    dates = one_row(stored["date_ranges"])
+    dates = one_row(stored["problem_bank_date_range"])
     anova = one_row(stored["solving_time_anova"])
     metrics = one_row(stored["regression_metrics"])
     top = stored["feature_ranking"].where(F.col("is_top")).first()
     found = insights(spark, ov, anova, metrics)
-    commit_table(found, out_root, "problem_bank_insights", run_id)
+    stage_table(found, out_root, "problem_bank_insights", run_id)
     items = [("overview", c, ov[c]) for c in stored["problem_bank_overview"].columns]
     items += [("overview", "start_date", dates["start_date"]), ("overview", "end_date", dates["end_date"])]
     items += [("hypothesis", c, anova[c]) for c in stored["solving_time_anova"].columns]
     items += [("regression", c, metrics[c]) for c in stored["regression_metrics"].columns]
     items += [("regression", "top_feature", top["feature"] if top else None)]
     items += [("insights", r["finding"], r["value"]) for r in found.collect()]
+    commit_run(spark, out_root, ["problem_bank_typed", *tables, "problem_bank_insights"], run_id, "problem_bank")
     return headline_frame(spark, items)
 
 

@@ -15,7 +15,7 @@ from tutorscope.operators.hypothesis import anova_oneway, correlation_pairs
 from tutorscope.operators.profile import numeric_summary, top_values, value_counts
 from tutorscope.operators.quantiles import box_stats, iqr_trim
 from tutorscope.plans.common import date_range, findings_frame, grade, headline_frame, one_row
-from tutorscope.sources.store import commit_table, new_run_id
+from tutorscope.sources.store import commit_run, new_run_id, stage_table
 from tutorscope.sources.tables import load_runs, table_path
 
 TIME = "total_pipeline_time_ms"
@@ -196,11 +196,11 @@ def runs_report(spark: SparkSession, raw_path: str, out_root: str, run_id: str |
     result then reads. Returns the headline figures as ``(section, metric, value)``.
     """
     run_id = run_id or new_run_id()
-    typed_path = commit_table(load_runs(spark, raw_path), out_root, "runs_typed", run_id)
+    typed_path = stage_table(load_runs(spark, raw_path), out_root, "runs_typed", run_id)
     runs = spark.read.parquet(typed_path)
     tables = {
         "runs_overview": overview(runs),
-        "date_ranges": date_range(runs, "timestamp", "pipeline"),
+        "pipeline_date_range": date_range(runs, "timestamp", "pipeline"),
         "run_time_summary": time_summary(runs),
         "run_value_counts": run_counts(runs),
         "stage_funnel": stage_funnel(runs),
@@ -214,21 +214,22 @@ def runs_report(spark: SparkSession, raw_path: str, out_root: str, run_id: str |
         "length_time_regression": length_time_regression(runs),
         "run_time_anova": time_anova(runs),
     }
-    stored = {name: spark.read.parquet(commit_table(df, out_root, name, run_id)) for name, df in tables.items()}
+    stored = {name: spark.read.parquet(stage_table(df, out_root, name, run_id)) for name, df in tables.items()}
     ov = one_row(stored["runs_overview"])
-    dates = one_row(stored["date_ranges"])
+    dates = one_row(stored["pipeline_date_range"])
     summary = one_row(stored["run_time_summary"])
     reg = one_row(stored["length_time_regression"])
     anova = one_row(stored["run_time_anova"])
     errors = stored["top_errors"].where(F.col("rank") == 1).first()
     found = insights(spark, ov, reg, anova, errors)
-    commit_table(found, out_root, "run_insights", run_id)
+    stage_table(found, out_root, "run_insights", run_id)
     items = [("overview", k, ov[k]) for k in ("total_records", "success_rate", "error_rate", "avg_pipeline_time")]
     items += [("overview", "start_date", dates["start_date"]), ("overview", "end_date", dates["end_date"])]
     items += [("time_stats", k, summary[k]) for k in ("mean", "median", "std", "min", "max")]
     items += [("regression", k, reg[k]) for k in ("r_squared", "coefficient", "intercept", "n_rows", "equation")]
     items += [("hypothesis", k, anova[k]) for k in ("f_statistic", "p_value", "df_between", "df_within", "significant")]
     items += [("insights", r["finding"], r["level"]) for r in found.collect()]
+    commit_run(spark, out_root, ["runs_typed", *tables, "run_insights"], run_id, "pipeline")
     return headline_frame(spark, items)
 
 

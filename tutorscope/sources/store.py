@@ -1,11 +1,11 @@
 """Stored result tables with all-or-nothing replacement.
 
 A table lives under ``<root>/<name>/``. Each write goes to a fresh version folder
-``data/run=<run_id>`` and, only after all its files are written, a commit
-marker ``commits/<run_id>`` is added. Readers take the newest committed version.
-So an interrupted run leaves nothing visible, a rerun simply commits a newer
-version, and nothing is ever deleted or appended to: old versions stay until an
-operator's retention policy removes them.
+``<name>/data/run=<run_id>``. Only after every table of a report is written does
+one commit record under ``<root>/commits/`` name them all. Readers take each
+table's newest committed version. So an interrupted or failed report leaves
+nothing visible, a rerun simply commits a newer version, and nothing is ever
+deleted or appended to: old versions stay until a retention policy removes them.
 
 Run ids sort by time, so "newest" needs no clock agreement beyond the writer's.
 """
@@ -24,25 +24,34 @@ def new_run_id() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
 
 
-def commit_table(df: DataFrame, root: str, name: str, run_id: str) -> str:
-    """Write ``df`` as version ``run_id`` of table ``name`` and commit it.
+def stage_table(df: DataFrame, root: str, name: str, run_id: str) -> str:
+    """Write ``df`` as the uncommitted version ``run_id`` of table ``name``.
 
-    Returns the version's data path. The write fails rather than overwrite if the
-    version folder already exists.
+    Returns the version's data path, which the writer may read at once; readers
+    of the store see it only after ``commit_run``. Fails rather than overwrite.
     """
     path = f"{root}/{name}/data/run={run_id}"
     df.write.mode("errorifexists").parquet(path)
-    spark = df.sparkSession
-    spark.createDataFrame([(run_id,)], "run_id string").coalesce(1).write.mode("errorifexists").json(
-        f"{root}/{name}/commits/{run_id}"
-    )
     return path
 
 
+def commit_run(spark: SparkSession, root: str, names: list[str], run_id: str, label: str) -> None:
+    """Make the staged versions of ``names`` visible together.
+
+    One small write job records all of them; the job either commits as a whole
+    or leaves no record, so a report's tables switch to the new run together.
+    """
+    rows = [(n, run_id) for n in names]
+    spark.createDataFrame(rows, "table string, run_id string").coalesce(1).write.mode("errorifexists").json(
+        f"{root}/commits/{run_id}-{label}"
+    )
+
+
 def latest_run(spark: SparkSession, root: str, name: str) -> str | None:
     """Run id of the newest committed version of a table, or None if there is none."""
     try:
-        row = spark.read.schema("run_id string").json(f"{root}/{name}/commits/*").agg(F.max("run_id")).first()
+        commits = spark.read.schema("table string, run_id string").json(f"{root}/commits/*")
+        row = commits.where(F.col("table") == name).agg(F.max("run_id")).first()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None

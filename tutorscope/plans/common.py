@@ -60,3 +60,12 @@ def grade(value: float | None, levels: Sequence[tuple[float, str]], otherwise: s
         if (value < threshold) if below else (value > threshold):
             return level
     return otherwise
+
+
+def duckdb_number(column: str) -> str:
+    """DuckDB text-to-number coercion matching ``coerce_double`` (for reference SQL)."""
+    pattern = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+    return (
+        f"CASE WHEN regexp_matches(trim(CAST({column} AS VARCHAR)), '{pattern}') "
+        f"THEN CAST(trim(CAST({column} AS VARCHAR)) AS DOUBLE) END"
+    )

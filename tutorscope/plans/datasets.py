@@ -156,3 +156,20 @@ def report_refresh_at(spark: SparkSession, data_dir: str) -> DataFrame:
         "problem_bank": table_path(data_dir, "problem_bank"),
     }
     return report_refresh(spark, inputs, corpus_splits(data_dir), shared_folder(spark, "tutorscope", "results"))
+
+
+# Reference SQL (DuckDB, over the raw tables) for the cross-dataset figures.
+DISTINCT_COUNTS_SQL = """
+SELECT 'interactions' AS table_name, 'user_id' AS column_name, CAST(count(DISTINCT user_id) AS BIGINT) AS n_distinct FROM interactions
+UNION ALL SELECT 'interactions', 'problem_id', CAST(count(DISTINCT problem_id) AS BIGINT) FROM interactions
+UNION ALL SELECT 'problem_bank', 'topic', CAST(count(DISTINCT topic) AS BIGINT) FROM problem_bank
+"""
+
+DATE_RANGES_SQL = """
+SELECT 'pipeline' AS dataset, strftime(min(strptime("timestamp", '%Y-%m-%dT%H:%M:%S')), '%Y-%m-%d') AS start_date,
+       strftime(max(strptime("timestamp", '%Y-%m-%dT%H:%M:%S')), '%Y-%m-%d') AS end_date FROM pipeline_runs
+UNION ALL SELECT 'interactions', strftime(min(strptime("timestamp", '%Y-%m-%dT%H:%M:%S')), '%Y-%m-%d'),
+       strftime(max(strptime("timestamp", '%Y-%m-%dT%H:%M:%S')), '%Y-%m-%d') FROM interactions
+UNION ALL SELECT 'problem_bank', strftime(min(strptime(last_updated, '%Y-%m-%d')), '%Y-%m-%d'),
+       strftime(max(strptime(last_updated, '%Y-%m-%d')), '%Y-%m-%d') FROM problem_bank
+"""

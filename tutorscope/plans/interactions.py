@@ -26,7 +26,7 @@ from tutorscope.operators.profile import column_profile, numeric_summary, value_
 from tutorscope.operators.quantiles import box_stats, iqr_trim
 from tutorscope.operators.regression import trend_line
 from tutorscope.operators.split import seeded_split
-from tutorscope.plans.common import date_range, findings_frame, grade, headline_frame, one_row
+from tutorscope.plans.common import date_range, duckdb_number, findings_frame, grade, headline_frame, one_row
 from tutorscope.sources.store import commit_run, new_run_id, stage_table
 from tutorscope.sources.tables import load_interactions, table_path
 
@@ -638,3 +638,38 @@ def interactions_report_at(spark: SparkSession, data_dir: str) -> DataFrame:
     from tutorscope.sources.store import shared_folder
 
     return interactions_report(spark, table_path(data_dir, "interactions"), shared_folder(spark, "tutorscope", "results"))
+
+
+_ACC_SQL = duckdb_number("user_accuracy")
+_RT_SQL = duckdb_number("response_time_seconds")
+
+# Reference SQL (DuckDB, over the raw table) for the attempt aggregates.
+INTERACTIONS_OVERVIEW_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS total_interactions,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS unique_users,
+       CAST(count(DISTINCT problem_id) AS BIGINT) AS unique_problems,
+       round_even(avg({_ACC_SQL}) * 100 * 100, 0) / 100 AS avg_accuracy,
+       round_even(avg({_RT_SQL}) * 100, 0) / 100 AS avg_response_time,
+       round_even(count(CASE WHEN hint_used = 'yes' THEN 1 END) * 100.0 / count(*) * 100, 0) / 100 AS hint_usage_rate,
+       round_even(avg({duckdb_number("confidence_rating")}) * 100, 0) / 100 AS avg_confidence
+FROM interactions
+"""
+
+HINT_IMPACT_SQL = f"""
+SELECT hint_used, avg({_ACC_SQL}) AS avg_accuracy, avg({_RT_SQL}) AS avg_response_time
+FROM interactions WHERE hint_used IS NOT NULL GROUP BY hint_used
+"""
+
+CONFIDENCE_CALIBRATION_SQL = f"""
+WITH v AS (SELECT {duckdb_number("confidence_rating")} AS c, {_ACC_SQL} AS y FROM interactions)
+SELECT c AS confidence_rating, avg(y) AS avg_accuracy, CAST(count(y) AS BIGINT) AS n
+FROM v WHERE c IS NOT NULL GROUP BY c
+"""
+
+STUDY_HOURS_TREND_SQL = f"""
+WITH v AS (SELECT {duckdb_number("study_hours_per_week")} AS x, {_ACC_SQL} AS y FROM interactions)
+SELECT CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 THEN regr_intercept(y, x) END AS intercept,
+       CAST(regr_count(y, x) AS BIGINT) AS n_pairs
+FROM v
+"""

@@ -16,7 +16,7 @@ from tutorscope.operators.profile import ordered_counts, value_counts
 from tutorscope.operators.quantiles import box_stats, grouped_quantiles, iqr_trim
 from tutorscope.operators.regression import fit_ols, linear_prediction, r_squared
 from tutorscope.operators.split import seeded_split
-from tutorscope.plans.common import date_range, findings_frame, grade, headline_frame, one_row
+from tutorscope.plans.common import date_range, duckdb_number, findings_frame, grade, headline_frame, one_row
 from tutorscope.sources.store import commit_run, new_run_id, stage_table, shared_folder
 from tutorscope.sources.tables import load_problem_bank, table_path
 
@@ -393,3 +393,22 @@ def problem_bank_insights_at(spark: SparkSession, data_dir: str) -> DataFrame:
 def problem_bank_report_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole catalogue report of a data folder, stored under the shared checkpoint folder."""
     return problem_bank_report(spark, table_path(data_dir, "problem_bank"), shared_folder(spark, "tutorscope", "results"))
+
+
+# Reference SQL (DuckDB, over the raw table) for the catalogue aggregates.
+TOPIC_DIFFICULTY_PIVOT_SQL = f"""
+WITH v AS (SELECT topic, difficulty_level, {duckdb_number("success_rate")} AS s FROM problem_bank)
+SELECT topic, difficulty_level, avg(s) AS avg_success_rate FROM v
+WHERE topic IS NOT NULL AND difficulty_level IS NOT NULL AND s IS NOT NULL
+GROUP BY topic, difficulty_level
+"""
+
+PROBLEM_BANK_OVERVIEW_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS total_problems,
+       CAST(count(DISTINCT topic) AS BIGINT) AS unique_topics,
+       round_even(avg({duckdb_number("success_rate")}) * 100 * 100, 0) / 100 AS avg_success_rate,
+       round_even(avg({duckdb_number("avg_solving_time_seconds")}) * 100, 0) / 100 AS avg_solving_time,
+       round_even(avg({duckdb_number("equation_complexity_score")}) * 100, 0) / 100 AS avg_complexity,
+       round_even(count(CASE WHEN verified_by_human THEN 1 END) * 100.0 / count(*) * 100, 0) / 100 AS verified_percentage
+FROM problem_bank
+"""

@@ -14,7 +14,7 @@ from tutorscope.functions.columns import fixed, pct_of_true, round_half_even
 from tutorscope.operators.hypothesis import anova_oneway, correlation_pairs
 from tutorscope.operators.profile import numeric_summary, top_values, value_counts
 from tutorscope.operators.quantiles import box_stats, iqr_trim
-from tutorscope.plans.common import date_range, findings_frame, grade, headline_frame, one_row
+from tutorscope.plans.common import date_range, duckdb_number, findings_frame, grade, headline_frame, one_row
 from tutorscope.sources.store import commit_run, new_run_id, stage_table
 from tutorscope.sources.tables import load_runs, table_path
 
@@ -318,3 +318,71 @@ def runs_report_at(spark: SparkSession, data_dir: str) -> DataFrame:
     from tutorscope.sources.store import shared_folder
 
     return runs_report(spark, table_path(data_dir, "pipeline_runs"), shared_folder(spark, "tutorscope", "results"))
+
+
+_TIME_SQL = duckdb_number("total_pipeline_time_ms")
+
+# Reference SQL (DuckDB, over the raw table) for the run-log aggregates.
+RUNS_OVERVIEW_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS total_records,
+       round_even(avg(CAST(solver_success AS DOUBLE)) * 100 * 100, 0) / 100 AS success_rate,
+       round_even(avg(CAST(error_occurred AS DOUBLE)) * 100 * 100, 0) / 100 AS error_rate,
+       round_even(avg({_TIME_SQL}) * 100, 0) / 100 AS avg_pipeline_time
+FROM pipeline_runs
+"""
+
+STAGE_FUNNEL_SQL = """
+SELECT 1 AS stage_order, 'Text Cleaning' AS stage, avg(CAST(text_cleaning_success AS DOUBLE)) * 100 AS success_pct FROM pipeline_runs
+UNION ALL SELECT 2, 'Equation Extraction', avg(CAST(equation_extraction_success AS DOUBLE)) * 100 FROM pipeline_runs
+UNION ALL SELECT 3, 'Embedding', avg(CAST(embedding_success AS DOUBLE)) * 100 FROM pipeline_runs
+UNION ALL SELECT 4, 'Solver', avg(CAST(solver_success AS DOUBLE)) * 100 FROM pipeline_runs
+"""
+
+SUCCESS_BY_DIFFICULTY_SQL = """
+SELECT difficulty_level, avg(CAST(solver_success AS DOUBLE)) * 100 AS success_pct
+FROM pipeline_runs WHERE difficulty_level IS NOT NULL GROUP BY difficulty_level
+"""
+
+MODEL_COMPARISON_SQL = f"""
+SELECT model_version,
+       round_even(avg(CAST(solver_success AS DOUBLE)) * 1000, 0) / 1000 * 100 AS success_pct,
+       round_even(avg({_TIME_SQL}) * 1000, 0) / 1000 AS avg_time_ms,
+       CAST(count(problem_id) AS BIGINT) AS problem_count
+FROM pipeline_runs WHERE model_version IS NOT NULL GROUP BY model_version
+"""
+
+TOP_ERRORS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, error_type) AS INTEGER) AS rank, error_type, n
+FROM (SELECT error_type, CAST(count(*) AS BIGINT) AS n FROM pipeline_runs
+      WHERE error_type IS NOT NULL GROUP BY error_type)
+ORDER BY n DESC, error_type LIMIT 10
+"""
+
+RUN_VALUE_COUNTS_SQL = """
+SELECT 'topic' AS column_name, topic AS value, CAST(count(*) AS BIGINT) AS n FROM pipeline_runs WHERE topic IS NOT NULL GROUP BY topic
+UNION ALL SELECT 'difficulty_level', CAST(difficulty_level AS VARCHAR), CAST(count(*) AS BIGINT) FROM pipeline_runs WHERE difficulty_level IS NOT NULL GROUP BY difficulty_level
+UNION ALL SELECT 'model_version', model_version, CAST(count(*) AS BIGINT) FROM pipeline_runs WHERE model_version IS NOT NULL GROUP BY model_version
+"""
+
+RUN_TIME_SUMMARY_SQL = f"""
+WITH v AS (SELECT {_TIME_SQL} AS t FROM pipeline_runs)
+SELECT round_even(avg(t) * 100, 0) / 100 AS mean,
+       round_even(quantile_cont(t, 0.5) * 100, 0) / 100 AS median,
+       round_even(stddev_samp(t) * 100, 0) / 100 AS std,
+       round_even(min(t) * 100, 0) / 100 AS min,
+       round_even(max(t) * 100, 0) / 100 AS max
+FROM v
+"""
+
+DIFFICULTY_TIME_BOX_STATS_SQL = f"""
+WITH v AS (SELECT difficulty_level AS g, {_TIME_SQL} AS x FROM pipeline_runs),
+q AS (SELECT g, CAST(count(x) AS BIGINT) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3
+      FROM v WHERE g IS NOT NULL AND x IS NOT NULL GROUP BY g)
+SELECT q.g AS difficulty_level, q.n, q.q1, q.median, q.q3,
+       least(q.q1, min(CASE WHEN v.x >= q.q1 - 1.5 * (q.q3 - q.q1) THEN v.x END)) AS whisker_low,
+       greatest(q.q3, max(CASE WHEN v.x <= q.q3 + 1.5 * (q.q3 - q.q1) THEN v.x END)) AS whisker_high,
+       CAST(count(CASE WHEN v.x < q.q1 - 1.5 * (q.q3 - q.q1) OR v.x > q.q3 + 1.5 * (q.q3 - q.q1) THEN 1 END) AS BIGINT) AS n_outliers
+FROM q JOIN v ON v.g = q.g AND v.x IS NOT NULL
+GROUP BY q.g, q.n, q.q1, q.median, q.q3
+"""

@@ -4,7 +4,7 @@ The model is fitted on sufficient statistics: the data is first reduced, in
 Spark, to one row per (model, distinct feature vector, label) with its row
 count. The weighted objective over those rows equals the objective over the raw
 rows, so no raw row is revisited while iterating. When the reduced table is
-small (checked with a count) Newton's method runs on it directly; otherwise the
+small (at most LOCAL_SOLVE_LIMIT rows, checked by fetching at most one row more) Newton's method runs on it directly; otherwise the
 same objective is handed to ``pyspark.ml`` LogisticRegression with row weights.
 """
 
@@ -70,9 +70,8 @@ def fit_balanced_logistic(
     key = [model_col] if model_col else []
     weight = F.sum(count_col) if count_col else F.count(F.lit(1))
     reduced = df.groupBy(*key, *features, label).agg(weight.alias("_cnt"))
-    size = reduced.count()
-    if size <= LOCAL_SOLVE_LIMIT:
-        pdf = reduced.toPandas()
+    pdf = reduced.limit(LOCAL_SOLVE_LIMIT + 1).toPandas()
+    if len(pdf) <= LOCAL_SOLVE_LIMIT:
         models = sorted(pdf[model_col].unique()) if model_col else [None]
         out = {}
         for m in models:

@@ -79,11 +79,13 @@ def seeded_split(
     differ by at most one (test rows get fold NULL). The same rows and seed always
     give the same split.
     """
-    numbered = number_copies(df)
     content = [F.col(c) for c in df.columns]
-    numbered = numbered.withColumn("_h", F.xxhash64(F.lit(seed), *content, F.col("_copy")))
+    numbered = number_copies(df).withColumn("_h", F.xxhash64(F.lit(seed), *content, F.col("_copy")))
     if not stratify:
         numbered = numbered.withColumn("_g", F.lit(0))
+    # Counted, ranked and tagged below: materialise the numbered rows once in the
+    # session's checkpoint folder instead of repeating their shuffle.
+    numbered = numbered.checkpoint(eager=True)
     by = [stratify] if stratify else ["_g"]
     sizes_rows = numbered.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).collect()
     sizes = {(r[stratify] if stratify else None): int(r["n"]) for r in sizes_rows}

@@ -67,3 +67,18 @@ def test_stream_counts_each_run_once(spark, data_root, scratch):
     streamed = {r["model_version"]: r["runs"] for r in live.run_model_stats(spark, f"{small}/pipeline_runs.parquet", scratch).collect()}
     batch = runs.runs_at(spark, small).where("model_version IS NOT NULL").groupBy("model_version").agg(F.count_distinct("run_id").alias("n"))
     assert streamed == {r[0]: r[1] for r in batch.collect()}
+
+
+def test_daily_stream_matches_batch(spark, data_root, scratch):
+    small = os.path.join(data_root, "sf0.001")
+    streamed = {r["day"]: (r["attempts"], r["learners"], r["avg_accuracy"]) for r in live.daily_accuracy(spark, f"{small}/interactions.parquet", scratch).collect()}
+    inter = interactions.interactions_at(spark, small).dropDuplicates(["interaction_id"])
+    batch = inter.groupBy(F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("a"), F.count_distinct("user_id").alias("l"), F.avg("user_accuracy").alias("m")
+    )
+    expected = {r["day"]: (r["a"], r["l"], r["m"]) for r in batch.collect()}
+    assert streamed.keys() == expected.keys()
+    for day, (a, l, m) in expected.items():
+        sa, sl, sm = streamed[day]
+        assert (sa, sl) == (a, l)
+        assert (sm is None and m is None) or sm == pytest.approx(m)

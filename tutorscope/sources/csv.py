@@ -70,6 +70,8 @@ def read_runs_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", False)
         .option("nullValue", None)
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     missing = [f.name for f in RAW_RUNS.fields if f.name not in raw.columns]

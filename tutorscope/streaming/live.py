@@ -11,8 +11,10 @@ as a new version in the result store (see ``sources.store``).
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -117,6 +119,9 @@ def daily_accuracy_stream(spark: SparkSession, source: str, root: str, checkpoin
     newest time seen still count. Each attempt counts once however often it is
     delivered.
     """
+    # Ship the state function by value so Python workers need not have this
+    # package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     inter = type_interactions(_stream(spark, source, RAW_INTERACTIONS))
     unique = _event_time(inter).withWatermark("_event", LATENESS).dropDuplicatesWithinWatermark(["interaction_id"])
     days = unique.select(F.to_date("timestamp").alias("day"), "user_id", "user_accuracy", "_event").groupBy("day")

@@ -69,3 +69,53 @@ def duckdb_number(column: str) -> str:
         f"CASE WHEN regexp_matches(trim(CAST({column} AS VARCHAR)), '{pattern}') "
         f"THEN CAST(trim(CAST({column} AS VARCHAR)) AS DOUBLE) END"
     )
+
+
+def duckdb_box_sql(values: str, key: str, with_mean: bool = False, with_notch: bool = False) -> str:
+    """DuckDB box-figure SQL over a query ``values`` yielding columns ``g`` and ``x``."""
+    mean = "avg(k.x) AS mean, " if with_mean else ""
+    notch = (
+        ", q.median - 1.57 * (q.q3 - q.q1) / sqrt(q.n) AS notch_low, q.median + 1.57 * (q.q3 - q.q1) / sqrt(q.n) AS notch_high"
+        if with_notch
+        else ""
+    )
+    return f"""
+WITH k AS (SELECT g, x FROM ({values}) WHERE g IS NOT NULL AND x IS NOT NULL),
+q AS (SELECT g, CAST(count(*) AS BIGINT) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM k GROUP BY g)
+SELECT q.g AS {key}, q.n, {mean}q.q1, q.median, q.q3,
+       least(q.q1, min(CASE WHEN k.x >= q.q1 - 1.5 * (q.q3 - q.q1) THEN k.x END)) AS whisker_low,
+       greatest(q.q3, max(CASE WHEN k.x <= q.q3 + 1.5 * (q.q3 - q.q1) THEN k.x END)) AS whisker_high,
+       CAST(count(CASE WHEN k.x < q.q1 - 1.5 * (q.q3 - q.q1) OR k.x > q.q3 + 1.5 * (q.q3 - q.q1) THEN 1 END) AS BIGINT) AS n_outliers{notch}
+FROM q JOIN k ON k.g = q.g
+GROUP BY q.g, q.n, q.q1, q.median, q.q3
+"""
+
+
+def duckdb_trimmed_sql(values: str, upper_only: bool = False) -> str:
+    """DuckDB rows of ``values`` (columns ``g``, ``x``) inside whole-table Tukey fences."""
+    low = "" if upper_only else "AND v.x >= f.q1 - 1.5 * (f.q3 - f.q1) "
+    return f"""
+SELECT v.g, v.x FROM ({values}) v,
+     (SELECT quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM ({values}) WHERE x IS NOT NULL) f
+WHERE v.x IS NOT NULL {low}AND v.x <= f.q3 + 1.5 * (f.q3 - f.q1)
+"""
+
+
+def duckdb_histogram_sql(values: str, bins: int) -> str:
+    """DuckDB equal-width histogram over a query ``values`` yielding column ``x``."""
+    return f"""
+WITH k AS (SELECT x FROM ({values}) WHERE x IS NOT NULL),
+r AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM k HAVING count(*) > 0),
+w AS (SELECT lo, (hi - lo) / {bins} AS width FROM r),
+gs AS (SELECT k.x, w.lo, w.width, CAST(least(greatest(floor((k.x - w.lo) / w.width), 0), {bins - 1}) AS INTEGER) AS guess FROM k, w),
+b AS (SELECT CASE WHEN guess > 0 AND x < lo + guess * width THEN guess - 1
+                  WHEN guess < {bins - 1} AND x >= lo + (guess + 1) * width THEN guess + 1
+                  ELSE guess END AS bin FROM gs),
+c AS (SELECT bin, CAST(count(*) AS BIGINT) AS n FROM b GROUP BY bin)
+SELECT CAST(i.bin AS INTEGER) AS bin, w.lo + i.bin * w.width AS bin_lo, w.lo + (i.bin + 1) * w.width AS bin_hi,
+       ((w.lo + i.bin * w.width) + (w.lo + (i.bin + 1) * w.width)) / 2 AS bin_center,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS count
+FROM w, (SELECT CAST(range AS INTEGER) AS bin FROM range({bins})) i LEFT JOIN c ON c.bin = i.bin
+"""

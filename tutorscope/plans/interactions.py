@@ -26,7 +26,17 @@ from tutorscope.operators.profile import column_profile, numeric_summary, value_
 from tutorscope.operators.quantiles import box_stats, iqr_trim
 from tutorscope.operators.regression import trend_line
 from tutorscope.operators.split import seeded_split
-from tutorscope.plans.common import date_range, duckdb_number, findings_frame, grade, headline_frame, one_row
+from tutorscope.plans.common import (
+    date_range,
+    duckdb_box_sql,
+    duckdb_histogram_sql,
+    duckdb_number,
+    duckdb_trimmed_sql,
+    findings_frame,
+    grade,
+    headline_frame,
+    one_row,
+)
 from tutorscope.sources.store import commit_run, new_run_id, stage_table
 from tutorscope.sources.tables import load_interactions, table_path
 
@@ -673,3 +683,96 @@ SELECT CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 THEN regr_slope(y,
        CAST(regr_count(y, x) AS BIGINT) AS n_pairs
 FROM v
 """
+
+_WEEKDAY_ROWS = ", ".join(f"('{d}', {i + 1})" for i, d in enumerate(WEEKDAYS))
+_PART_ROWS = ", ".join(f"('{p}', {i + 1})" for i, p in enumerate(DAY_PARTS))
+
+INTERACTIONS_LOAD_SQL = f"""
+SELECT interaction_id, user_id, problem_id, strptime("timestamp", '%Y-%m-%dT%H:%M:%S') AS "timestamp", grade_level,
+       topic, time_of_day, day_of_week, difficulty_level, hint_used, attempt_number,
+       {duckdb_number("study_hours_per_week")} AS study_hours_per_week,
+       {duckdb_number("previous_math_score")} AS previous_math_score, {_RT_SQL} AS response_time_seconds,
+       {_ACC_SQL} AS user_accuracy, {duckdb_number("confidence_rating")} AS confidence_rating
+FROM interactions
+"""
+
+INTERACTIONS_VALUE_COUNTS_SQL = """
+SELECT 'topic' AS column_name, topic AS value, CAST(count(*) AS BIGINT) AS n FROM interactions WHERE topic IS NOT NULL GROUP BY topic
+UNION ALL SELECT 'grade_level', CAST(grade_level AS VARCHAR), CAST(count(*) AS BIGINT) FROM interactions WHERE grade_level IS NOT NULL GROUP BY grade_level
+UNION ALL SELECT 'time_of_day', time_of_day, CAST(count(*) AS BIGINT) FROM interactions WHERE time_of_day IS NOT NULL GROUP BY time_of_day
+UNION ALL SELECT 'hint_used', hint_used, CAST(count(*) AS BIGINT) FROM interactions WHERE hint_used IS NOT NULL GROUP BY hint_used
+"""
+
+RESPONSE_TIME_SUMMARY_SQL = f"""
+WITH v AS (SELECT {_RT_SQL} AS t FROM interactions)
+SELECT round_even(avg(t) * 100, 0) / 100 AS mean, round_even(quantile_cont(t, 0.5) * 100, 0) / 100 AS median,
+       round_even(stddev_samp(t) * 100, 0) / 100 AS std, round_even(min(t) * 100, 0) / 100 AS min,
+       round_even(max(t) * 100, 0) / 100 AS max
+FROM v
+"""
+
+TIME_DAY_HEATMAP_SQL = f"""
+WITH v AS (SELECT time_of_day, day_of_week, {_ACC_SQL} AS y FROM interactions
+           WHERE time_of_day IS NOT NULL AND day_of_week IN (SELECT d FROM (VALUES {_WEEKDAY_ROWS}) w(d, o))),
+days AS (SELECT DISTINCT day_of_week FROM v),
+parts AS (SELECT * FROM (VALUES {_PART_ROWS}) p(time_of_day, row_order)),
+ords AS (SELECT * FROM (VALUES {_WEEKDAY_ROWS}) w(day_of_week, col_order)),
+cells AS (SELECT time_of_day, day_of_week, avg(y) AS a, count(*) AS c FROM v GROUP BY time_of_day, day_of_week)
+SELECT p.time_of_day, d.day_of_week, CAST(p.row_order AS INTEGER) AS row_order, CAST(o.col_order AS INTEGER) AS col_order,
+       CASE WHEN cells.c IS NULL THEN 0.0 ELSE cells.a END AS avg_accuracy
+FROM parts p CROSS JOIN days d JOIN ords o ON o.day_of_week = d.day_of_week
+LEFT JOIN cells ON cells.time_of_day = p.time_of_day AND cells.day_of_week = d.day_of_week
+"""
+
+GRADE_TOPIC_PIVOT_SQL = f"""
+WITH v AS (SELECT grade_level, topic, {_ACC_SQL} AS y FROM interactions),
+g AS (SELECT DISTINCT grade_level FROM v WHERE topic IS NOT NULL AND grade_level IS NOT NULL),
+t AS (SELECT DISTINCT topic FROM v WHERE grade_level IS NOT NULL AND topic IS NOT NULL),
+c AS (SELECT grade_level, topic, avg(y) AS a, count(*) AS n FROM v
+      WHERE grade_level IS NOT NULL AND topic IS NOT NULL GROUP BY grade_level, topic)
+SELECT g.grade_level, t.topic, CASE WHEN c.n IS NULL THEN 0.0 ELSE c.a END AS avg_accuracy
+FROM g CROSS JOIN t LEFT JOIN c ON c.grade_level = g.grade_level AND c.topic = t.topic
+"""
+
+TRIMMED_RESPONSE_BY_DIFFICULTY_SQL = f"""
+SELECT g AS difficulty_level, avg(x) AS avg_response_time
+FROM ({duckdb_trimmed_sql(f"SELECT difficulty_level AS g, {_RT_SQL} AS x FROM interactions")})
+WHERE g IS NOT NULL GROUP BY g
+"""
+
+ACCURACY_BY_HINT_BOX_SQL = duckdb_box_sql(
+    f"SELECT CASE WHEN hint_used = 'no' THEN 'No Hint' WHEN hint_used = 'yes' THEN 'Hint Used' END AS g, {_ACC_SQL} AS x FROM interactions",
+    "group_name",
+    with_mean=True,
+    with_notch=True,
+)
+
+INTERACTIONS_COLUMN_PROFILE_SQL = f"""
+WITH v AS (SELECT {_ACC_SQL} AS a, {duckdb_number("study_hours_per_week")} AS s, {duckdb_number("previous_math_score")} AS p,
+                  attempt_number, {_RT_SQL} AS r, difficulty_level, hint_used FROM interactions),
+t AS (SELECT CAST(count(*) AS BIGINT) AS total, count(a) AS na, count(s) AS ns, min(s) AS mins, max(s) AS maxs,
+             count(p) AS np, min(p) AS minp, max(p) AS maxp, count(attempt_number) AS nt, count(r) AS nr,
+             min(r) AS minr, max(r) AS maxr, count(difficulty_level) AS nd, count(hint_used) AS nh FROM v)
+SELECT 1 AS ordinal, 'user_accuracy' AS column_name, true AS present, CAST(na AS BIGINT) AS non_null, total,
+       CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value FROM t
+UNION ALL SELECT 2, 'study_hours_per_week', true, CAST(ns AS BIGINT), total, mins, maxs FROM t
+UNION ALL SELECT 3, 'previous_math_score', true, CAST(np AS BIGINT), total, minp, maxp FROM t
+UNION ALL SELECT 4, 'attempt_number', true, CAST(nt AS BIGINT), total, NULL, NULL FROM t
+UNION ALL SELECT 5, 'response_time_seconds', true, CAST(nr AS BIGINT), total, minr, maxr FROM t
+UNION ALL SELECT 6, 'difficulty_level', true, CAST(nd AS BIGINT), total, NULL, NULL FROM t
+UNION ALL SELECT 7, 'hint_used', true, CAST(nh AS BIGINT), total, NULL, NULL FROM t
+"""
+
+MODEL_FEATURE_TABLE_SQL = f"""
+SELECT interaction_id, CAST(coalesce(difficulty_level, 0) AS INTEGER) AS difficulty_level,
+       CASE WHEN hint_used = 'yes' THEN 1 ELSE 0 END AS hint_used_binary, CAST(y AS INTEGER) AS label
+FROM (SELECT *, {_ACC_SQL} AS y FROM interactions) WHERE y IN (0, 1)
+"""
+
+CLASS_BALANCE_SQL = f"""
+WITH v AS (SELECT {_ACC_SQL} AS y FROM interactions)
+SELECT CAST(count(CASE WHEN y = 1 THEN 1 END) AS BIGINT) AS n_positive, CAST(count(CASE WHEN y = 0 THEN 1 END) AS BIGINT) AS n_negative,
+       CASE WHEN count(CASE WHEN y = 0 THEN 1 END) = 0 THEN 1.0
+            ELSE round_even(count(CASE WHEN y = 1 THEN 1 END) / count(CASE WHEN y = 0 THEN 1 END) * 10000, 0) / 10000 END AS ratio
+FROM v
+"""

@@ -16,7 +16,17 @@ from tutorscope.operators.profile import ordered_counts, value_counts
 from tutorscope.operators.quantiles import box_stats, grouped_quantiles, iqr_trim
 from tutorscope.operators.regression import fit_ols, linear_prediction, r_squared
 from tutorscope.operators.split import seeded_split
-from tutorscope.plans.common import date_range, duckdb_number, findings_frame, grade, headline_frame, one_row
+from tutorscope.plans.common import (
+    date_range,
+    duckdb_box_sql,
+    duckdb_histogram_sql,
+    duckdb_number,
+    duckdb_trimmed_sql,
+    findings_frame,
+    grade,
+    headline_frame,
+    one_row,
+)
 from tutorscope.sources.store import commit_run, new_run_id, stage_table, shared_folder
 from tutorscope.sources.tables import load_problem_bank, table_path
 
@@ -412,3 +422,62 @@ SELECT CAST(count(*) AS BIGINT) AS total_problems,
        round_even(count(CASE WHEN verified_by_human THEN 1 END) * 100.0 / count(*) * 100, 0) / 100 AS verified_percentage
 FROM problem_bank
 """
+
+_TIME_SQL = duckdb_number("avg_solving_time_seconds")
+_SUCCESS_SQL = duckdb_number("success_rate")
+_COMPLEXITY_SQL = duckdb_number("equation_complexity_score")
+
+PROBLEM_BANK_LOAD_SQL = f"""
+SELECT problem_id, topic, source, grade_level, difficulty_level, strptime(last_updated, '%Y-%m-%d') AS last_updated,
+       {_COMPLEXITY_SQL} AS equation_complexity_score, problem_length_words, equation_count,
+       {_TIME_SQL} AS avg_solving_time_seconds, {_SUCCESS_SQL} AS success_rate,
+       {duckdb_number("avg_attempts_to_solve")} AS avg_attempts_to_solve, verified_by_human
+FROM problem_bank
+"""
+
+PROBLEM_BANK_VALUE_COUNTS_SQL = """
+SELECT 'topic' AS column_name, topic AS value, CAST(count(*) AS BIGINT) AS n FROM problem_bank WHERE topic IS NOT NULL GROUP BY topic
+UNION ALL SELECT 'difficulty_level', CAST(difficulty_level AS VARCHAR), CAST(count(*) AS BIGINT) FROM problem_bank WHERE difficulty_level IS NOT NULL GROUP BY difficulty_level
+UNION ALL SELECT 'source', source, CAST(count(*) AS BIGINT) FROM problem_bank WHERE source IS NOT NULL GROUP BY source
+"""
+
+COMPLEXITY_SUCCESS_TREND_SQL = f"""
+WITH v AS (SELECT {_COMPLEXITY_SQL} AS x, {_SUCCESS_SQL} AS y FROM problem_bank),
+f AS (SELECT regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, min(x) AS mn, max(x) AS mx
+      FROM v WHERE x IS NOT NULL AND y IS NOT NULL HAVING regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0)
+SELECT CAST(p.range AS INTEGER) AS point, mn + p.range * (mx - mn) / 99 AS x,
+       intercept + slope * (mn + p.range * (mx - mn) / 99) AS y_fit, slope, intercept
+FROM f, range(100) p
+"""
+
+SOLVING_TIME_NOTCHED_BOX_SQL = duckdb_box_sql(
+    duckdb_trimmed_sql(f"SELECT difficulty_level AS g, {_TIME_SQL} AS x FROM problem_bank"),
+    "difficulty_level",
+    with_mean=True,
+    with_notch=True,
+)
+
+TRIMMED_SOLVING_TIME_BY_DIFFICULTY_SQL = f"""
+SELECT g AS difficulty_level, avg(x) AS avg_solving_time
+FROM ({duckdb_trimmed_sql(f"SELECT difficulty_level AS g, {_TIME_SQL} AS x FROM problem_bank")})
+WHERE g IS NOT NULL GROUP BY g
+"""
+
+SUCCESS_RATE_HISTOGRAM_SQL = f"""
+WITH h AS ({duckdb_histogram_sql(f"SELECT {_SUCCESS_SQL} AS x FROM problem_bank", 25)}),
+m AS (SELECT avg({_SUCCESS_SQL}) AS mean_value, quantile_cont({_SUCCESS_SQL}, 0.5) AS median_value FROM problem_bank)
+SELECT h.*, m.mean_value, m.median_value FROM h, m
+"""
+
+PROBLEM_BANK_ORDERED_COUNTS_SQL = f"""
+WITH c AS (SELECT 'grade_level' AS column_name, CAST(grade_level AS DOUBLE) AS value, CAST(count(*) AS BIGINT) AS n
+           FROM problem_bank WHERE grade_level IS NOT NULL GROUP BY grade_level
+           UNION ALL SELECT 'equation_complexity_score', v, CAST(count(*) AS BIGINT)
+           FROM (SELECT {_COMPLEXITY_SQL} AS v FROM problem_bank) WHERE v IS NOT NULL GROUP BY v)
+SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) AS INTEGER) AS ordinal, n FROM c
+"""
+
+COMPLEXITY_SUCCESS_SCATTER_SQL = f"""
+SELECT problem_id, strptime(last_updated, '%Y-%m-%d') AS last_updated, difficulty_level, x, y
+FROM (SELECT *, {_COMPLEXITY_SQL} AS x, {_SUCCESS_SQL} AS y FROM problem_bank) WHERE x IS NOT NULL AND y IS NOT NULL
+"""

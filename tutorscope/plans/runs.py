@@ -14,9 +14,19 @@ from tutorscope.functions.columns import fixed, pct_of_true, round_half_even
 from tutorscope.operators.hypothesis import anova_oneway, correlation_pairs
 from tutorscope.operators.profile import numeric_summary, top_values, value_counts
 from tutorscope.operators.quantiles import box_stats, iqr_trim
-from tutorscope.plans.common import date_range, duckdb_number, findings_frame, grade, headline_frame, one_row
+from tutorscope.plans.common import (
+    date_range,
+    duckdb_box_sql,
+    duckdb_histogram_sql,
+    duckdb_number,
+    duckdb_trimmed_sql,
+    findings_frame,
+    grade,
+    headline_frame,
+    one_row,
+)
 from tutorscope.sources.store import commit_run, new_run_id, stage_table
-from tutorscope.sources.tables import load_runs, table_path
+from tutorscope.sources.tables import RUNS_DOUBLE_TEXT, load_runs, table_path
 
 TIME = "total_pipeline_time_ms"
 STAGES = [
@@ -386,3 +396,53 @@ SELECT q.g AS difficulty_level, q.n, q.q1, q.median, q.q3,
 FROM q JOIN v ON v.g = q.g AND v.x IS NOT NULL
 GROUP BY q.g, q.n, q.q1, q.median, q.q3
 """
+
+RUNS_LOAD_SQL = f"""
+SELECT run_id, problem_id, strptime("timestamp", '%Y-%m-%dT%H:%M:%S') AS "timestamp", topic, difficulty_level,
+       model_version, {duckdb_number("problem_length_words")} AS problem_length_words, equation_count,
+       CASE WHEN isnan(extraction_time_ms) THEN NULL ELSE extraction_time_ms END AS extraction_time_ms,
+       CASE WHEN isnan(embedding_time_ms) THEN NULL ELSE embedding_time_ms END AS embedding_time_ms,
+       CASE WHEN isnan(solver_time_ms) THEN NULL ELSE solver_time_ms END AS solver_time_ms,
+       {_TIME_SQL} AS total_pipeline_time_ms, text_cleaning_success, equation_extraction_success, embedding_success,
+       solver_success, error_occurred, error_type
+FROM pipeline_runs
+"""
+
+TOPIC_TIME_BOX_STATS_SQL = duckdb_box_sql(
+    duckdb_trimmed_sql(f"SELECT topic AS g, {_TIME_SQL} AS x FROM pipeline_runs", upper_only=True), "topic"
+)
+
+LENGTH_TIME_SCATTER_SQL = f"""
+SELECT run_id, x, y FROM (SELECT run_id, {duckdb_number("problem_length_words")} AS x, {_TIME_SQL} AS y FROM pipeline_runs)
+WHERE x IS NOT NULL AND y IS NOT NULL
+"""
+
+LENGTH_TIME_REGRESSION_SQL = f"""
+WITH v AS (SELECT {duckdb_number("problem_length_words")} AS g, {_TIME_SQL} AS x FROM pipeline_runs),
+k AS ({duckdb_trimmed_sql("SELECT g, x FROM v WHERE g IS NOT NULL")}),
+f AS (SELECT CASE WHEN regr_count(x, g) >= 2 AND regr_sxx(x, g) > 0 AND regr_syy(x, g) > 0 THEN regr_r2(x, g) END AS r2,
+             CASE WHEN regr_count(x, g) >= 2 AND regr_sxx(x, g) > 0 THEN regr_slope(x, g) END AS b,
+             CASE WHEN regr_count(x, g) >= 2 AND regr_sxx(x, g) > 0 THEN regr_intercept(x, g) END AS a,
+             CAST(count(*) AS BIGINT) AS n_rows FROM k)
+SELECT round_even(r2 * 10000, 0) / 10000 AS r_squared, round_even(b * 10000, 0) / 10000 AS coefficient,
+       round_even(a * 100, 0) / 100 AS intercept, n_rows,
+       'Pipeline Time = ' || printf('%.2f', a) || CASE WHEN b < 0 THEN ' - ' ELSE ' + ' END || printf('%.4f', abs(b))
+       || ' * Problem Length' AS equation
+FROM f
+"""
+
+def _duckdb_run_number(c: str) -> str:
+    if c in RUNS_DOUBLE_TEXT:
+        return duckdb_number(c)
+    return f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+
+
+TIMING_CORRELATION_MATRIX_SQL = " UNION ALL ".join(
+    f"""SELECT '{a}' AS col_a, '{b}' AS col_b,
+       CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0
+            THEN regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END AS r,
+       CAST(regr_count(y, x) AS BIGINT) AS n_pairs
+FROM (SELECT {_duckdb_run_number(a)} AS x, {_duckdb_run_number(b)} AS y FROM pipeline_runs)"""
+    for i, a in enumerate(TIMING_COLUMNS)
+    for b in TIMING_COLUMNS[i + 1 :]
+)

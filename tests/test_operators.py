@@ -30,6 +30,7 @@ def test_fences(spark):
 def test_quantiles_match_numpy_on_large_skewed_groups(spark, monkeypatch):
     # A small threshold forces the sketch-bracket path on modest data.
     monkeypatch.setattr(Q, "SMALL_GROUP", 50)
+    monkeypatch.setattr(Q, "IN_MEMORY_GROUP", 10)
     rng = np.random.default_rng(7)
     big = rng.exponential(50, 5000).round(1)
     ties = rng.integers(0, 4, 3000).astype(float)
@@ -111,9 +112,14 @@ def test_ols_matches_numpy(spark):
     assert [intercept, *coefs] == pytest.approx(list(ref), rel=1e-6)
 
 
-def test_split_quotas_and_determinism(spark):
+@pytest.mark.parametrize("in_memory", [10, 1_000_000])
+def test_split_quotas_and_determinism(spark, monkeypatch, in_memory):
+    import tutorscope.operators.split as S
+
+    monkeypatch.setattr(S, "IN_MEMORY_GROUP", in_memory)
+    monkeypatch.setattr(Q, "SMALL_GROUP", 50)
     # Repeated rows included on purpose: they must land once each.
-    rows = [(i, i % 3 == 0 and 1 or 0) for i in range(1000)] + [(5, 0)] * 7
+    rows = [(i, i % 3 == 0 and 1 or 0) for i in range(9000)] + [(5, 0)] * 7
     df = spark.createDataFrame(rows, "id long, label int")
     a = seeded_split(df, 0.25, 42, stratify="label", folds=5)
     b = seeded_split(df.repartition(7), 0.25, 42, stratify="label", folds=5)

@@ -14,11 +14,14 @@ at a given rank is found in two passes that never gather a whole group:
    one window per group.
 
 Groups of at most SMALL_GROUP rows use [min, max] as the bracket, so small data
-never depends on the sketch at all.
+never depends on the sketch at all. When a size check shows that no group holds
+more than IN_MEMORY_GROUP values, ``grouped_quantiles`` uses Spark's exact
+``percentile`` in a single aggregate instead, which is cheaper at that size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +30,8 @@ from pyspark.sql import functions as F
 ACCURACY = 10_000
 MARGIN = 0.002
 SMALL_GROUP = 20_000
+# Largest group whose values Spark's exact ``percentile`` may hold in one buffer.
+IN_MEMORY_GROUP = 1_000_000
 
 RankFn = Callable[[Column], Column]
 
@@ -51,7 +56,7 @@ def values_at_ranks(
 
     Each target is ``(fraction, rank_fn)``: ``rank_fn`` maps the group's row count
     ``n`` (a Column) to a 0-based rank, and ``fraction`` is that rank's share of
-    ``n`` to within 1e-4 for groups above SMALL_GROUP rows. The result has one row
+    ``n`` to within two ranks. The result has one row
     per non-empty group with ``_n`` and ``_v0``, ``_v1``, ... holding the value at
     each rank. ``value`` must be numeric and non-null; rows are ordered by it and
     then by the ``tiebreak`` columns, in which case each ``_vi`` is a struct of
@@ -72,7 +77,11 @@ def values_at_ranks(
     )
     extra = [c for c in stats.columns if c not in (*keys, "_n", "_min", "_max", "_sk")]
     n = F.col("_n")
-    small = n <= SMALL_GROUP
+    # The bracket must reach past the sketch's rank error (n/ACCURACY), the
+    # target's own tolerance of two ranks and the next rank; below this size
+    # MARGIN·n may not, so such groups are ranked whole.
+    floor_size = math.ceil(4 / (MARGIN - 1 / ACCURACY))
+    small = n <= max(SMALL_GROUP, floor_size)
     bracket_cols = []
     for t, (f, rank_fn) in enumerate(targets):
         lo = F.col("_min") if f - MARGIN <= 0 else F.when(small, F.col("_min")).otherwise(F.col("_sk")[2 * t])
@@ -144,6 +153,15 @@ def grouped_quantiles(
     base = df.where(F.col(value).isNotNull())
     for k in by:
         base = base.where(F.col(k).isNotNull())
+    largest = base.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if largest is None or largest <= IN_MEMORY_GROUP:
+        out = base.groupBy(*by).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile(value, list(probs)).alias("_q"),
+            *extra_aggs,
+        )
+        extra = [c for c in out.columns if c not in (*by, "n", "_q")]
+        return out.select(*by, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)], *extra)
     targets: list[tuple[float, RankFn]] = []
     for p in probs:
         targets.append((p, lambda n, p=p: F.floor((n - 1) * F.lit(p))))

@@ -5,6 +5,8 @@ the split depends only on the data and the seed, never on partitioning or row
 order. Exact quotas (``ceil(f·n)`` test rows, shared between labels by largest
 remainder; fold sizes differing by at most one) need the row at a given rank,
 which ``values_at_ranks`` finds without sorting or gathering a label's rows.
+When the collected label sizes show every label within IN_MEMORY_GROUP rows,
+one window per label ranks the rows directly instead.
 
 Identical rows are told apart by a copy number. A group of copies may be huge,
 so copies are numbered in chunks: a row repeated m times becomes ceil(m/CHUNK)
@@ -16,10 +18,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tutorscope.operators.quantiles import values_at_ranks
+from tutorscope.operators.quantiles import IN_MEMORY_GROUP, values_at_ranks
 
 CHUNK = 4096
 
@@ -64,6 +66,21 @@ def _largest_remainder(total: int, sizes: dict) -> dict:
     return base
 
 
+def _split_by_window(numbered: DataFrame, by, quotas: dict, sizes: dict, folds: int, per_group, tiebreak) -> DataFrame:
+    """The same split when every group is small enough to rank in one task."""
+    w = Window.partitionBy(*by).orderBy("_h", *tiebreak)
+    ranked = numbered.withColumn("_rank", F.row_number().over(w) - 1)
+    is_test = F.col("_rank") < per_group(quotas)
+    out = ranked.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
+    if folds:
+        fold = F.lit(0)
+        for j in range(1, folds):
+            cut = {k: quotas[k] + (j * (sizes[k] - quotas[k])) // folds for k in sizes}
+            fold = fold + F.when(F.col("_rank") >= per_group(cut), 1).otherwise(0)
+        out = out.withColumn("fold", F.when(~is_test, fold.cast("int")))
+    return out.drop("_rank", "_h", "_g")
+
+
 def seeded_split(
     df: DataFrame,
     test_fraction: float,
@@ -107,6 +124,8 @@ def seeded_split(
         cut = {k: quotas[k] + (j * (sizes[k] - quotas[k])) // folds for k in sizes}
         targets.append((test_fraction + (1 - test_fraction) * j / folds, lambda n_col, cut=cut: per_group(cut)))
     tiebreak = [*df.columns, "_copy"]
+    if max(sizes.values(), default=0) <= IN_MEMORY_GROUP:
+        return _split_by_window(numbered, by, quotas, sizes, folds, per_group, tiebreak)
     cuts = values_at_ranks(numbered, "_h", by, targets, tiebreak=tiebreak)
     key = F.struct(F.col("_h").alias("v"), *[F.col(c) for c in tiebreak])
     tagged = numbered.join(cuts.drop("_n"), by, "left")

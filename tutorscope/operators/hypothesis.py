@@ -30,19 +30,21 @@ def pearson(x: str, y: str) -> list[Column]:
 def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(col_a, col_b, r, n_pairs)`` for every pair, each over its own complete rows.
 
-    All pairs are computed in a single aggregate over the table.
+    Each input row is unpivoted into one ``(pair, x, y)`` row per pair and a
+    single grouped aggregate computes all pairs: the partial aggregation keeps
+    one row per pair and task, and the generated code stays small however many
+    pairs there are.
     """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        r, n = pearson(a, b)
-        aggs += [r.alias(f"_r{i}"), n.alias(f"_n{i}")]
-    one = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).agg(*aggs)
-    rows = [
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"_r{i}").alias("r"), F.col(f"_n{i}").alias("n_pairs"))
-        for i, (a, b) in enumerate(pairs)
-    ]
-    return one.select(F.inline(F.array(*rows)))
+    cast = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    rows = F.array(
+        *[
+            F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("x"), F.col(b).alias("y"))
+            for a, b in pairs
+        ]
+    )
+    r, n = pearson("x", "y")
+    return cast.select(F.inline(rows)).groupBy("col_a", "col_b").agg(r, n)
 
 
 def anova_oneway(df: DataFrame, value: str, group: str) -> DataFrame:

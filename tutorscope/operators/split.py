@@ -100,11 +100,10 @@ def seeded_split(
     numbered = number_copies(df).withColumn("_h", F.xxhash64(F.lit(seed), *content, F.col("_copy")))
     if not stratify:
         numbered = numbered.withColumn("_g", F.lit(0))
-    # Counted, ranked and tagged below: materialise the numbered rows once in the
-    # session's checkpoint folder instead of repeating their shuffle.
-    numbered = numbered.checkpoint(eager=True)
     by = [stratify] if stratify else ["_g"]
-    sizes_rows = numbered.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).collect()
+    # Numbering copies keeps every row, so the group sizes come from the input.
+    sized = df if stratify else df.withColumn("_g", F.lit(0))
+    sizes_rows = sized.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).collect()
     sizes = {(r[stratify] if stratify else None): int(r["n"]) for r in sizes_rows}
     n = sum(sizes.values())
     test_total = math.ceil(test_fraction * n - 1e-9)
@@ -126,6 +125,9 @@ def seeded_split(
     tiebreak = [*df.columns, "_copy"]
     if max(sizes.values(), default=0) <= IN_MEMORY_GROUP:
         return _split_by_window(numbered, by, quotas, sizes, folds, per_group, tiebreak)
+    # Counted, ranked and tagged below: materialise the numbered rows once in the
+    # session's checkpoint folder instead of repeating their shuffle.
+    numbered = numbered.checkpoint(eager=True)
     cuts = values_at_ranks(numbered, "_h", by, targets, tiebreak=tiebreak)
     key = F.struct(F.col("_h").alias("v"), *[F.col(c) for c in tiebreak])
     tagged = numbered.join(cuts.drop("_n"), by, "left")

@@ -82,3 +82,30 @@ def test_daily_stream_matches_batch(spark, data_root, scratch):
         sa, sl, sm = streamed[day]
         assert (sa, sl) == (a, l)
         assert (sm is None and m is None) or sm == pytest.approx(m)
+
+
+def test_stream_restart_neither_loses_nor_double_counts(spark, data_root, scratch):
+    small = os.path.join(data_root, "sf0.001")
+    raw = spark.read.parquet(table_path(small, "pipeline_runs"))
+    source = os.path.join(scratch, "incoming")
+    first = raw.where("run_id % 2 = 0")
+    first.coalesce(1).write.parquet(os.path.join(source, "a"))
+    root = os.path.join(scratch, "store")
+    checkpoint = os.path.join(root, "checkpoints", "runs")
+    live.run_model_stats_stream(spark, source + "/*", root, checkpoint).awaitTermination()
+    # The rest arrives later, together with a re-delivery of the first part.
+    raw.where("run_id % 2 = 1").coalesce(1).write.parquet(os.path.join(source, "b"))
+    first.coalesce(1).write.parquet(os.path.join(source, "c"))
+    live.run_model_stats_stream(spark, source + "/*", root, checkpoint).awaitTermination()
+    got = {r["model_version"]: (r["runs"], r["success_pct"], r["avg_time_ms"]) for r in read_table(spark, root, "run_stream_model_stats").collect()}
+    typed = runs.runs_at(spark, small).dropDuplicates(["run_id"]).where("model_version IS NOT NULL")
+    exp = typed.groupBy("model_version").agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.avg(F.col("solver_success").cast("double")) * 100).alias("s"),
+        F.avg("total_pipeline_time_ms").alias("t"),
+    )
+    expected = {r["model_version"]: (r["n"], r["s"], r["t"]) for r in exp.collect()}
+    assert got.keys() == expected.keys()
+    for k, (n, s, t) in expected.items():
+        assert got[k][0] == n
+        assert got[k][1] == pytest.approx(s) and got[k][2] == pytest.approx(t)

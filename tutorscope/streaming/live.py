@@ -1,8 +1,10 @@
 """Continuously maintained figures over the run log and learner attempts.
 
 Both jobs read their table as a file stream, type it exactly as the batch load
-does, and drop re-delivered rows by key with ``dropDuplicatesWithinWatermark``,
-so the dedupe state only spans the lateness bound. Progress is checkpointed in
+does, and drop re-delivered rows by key. The run statistics must not depend on
+arrival order, so their dedupe remembers every run id; the daily figures accept
+rows up to a lateness bound, so their dedupe state only spans that bound
+(``dropDuplicatesWithinWatermark``). Progress is checkpointed in
 the given folder: a restart resumes after the last committed batch, neither
 losing nor double-counting rows. After each batch the result table is committed
 as a new version in the result store (see ``sources.store``).
@@ -27,12 +29,15 @@ LATENESS_MS = 30 * 24 * 3600 * 1000
 
 
 def _stream(spark: SparkSession, source: str, schema) -> DataFrame:
-    """A file stream of parquet files: ``source`` is a folder, or a folder and a
-    file-name pattern joined by '/' (e.g. ``<folder>/pipeline_runs*.parquet``)."""
-    folder, _, pattern = source.rpartition("/")
+    """A file stream of parquet files under ``source``.
+
+    ``source`` is a folder, a glob of folders or files, or one named parquet
+    file, which is watched as its folder filtered to that name.
+    """
     reader = spark.readStream.schema(schema)
-    if "*" in pattern or pattern.endswith(".parquet"):
-        return reader.option("pathGlobFilter", pattern).parquet(folder)
+    folder, _, name = source.rpartition("/")
+    if name.endswith(".parquet") and not any(ch in source for ch in "*?["):
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 
@@ -54,7 +59,10 @@ def run_model_stats_stream(spark: SparkSession, source: str, root: str, checkpoi
     runs seen so far, each run counted once however often it is delivered.
     """
     runs = type_runs(_stream(spark, source, RAW_RUNS))
-    unique = _event_time(runs).withWatermark("_event", LATENESS).dropDuplicatesWithinWatermark(["run_id"])
+    # Runs may arrive in any order, however late, so the dedupe keeps every run
+    # id seen; that state is sharded by run id across the state store's
+    # partitions (a RocksDB state store keeps it on local disk).
+    unique = runs.dropDuplicates(["run_id"])
     stats = unique.where(F.col("model_version").isNotNull()).groupBy("model_version").agg(
         F.count(F.lit(1)).alias("runs"),
         (F.avg(F.col("solver_success").cast("double")) * 100).alias("success_pct"),
@@ -75,16 +83,20 @@ def run_model_stats_stream(spark: SparkSession, source: str, root: str, checkpoi
 
 
 DAY_STATE = "attempts long, acc_sum double, acc_n long, users array<bigint>"
+BUCKET_OUT = "day date, bucket int, attempts long, learners long, acc_sum double, acc_n long"
 DAY_OUT = "day date, attempts long, learners long, avg_accuracy double"
+# Learners of one day are spread over this many state keys by a hash of user_id,
+# so no single state holds a whole busy day.
+LEARNER_BUCKETS = 64
 
 
 def _update_day(key, batches, state):
-    """Fold one day's new attempts into its state and emit the day's figures.
+    """Fold one (day, learner bucket)'s new attempts into its state and emit its figures.
 
-    The state keeps the day's distinct learners, so learners is exact; it is
+    The state keeps the bucket's distinct learners, so learners is exact; it is
     dropped once the watermark passes the end of the day plus the lateness bound.
     """
-    (day,) = key
+    day, bucket = key
     if state.hasTimedOut:
         state.remove()
         return
@@ -105,9 +117,11 @@ def _update_day(key, batches, state):
     yield pd.DataFrame(
         {
             "day": [day],
+            "bucket": [int(bucket)],
             "attempts": [attempts],
             "learners": [len(seen)],
-            "avg_accuracy": [acc_sum / acc_n if acc_n else None],
+            "acc_sum": [acc_sum],
+            "acc_n": [acc_n],
         }
     )
 
@@ -117,28 +131,45 @@ def daily_accuracy_stream(spark: SparkSession, source: str, root: str, checkpoin
 
     Attempts count on the date of their own time; rows up to LATENESS behind the
     newest time seen still count. Each attempt counts once however often it is
-    delivered.
+    delivered. State is kept per (day, learner bucket); after each batch the
+    changed buckets replace their stored rows and the per-day figures are summed
+    from the buckets, whose learner sets are disjoint.
     """
     # Ship the state function by value so Python workers need not have this
     # package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     inter = type_interactions(_stream(spark, source, RAW_INTERACTIONS))
     unique = _event_time(inter).withWatermark("_event", LATENESS).dropDuplicatesWithinWatermark(["interaction_id"])
-    days = unique.select(F.to_date("timestamp").alias("day"), "user_id", "user_accuracy", "_event").groupBy("day")
-    updated = days.applyInPandasWithState(
-        _update_day, DAY_OUT, DAY_STATE, "update", GroupStateTimeout.EventTimeTimeout
+    keyed = unique.select(
+        F.to_date("timestamp").alias("day"),
+        F.pmod(F.xxhash64("user_id"), F.lit(LEARNER_BUCKETS)).cast("int").alias("bucket"),
+        "user_id",
+        "user_accuracy",
+        "_event",
+    )
+    updated = keyed.groupBy("day", "bucket").applyInPandasWithState(
+        _update_day, BUCKET_OUT, DAY_STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
     tag = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    buckets_name = "interactions_stream_day_buckets"
     name = "interactions_stream_daily_accuracy"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         try:
-            previous = read_table(spark_, root, name)
+            previous = read_table(spark_, root, buckets_name)
         except FileNotFoundError:
-            previous = spark_.createDataFrame([], DAY_OUT)
-        merged = previous.join(batch.select("day"), "day", "left_anti").unionByName(batch)
-        _commit_batch(merged, root, name, batch_id, tag)
+            previous = spark_.createDataFrame([], BUCKET_OUT)
+        merged = previous.join(batch.select("day", "bucket"), ["day", "bucket"], "left_anti").unionByName(batch)
+        run_id = f"{batch_id:012d}-{tag}"
+        bucket_path = stage_table(merged, root, buckets_name, run_id)
+        days = spark_.read.parquet(bucket_path).groupBy("day").agg(
+            F.sum("attempts").alias("attempts"),
+            F.sum("learners").alias("learners"),
+            F.try_divide(F.sum("acc_sum"), F.sum("acc_n")).alias("avg_accuracy"),
+        )
+        stage_table(days, root, name, run_id)
+        commit_run(spark_, root, [buckets_name, name], run_id, name)
 
     return (
         updated.writeStream.outputMode("update")

@@ -79,3 +79,53 @@ def test_regression_matches_numpy_given_split(spark, sf):
     assert metrics["test_size"] == len(test) and metrics["train_size"] == len(preds) - len(test)
     assert metrics["test_size"] == math.ceil(0.3 * len(preds))
     assert preds.range_min.iloc[0] == min(test.actual.min(), test.predicted.min())
+
+
+def _terms_by_hand(texts, stops, threshold=30.0):
+    import collections
+    import re as _re
+
+    docs = []
+    for t in texts:
+        if t is None:
+            continue
+        toks = [_re.sub(r"'s$", "", w) for w in _re.findall(r"\w[\w']*", t.lower())]
+        docs.append([w for w in toks if w and not _re.fullmatch(r"\d+", w) and w not in stops])
+    uni = collections.Counter(w for d in docs for w in d)
+    bi = collections.Counter((a, b) for d in docs for a, b in zip(d, d[1:]))
+    n = sum(uni.values())
+
+    def ll(k, m, x):
+        return math.log(max(x, 1e-10)) * k + math.log(max(1 - x, 1e-10)) * (m - k)
+
+    kept = {}
+    for (a, b), c12 in bi.items():
+        c1, c2 = uni[a], uni[b]
+        if n <= c1 or n <= c2:
+            continue
+        p, p1, p2 = c2 / n, c12 / c1, (c2 - c12) / (n - c1)
+        score = -2 * (ll(c12, c1, p) + ll(c2 - c12, n - c1, p) - ll(c12, c1, p1) - ll(c2 - c12, n - c1, p2))
+        if score > threshold:
+            kept[(a, b)] = c12
+    single = collections.Counter(uni)
+    for (a, b), c in kept.items():
+        single[a] -= c
+        single[b] -= c
+    single = {w: c for w, c in single.items() if c > 0}
+    merged = dict(single)
+    for w, c in single.items():
+        if w.endswith("s") and not w.endswith("ss") and len(w) > 1 and w[:-1] in single:
+            merged[w[:-1]] += c
+            del merged[w]
+    merged.update({f"{a} {b}": c for (a, b), c in kept.items()})
+    return merged
+
+
+def test_term_counts_match_hand_rules(spark, sf):
+    from tutorscope.operators.terms import english_stop_words
+
+    corp = corpus.corpus_at(spark, sf)
+    got = {r["term"]: r["n"] for r in corpus.term_frequencies(corp).collect()}
+    expected = _terms_by_hand([r["question"] for r in corp.select("question").collect()], set(english_stop_words()))
+    top = sorted(expected.items(), key=lambda kv: (-kv[1], kv[0]))[:200]
+    assert got == dict(top)

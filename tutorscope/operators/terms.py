@@ -1,12 +1,16 @@
 """Weighted terms of a text column: the numbers behind a word cloud.
 
 Tokens are ``\\w[\\w']*`` runs of the lower-cased text. A trailing "'s" is dropped,
-as are pure numbers and English stop words. A plural ending in a single "s"
-is counted with its singular when that singular occurs too. The top k terms by
+as are pure numbers and English stop words. Adjacent kept words of one text
+that occur together far more often than chance (Dunning's log-likelihood ratio
+above a threshold) form a two-word term. A plural ending in a single "s" is
+counted with its singular when that singular occurs too. The top k terms by
 count (ties by term) get a weight relative to the heaviest term.
 
-The work is an explode, a count per token with partial aggregation, one join of
-the vocabulary with itself on the singular form, and a top-k.
+Words and adjacent pairs are built with array functions inside each text and
+counted together in one pass with partial aggregation, so no window or self-join
+over tokens is needed. That vocabulary-sized count table is materialised once in
+the checkpoint folder; the pair scores join it twice, and the result is a top-k.
 """
 
 from __future__ import annotations
@@ -26,28 +30,92 @@ def english_stop_words() -> list[str]:
     return StopWordsRemover.loadDefaultStopWords("english")
 
 
-def top_terms(df: DataFrame, text: str, k: int = 200, stop_words: Sequence[str] | None = None) -> DataFrame:
-    """``(rank, term, n, weight)`` for the k heaviest terms of a text column."""
+def _log_likelihood(k, n, x):
+    """log L(k; n, x) of a binomial, with x kept away from 0 and 1."""
+    return F.log(F.greatest(x, F.lit(1e-10))) * k + F.log(F.greatest(1 - x, F.lit(1e-10))) * (n - k)
+
+
+def collocation_score(c12, c1, c2, n):
+    """Dunning's log-likelihood ratio that word 2 follows word 1 more often than chance.
+
+    ``c12`` counts the pair, ``c1`` and ``c2`` the words, ``n`` all words
+    (Manning and Schütze, Foundations of Statistical NLP, 5.3.4).
+    """
+    p, p1, p2 = c2 / n, c12 / c1, (c2 - c12) / (n - c1)
+    ratio = (
+        _log_likelihood(c12, c1, p)
+        + _log_likelihood(c2 - c12, n - c1, p)
+        - _log_likelihood(c12, c1, p1)
+        - _log_likelihood(c2 - c12, n - c1, p2)
+    )
+    return F.when((n <= c1) | (n <= c2), F.lit(0.0)).otherwise(-2 * ratio)
+
+
+def top_terms(
+    df: DataFrame,
+    text: str,
+    k: int = 200,
+    stop_words: Sequence[str] | None = None,
+    collocation_threshold: float = 30.0,
+) -> DataFrame:
+    """``(rank, term, n, weight)`` for the k heaviest terms of a text column.
+
+    Adjacent kept words of one text whose collocation score exceeds the threshold
+    become two-word terms, and their count is taken off both words.
+    """
     stops = list(stop_words) if stop_words is not None else english_stop_words()
-    tokens = (
-        df.select(F.explode(F.regexp_extract_all(F.lower(F.col(text)), F.lit(TOKEN), 0)).alias("tok"))
-        .select(F.regexp_replace("tok", r"'s$", "").alias("term"))
-        .where((F.length("term") > 0) & ~F.col("term").rlike(r"(?U)^\d+$") & ~F.col("term").isin(stops))
+    # A map literal gives a cheaper membership test than scanning an array.
+    stop_map = (
+        F.create_map(*[x for w in stops for x in (F.lit(w), F.lit(True))])
+        if stops
+        else F.create_map().cast("map<string,boolean>")
     )
-    counts = tokens.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    plural = F.col("term").endswith("s") & ~F.col("term").endswith("ss") & (F.length("term") > 1)
-    plurals = counts.where(plural).select(
-        F.col("term").alias("plural"),
-        F.expr("substring(term, 1, length(term) - 1)").alias("singular"),
-        F.col("n").alias("pn"),
+    raw = F.transform(
+        F.regexp_extract_all(F.lower(F.col(text)), F.lit(TOKEN), 0), lambda t: F.regexp_replace(t, r"'s$", "")
     )
-    singulars = counts.select(F.col("term").alias("singular"), F.lit(True).alias("_seen"))
-    merged_plurals = plurals.join(singulars, "singular", "inner")
-    moved = merged_plurals.groupBy("singular").agg(F.sum("pn").alias("extra"))
-    folded = (
-        counts.join(merged_plurals.select(F.col("plural").alias("term"), "_seen"), "term", "left_anti")
-        .join(moved.withColumnRenamed("singular", "term"), "term", "left")
-        .select("term", (F.col("n") + F.coalesce(F.col("extra"), F.lit(0))).alias("n"))
+    words = F.filter(
+        raw,
+        lambda t: (F.length(t) > 0) & ~t.rlike(r"(?U)^\d+$") & F.try_element_at(stop_map, t).isNull(),
+    )
+    docs = df.select(F.coalesce(words, F.array().cast("array<string>")).alias("w"))
+    # One item per word (w2 NULL) and per adjacent pair, counted in one pass.
+    items = F.concat(
+        F.transform("w", lambda t: F.struct(t.alias("w1"), F.lit(None).cast("string").alias("w2"))),
+        F.transform(
+            # sequence(1, 0) would count down, so texts of one word get no pairs.
+            F.when(F.size("w") >= 2, F.sequence(F.lit(1), F.size("w") - 1)).otherwise(F.array().cast("array<int>")),
+            lambda i: F.struct(F.col("w")[i - 1].alias("w1"), F.col("w")[i].alias("w2")),
+        ),
+    )
+    tallies = (
+        docs.where(F.size("w") > 0)
+        .select(F.inline(items))
+        .groupBy("w1", "w2")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .checkpoint(eager=True)
+    )
+    counts = tallies.where(F.col("w2").isNull()).select(F.col("w1").alias("term"), F.col("c").alias("n"))
+    bigrams = tallies.where(F.col("w2").isNotNull()).select("w1", "w2", F.col("c").alias("c12"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    scored = (
+        bigrams.join(counts.select(F.col("term").alias("w1"), F.col("n").alias("c1")), "w1")
+        .join(counts.select(F.col("term").alias("w2"), F.col("n").alias("c2")), "w2")
+        .withColumn("score", collocation_score(F.col("c12"), F.col("c1"), F.col("c2"), F.lit(float(total))))
+    )
+    kept = scored.where(F.col("score") > collocation_threshold).select("w1", "w2", "c12")
+    taken = (
+        kept.select(F.col("w1").alias("term"), "c12")
+        .unionByName(kept.select(F.col("w2").alias("term"), "c12"))
+        .groupBy("term")
+        .agg(F.sum("c12").alias("taken"))
+    )
+    singles = (
+        counts.join(taken, "term", "left")
+        .select("term", (F.col("n") - F.coalesce(F.col("taken"), F.lit(0))).alias("n"))
+        .where(F.col("n") > 0)
+    )
+    folded = _merge_plurals(singles).unionByName(
+        kept.select(F.concat_ws(" ", "w1", "w2").alias("term"), F.col("c12").alias("n"))
     )
     top = folded.orderBy(F.col("n").desc(), F.col("term").asc()).limit(k)
     w = Window.orderBy(F.col("n").desc(), F.col("term").asc())
@@ -58,3 +126,21 @@ def top_terms(df: DataFrame, text: str, k: int = 200, stop_words: Sequence[str]
         F.max("n").over(Window.partitionBy()).alias("_max"),
     )
     return ranked.select("rank", "term", "n", (F.col("n") / F.col("_max")).alias("weight"))
+
+
+def _merge_plurals(counts: DataFrame) -> DataFrame:
+    """Fold a word ending in a single 's' into its singular when that occurs too."""
+    plural = F.col("term").endswith("s") & ~F.col("term").endswith("ss") & (F.length("term") > 1)
+    plurals = counts.where(plural).select(
+        F.col("term").alias("plural"),
+        F.expr("substring(term, 1, length(term) - 1)").alias("singular"),
+        F.col("n").alias("pn"),
+    )
+    singulars = counts.select(F.col("term").alias("singular"))
+    merged = plurals.join(singulars, "singular", "inner")
+    moved = merged.groupBy("singular").agg(F.sum("pn").alias("extra"))
+    return (
+        counts.join(merged.select(F.col("plural").alias("term")), "term", "left_anti")
+        .join(moved.withColumnRenamed("singular", "term"), "term", "left")
+        .select("term", (F.col("n") + F.coalesce(F.col("extra"), F.lit(0))).alias("n"))
+    )

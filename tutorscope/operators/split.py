@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tutorscope.operators.quantiles import IN_MEMORY_GROUP, values_at_ranks
+from tutorscope.sources.store import reliable_checkpoint
 
 CHUNK = 4096
 
@@ -127,7 +128,7 @@ def seeded_split(
         return _split_by_window(numbered, by, quotas, sizes, folds, per_group, tiebreak)
     # Counted, ranked and tagged below: materialise the numbered rows once in the
     # session's checkpoint folder instead of repeating their shuffle.
-    numbered = numbered.checkpoint(eager=True)
+    numbered = reliable_checkpoint(numbered)
     cuts = values_at_ranks(numbered, "_h", by, targets, tiebreak=tiebreak)
     key = F.struct(F.col("_h").alias("v"), *[F.col(c) for c in tiebreak])
     tagged = numbered.join(cuts.drop("_n"), by, "left")

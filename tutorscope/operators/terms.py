@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tutorscope.sources.store import reliable_checkpoint
+
 TOKEN = r"(?U)\w[\w']*"
 
 
@@ -92,8 +94,8 @@ def top_terms(
         .select(F.inline(items))
         .groupBy("w1", "w2")
         .agg(F.count(F.lit(1)).alias("c"))
-        .checkpoint(eager=True)
     )
+    tallies = reliable_checkpoint(tallies)
     counts = tallies.where(F.col("w2").isNull()).select(F.col("w1").alias("term"), F.col("c").alias("n"))
     bigrams = tallies.where(F.col("w2").isNotNull()).select("w1", "w2", F.col("c").alias("c12"))
     total = counts.agg(F.sum("n")).first()[0] or 0

@@ -37,7 +37,7 @@ from tutorscope.plans.common import (
     headline_frame,
     one_row,
 )
-from tutorscope.sources.store import commit_run, new_run_id, stage_table
+from tutorscope.sources.store import commit_run, new_run_id, reliable_checkpoint, stage_table
 from tutorscope.sources.tables import load_interactions, table_path
 
 ACC = "user_accuracy"
@@ -241,11 +241,6 @@ def class_balance(features: DataFrame) -> DataFrame:
     )
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise a reused intermediate in the session's checkpoint folder."""
-    return df.checkpoint(eager=True)
-
-
 def accuracy_model(inter: DataFrame) -> dict:
     """Split, scale, tune and fit the balanced logistic model of a correct attempt.
 
@@ -256,7 +251,7 @@ def accuracy_model(inter: DataFrame) -> dict:
     """
     spark = inter.sparkSession
     feats = model_features(inter)
-    split = _checkpointed(seeded_split(feats, 0.25, SEED, stratify="label", folds=FOLDS))
+    split = reliable_checkpoint(seeded_split(feats, 0.25, SEED, stratify="label", folds=FOLDS))
     mom = split.where(F.col("split") == "train").agg(
         *[F.avg(c).alias(f"m_{c}") for c in MODEL_FEATURES],
         *[F.stddev_pop(c).alias(f"s_{c}") for c in MODEL_FEATURES],
@@ -279,7 +274,7 @@ def accuracy_model(inter: DataFrame) -> dict:
     train_counts = (
         scaled.where(F.col("split") == "train").groupBy("fold", *zf, "label").agg(F.count(F.lit(1)).alias("cnt"))
     )
-    train_counts = _checkpointed(train_counts)
+    train_counts = reliable_checkpoint(train_counts)
     # Each fold's model trains on the other folds' rows.
     per_model = train_counts.select(
         F.explode(F.filter(F.sequence(F.lit(0), F.lit(FOLDS - 1)), lambda m: m != F.col("fold"))).alias("model"),

@@ -27,7 +27,7 @@ from tutorscope.plans.common import (
     headline_frame,
     one_row,
 )
-from tutorscope.sources.store import commit_run, new_run_id, stage_table, shared_folder
+from tutorscope.sources.store import commit_run, new_run_id, reliable_checkpoint, shared_folder, stage_table
 from tutorscope.sources.tables import load_problem_bank, table_path
 
 TIME = "avg_solving_time_seconds"
@@ -181,7 +181,7 @@ def split_rows(bank: DataFrame) -> DataFrame:
 def solving_time_model(bank: DataFrame) -> dict:
     """Split, fit OLS on the training rows, and predict every split row."""
     rows = model_rows(bank)
-    split = rows.join(split_rows(bank), KEY).checkpoint(eager=True)
+    split = reliable_checkpoint(rows.join(split_rows(bank), KEY))
     coefs, intercept, n = fit_ols(split.where(F.col("split") == "train"), FEATURES, TIME)
     predicted = split.select(
         *KEY, "split", F.col(TIME).alias("actual"), linear_prediction(FEATURES, coefs, intercept).alias("predicted")

@@ -77,3 +77,19 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
     if not base:
         raise ValueError("spark.checkpoint.dir is not set; pass an output folder explicitly")
     return "/".join([base.rstrip("/"), *parts])
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's shared checkpoint folder and cut its lineage.
+
+    The folder comes from the running context or the ``spark.checkpoint.dir``
+    setting; executors lost later re-read the files instead of recomputing.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise ValueError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        context.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against direct NumPy/pandas versions."""
+"""Queries without check SQL, tested against direct NumPy and pandas versions."""
 
 import math
 import os

@@ -63,7 +63,7 @@ def grade(value: float | None, levels: Sequence[tuple[float, str]], otherwise: s
 
 
 def duckdb_number(column: str) -> str:
-    """DuckDB text-to-number coercion matching ``coerce_double`` (for reference SQL)."""
+    """DuckDB text-to-number coercion matching ``coerce_double`` (for check SQL)."""
     pattern = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
     return (
         f"CASE WHEN regexp_matches(trim(CAST({column} AS VARCHAR)), '{pattern}') "

@@ -158,7 +158,7 @@ def report_refresh_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_refresh(spark, inputs, corpus_splits(data_dir), shared_folder(spark, "tutorscope", "results"))
 
 
-# Reference SQL (DuckDB, over the raw tables) for the cross-dataset figures.
+# Check SQL: DuckDB statements of the cross-dataset figures over the raw tables, compared with the queries by the tests.
 DISTINCT_COUNTS_SQL = """
 SELECT 'interactions' AS table_name, 'user_id' AS column_name, CAST(count(DISTINCT user_id) AS BIGINT) AS n_distinct FROM interactions
 UNION ALL SELECT 'interactions', 'problem_id', CAST(count(DISTINCT problem_id) AS BIGINT) FROM interactions

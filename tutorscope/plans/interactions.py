@@ -648,7 +648,7 @@ def interactions_report_at(spark: SparkSession, data_dir: str) -> DataFrame:
 _ACC_SQL = duckdb_number("user_accuracy")
 _RT_SQL = duckdb_number("response_time_seconds")
 
-# Reference SQL (DuckDB, over the raw table) for the attempt aggregates.
+# Check SQL: DuckDB statements of the attempt aggregates over the raw table, compared with the queries by the tests.
 INTERACTIONS_OVERVIEW_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS total_interactions,
        CAST(count(DISTINCT user_id) AS BIGINT) AS unique_users,

@@ -405,7 +405,7 @@ def problem_bank_report_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return problem_bank_report(spark, table_path(data_dir, "problem_bank"), shared_folder(spark, "tutorscope", "results"))
 
 
-# Reference SQL (DuckDB, over the raw table) for the catalogue aggregates.
+# Check SQL: DuckDB statements of the catalogue aggregates over the raw table, compared with the queries by the tests.
 TOPIC_DIFFICULTY_PIVOT_SQL = f"""
 WITH v AS (SELECT topic, difficulty_level, {duckdb_number("success_rate")} AS s FROM problem_bank)
 SELECT topic, difficulty_level, avg(s) AS avg_success_rate FROM v

@@ -332,7 +332,7 @@ def runs_report_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _TIME_SQL = duckdb_number("total_pipeline_time_ms")
 
-# Reference SQL (DuckDB, over the raw table) for the run-log aggregates.
+# Check SQL: DuckDB statements of the run-log aggregates over the raw table, compared with the queries by the tests.
 RUNS_OVERVIEW_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS total_records,
        round_even(avg(CAST(solver_success AS DOUBLE)) * 100 * 100, 0) / 100 AS success_rate,

@@ -23,7 +23,7 @@ from tutorscope.operators.hypothesis import pearson
 from tutorscope.operators.profile import ordered_counts
 from tutorscope.operators.quantiles import box_stats
 from tutorscope.operators.terms import top_terms
-from tutorscope.plans.common import headline_frame, one_row
+from tutorscope.plans.common import duckdb_box_sql, duckdb_histogram_sql, headline_frame, one_row
 from tutorscope.sources.store import commit_run, new_run_id, stage_table, shared_folder
 from tutorscope.sources.tables import corpus_splits, load_corpus
 
@@ -335,3 +335,148 @@ def term_frequencies_at(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_report_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole corpus report of a data folder, stored under the shared checkpoint folder."""
     return corpus_report(spark, corpus_splits(data_dir), shared_folder(spark, "tutorscope", "results"))
+
+
+# Check SQL: DuckDB statements of the corpus queries over the raw splits, compared
+# with the queries by the tests. DuckDB's regex classes are ASCII-only, so the
+# Unicode white space, digit and word classes are spelled out.
+_WS = r"\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+_WORD_CHAR = r"\p{L}\p{N}\p{Mn}\p{Mc}\p{Me}_"
+
+
+def _duck_flag(column: str, rules: list[str]) -> str:
+    """DuckDB test of keyword rules, with word boundaries written out."""
+    parts = []
+    for rule in rules:
+        body = rule.replace(r"\d", r"\p{Nd}")
+        left = body.startswith(r"\b")
+        right = body.endswith(r"\b") and len(body) > 2
+        core = body[2 if left else 0 : len(body) - (2 if right else 0)]
+        pattern = (f"(^|[^{_WORD_CHAR}])" if left else "") + core + (f"([^{_WORD_CHAR}]|$)" if right else "")
+        parts.append(f"regexp_matches(lower({column}), '{pattern}')")
+    return f"coalesce({' OR '.join(parts)}, false)"
+
+
+_CORPUS_SQL = """SELECT qa_id, 'train' AS split, question, answer FROM qa_train
+UNION ALL SELECT qa_id, 'validation', question, answer FROM qa_test"""
+
+SPLIT_CORPUS_SCAN_SQL = _CORPUS_SQL
+
+SAMPLE_HEAD_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY CASE split WHEN 'train' THEN 1 ELSE 2 END, qa_id) AS INTEGER) AS position,
+       qa_id, split, question, answer
+FROM ({_CORPUS_SQL}) ORDER BY position LIMIT 10
+"""
+
+_FLAG_SQL = ",\n       ".join(
+    f"{_duck_flag('question', rules)} AS {name}" for name, rules in {**OPERATION_RULES, **TOPIC_RULES}.items()
+)
+
+CORPUS_FEATURES_SQL = f"""
+WITH c AS ({_CORPUS_SQL}),
+f AS (
+SELECT qa_id, split,
+       CAST(length(question) AS INTEGER) AS question_length,
+       CAST(len(regexp_extract_all(question, '[^{_WS}]+')) AS INTEGER) AS question_word_count,
+       CAST(length(answer) AS INTEGER) AS answer_length,
+       CAST(len(regexp_extract_all(answer, '[^{_WS}]+')) AS INTEGER) AS answer_word_count,
+       CAST(coalesce(len(regexp_extract_all(answer, '<<[^\\n]*?>>')), 0) AS INTEGER) AS reasoning_steps,
+       nullif(regexp_extract(answer, '####[{_WS}]*([-+]?\\p{{Nd}}*\\.?\\p{{Nd}}+)', 1), '') AS final_answer,
+       {_FLAG_SQL}
+FROM c)
+SELECT qa_id, split, question_length, question_word_count, answer_length, answer_word_count, reasoning_steps,
+       final_answer, TRY_CAST(final_answer AS DOUBLE) AS final_answer_numeric,
+       has_addition, has_subtraction, has_multiplication, has_division, has_money, has_time, has_distance,
+       CAST(has_addition AS INTEGER) + CAST(has_subtraction AS INTEGER) + CAST(has_multiplication AS INTEGER)
+         + CAST(has_division AS INTEGER) AS total_operations
+FROM f
+"""
+
+_FEATS = f"({CORPUS_FEATURES_SQL})"
+_OPS = [("has_addition", "Addition"), ("has_subtraction", "Subtraction"), ("has_multiplication", "Multiplication"), ("has_division", "Division")]
+
+OPERATION_FREQUENCIES_SQL = f"""
+WITH s AS (SELECT count(*) AS n, {", ".join(f"count(CASE WHEN {c} THEN 1 END) AS {c}" for c, _ in _OPS)} FROM {_FEATS}),
+h AS (SELECT *, {" + ".join(c for c, _ in _OPS)} AS hits FROM s)
+""" + "\nUNION ALL ".join(
+    f"SELECT {i + 1} AS ordinal, '{name}' AS operation, CAST({c} AS BIGINT) AS n, {c} * 100.0 / n AS pct_of_rows, "
+    f"CASE WHEN hits > 0 THEN {c} * 100.0 / hits END AS share_of_hits FROM h"
+    for i, (c, name) in enumerate(_OPS)
+)
+
+MOST_COMMON_OPERATION_SQL = f"""
+SELECT lower(operation) AS operation, operation AS operation_title
+FROM ({OPERATION_FREQUENCIES_SQL}) ORDER BY n DESC, ordinal LIMIT 1
+"""
+
+TOPIC_KEYWORD_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT {i + 1} AS ordinal, '{name}' AS topic, CAST(count(CASE WHEN {c} THEN 1 END) AS BIGINT) AS n FROM {_FEATS}"
+    for i, (c, name) in enumerate([("has_money", "Money"), ("has_time", "Time"), ("has_distance", "Distance")])
+)
+
+INTEGER_ANSWER_SHARE_SQL = f"""
+WITH s AS (SELECT count(*) AS n,
+                  count(CASE WHEN final_answer_numeric IS NOT NULL AND final_answer_numeric = floor(final_answer_numeric) THEN 1 END) AS i,
+                  count(CASE WHEN final_answer_numeric IS NULL THEN 1 END) AS m FROM {_FEATS})
+SELECT CAST(i AS BIGINT) AS integer_n, CAST(n - i AS BIGINT) AS other_n, CAST(m AS BIGINT) AS missing_n,
+       round_even(i * 100.0 / n * 10, 0) / 10 AS integer_pct FROM s
+"""
+
+CORPUS_SUMMARY_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS total_problems,
+       CAST(count(CASE WHEN split = 'train' THEN 1 END) AS BIGINT) AS train_problems,
+       CAST(count(CASE WHEN split = 'validation' THEN 1 END) AS BIGINT) AS validation_problems,
+       round_even(avg(question_word_count) * 10, 0) / 10 AS avg_question_length,
+       round_even(avg(answer_word_count) * 10, 0) / 10 AS avg_answer_length,
+       round_even(avg(reasoning_steps) * 10, 0) / 10 AS avg_reasoning_steps,
+       min(reasoning_steps) AS min_reasoning_steps, max(reasoning_steps) AS max_reasoning_steps,
+       (SELECT integer_pct FROM ({INTEGER_ANSWER_SHARE_SQL})) AS integer_answers_ratio,
+       (SELECT operation FROM ({MOST_COMMON_OPERATION_SQL})) AS most_common_operation
+FROM {_FEATS}
+"""
+
+WORD_COUNT_HISTOGRAMS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, * FROM ({duckdb_histogram_sql(f'SELECT CAST({c} AS DOUBLE) AS x FROM {_FEATS}', 30)})"
+    for c in ("question_word_count", "answer_word_count")
+)
+
+FINAL_ANSWER_HISTOGRAM_SQL = duckdb_histogram_sql(
+    f"SELECT final_answer_numeric AS x FROM {_FEATS} WHERE final_answer_numeric BETWEEN 0 AND 1000", 30
+)
+
+QUESTION_WORDS_BY_SPLIT_BOX_SQL = duckdb_box_sql(
+    f"SELECT split AS g, CAST(question_word_count AS DOUBLE) AS x FROM {_FEATS}", "split"
+)
+
+LENGTH_CORRELATION_SQL = f"""
+SELECT CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0
+            THEN regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END AS r,
+       CAST(regr_count(y, x) AS BIGINT) AS n_pairs
+FROM (SELECT CAST(question_word_count AS DOUBLE) AS x, CAST(answer_word_count AS DOUBLE) AS y FROM {_FEATS})
+"""
+
+STEPS_BY_SPLIT_SQL = f"""
+SELECT reasoning_steps, CAST(count(CASE WHEN split = 'train' THEN 1 END) AS BIGINT) AS train_n,
+       CAST(count(CASE WHEN split = 'validation' THEN 1 END) AS BIGINT) AS validation_n
+FROM {_FEATS} GROUP BY reasoning_steps
+"""
+
+_COMPARED = [
+    ("Avg Question Length", "CAST(question_word_count AS DOUBLE)"),
+    ("Avg Answer Length", "CAST(answer_word_count AS DOUBLE)"),
+    ("Avg Reasoning Steps", "CAST(reasoning_steps AS DOUBLE)"),
+    *[(f"{name} %", f"CAST({c} AS DOUBLE) * 100") for c, name in _OPS],
+]
+SPLIT_COMPARISON_SQL = "\nUNION ALL ".join(
+    f"""SELECT {i + 1} AS ordinal, '{name}' AS metric, t, v, abs(t - v) AS abs_diff FROM (
+        SELECT avg(CASE WHEN split = 'train' THEN {expr} END) AS t,
+               avg(CASE WHEN split = 'validation' THEN {expr} END) AS v FROM {_FEATS})"""
+    for i, (name, expr) in enumerate(_COMPARED)
+).replace("abs(t - v) AS abs_diff", "abs(t - v) AS abs_diff").replace(" t, v, ", " t AS train, v AS validation, ")
+
+CORPUS_ORDERED_COUNTS_SQL = f"""
+WITH c AS (SELECT 'reasoning_steps' AS column_name, reasoning_steps AS value, CAST(count(*) AS BIGINT) AS n
+           FROM {_FEATS} GROUP BY reasoning_steps
+           UNION ALL SELECT 'total_operations', total_operations, CAST(count(*) AS BIGINT) FROM {_FEATS} GROUP BY total_operations)
+SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) AS INTEGER) AS ordinal, n FROM c
+"""

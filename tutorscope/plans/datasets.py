@@ -77,8 +77,13 @@ def approx_time_quantiles(runs_df: DataFrame, rel_error: float = 0.001) -> DataF
     return g.select("topic", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
 
 
-def approx_distinct_counts(inter_df: DataFrame, rel_sd: float = 0.01) -> DataFrame:
-    """Monthly attempts (exact) with HyperLogLog++ estimates of distinct learners and problems."""
+def approx_distinct_counts(inter_df: DataFrame, rel_sd: float = 0.015) -> DataFrame:
+    """Monthly attempts (exact) with HyperLogLog++ estimates of distinct learners and problems.
+
+    ``rel_sd`` 0.015 gives 2^13 registers per estimate (a standard error of about
+    1.15%), so a 5% error bound sits more than four standard errors out while each
+    sketch stays a few kilobytes whatever the month's size.
+    """
     return inter_df.groupBy(F.date_format("timestamp", "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.approx_count_distinct("user_id", rel_sd).alias("approx_users"),

@@ -137,6 +137,19 @@ def values_at_ranks(
     return out if by else out.drop("_all")
 
 
+def _largest_group(df: DataFrame, base: DataFrame, by: Sequence[str]) -> int:
+    """Size of the largest group of ``base``, or an upper bound on it.
+
+    The input's row count bounds every group and is cheap (often answered from
+    file metadata); only when it exceeds IN_MEMORY_GROUP are groups counted.
+    """
+    total = df.count()
+    if total <= IN_MEMORY_GROUP:
+        return total
+    largest = base.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return largest or 0
+
+
 def grouped_quantiles(
     df: DataFrame,
     value: str,
@@ -153,8 +166,7 @@ def grouped_quantiles(
     base = df.where(F.col(value).isNotNull())
     for k in by:
         base = base.where(F.col(k).isNotNull())
-    largest = base.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is None or largest <= IN_MEMORY_GROUP:
+    if _largest_group(df, base, by) <= IN_MEMORY_GROUP:
         out = base.groupBy(*by).agg(
             F.count(F.lit(1)).alias("n"),
             F.percentile(value, list(probs)).alias("_q"),

@@ -132,3 +132,19 @@ def test_split_quotas_and_determinism(spark, monkeypatch, in_memory):
     for lab in (0, 1):
         sizes = [r["count"] for r in folds if r["label"] == lab]
         assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
+
+
+def test_tuning_paths_agree(spark, data_root, monkeypatch):
+    import os
+
+    from tutorscope.plans import interactions as I
+
+    inter = I.interactions_at(spark, os.path.join(data_root, "sf0.001"))
+    local = I.accuracy_model(inter)
+    monkeypatch.setattr(I, "LOCAL_SOLVE_LIMIT", 0)
+    distributed = I.accuracy_model(inter)
+    assert local["c"] == distributed["c"]
+    assert local["coefficients"] == pytest.approx(distributed["coefficients"], rel=1e-6, abs=1e-9)
+    a = {r["c"]: r["mean_auc"] for r in local["cv"].collect()}
+    b = {r["c"]: r["mean_auc"] for r in distributed["cv"].collect()}
+    assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k], abs=1e-9) for k in a)

@@ -51,6 +51,40 @@ def _newton(x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float) -> np.ndarray
     return b
 
 
+def balanced_weights(y: np.ndarray, cnt: np.ndarray) -> np.ndarray:
+    """Row weights ``count · n / (2·n_label)`` of the balanced objective."""
+    n = cnt.sum()
+    n1 = cnt[y == 1].sum()
+    n0 = n - n1
+    return cnt * np.where(y == 1, n / (2 * n1) if n1 else 0.0, n / (2 * n0) if n0 else 0.0)
+
+
+def fit_counts(x: np.ndarray, y: np.ndarray, cnt: np.ndarray, c: float) -> list[float]:
+    """The balanced L2 logistic fit on a reduced table: ``x`` has no ones column."""
+    design = np.column_stack([np.ones(len(y)), x])
+    return [float(v) for v in _newton(design, y, balanced_weights(y, cnt), c)]
+
+
+def auc_from_counts(score: np.ndarray, y: np.ndarray, cnt: np.ndarray) -> float | None:
+    """Exact ROC AUC (ties count one half) of rows given as (score, label, count)."""
+    order = np.argsort(score, kind="stable")
+    score, y, cnt = score[order], y[order], cnt[order]
+    pos_total, neg_total = cnt[y == 1].sum(), cnt[y == 0].sum()
+    if pos_total == 0 or neg_total == 0:
+        return None
+    u, neg_below, i = 0.0, 0.0, 0
+    while i < len(score):
+        j = i
+        while j < len(score) and score[j] == score[i]:
+            j += 1
+        pos = cnt[i:j][y[i:j] == 1].sum()
+        neg = cnt[i:j][y[i:j] == 0].sum()
+        u += pos * (neg_below + 0.5 * neg)
+        neg_below += neg
+        i = j
+    return float(u / (pos_total * neg_total))
+
+
 def fit_balanced_logistic(
     df: DataFrame,
     features: Sequence[str],
@@ -78,13 +112,9 @@ def fit_balanced_logistic(
             part = pdf[pdf[model_col] == m] if model_col else pdf
             y = part[label].to_numpy(dtype=float)
             cnt = part["_cnt"].to_numpy(dtype=float)
-            n = cnt.sum()
-            n1 = cnt[y == 1].sum()
-            n0 = n - n1
-            cw = np.where(y == 1, n / (2 * n1) if n1 else 0.0, n / (2 * n0) if n0 else 0.0)
-            x = np.column_stack([np.ones(len(part)), part[list(features)].to_numpy(dtype=float)])
+            x = part[list(features)].to_numpy(dtype=float)
             for c in c_values:
-                out[(m, c)] = [float(v) for v in _newton(x, y, cnt * cw, c)]
+                out[(m, c)] = fit_counts(x, y, cnt, c)
         return out
     return _fit_with_spark_ml(reduced, features, label, c_values, model_col)
 

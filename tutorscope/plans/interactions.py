@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from tutorscope.functions.columns import fixed, round_half_even
 from tutorscope.operators.classification import (
+    LOCAL_SOLVE_LIMIT,
+    auc_from_counts,
     binary_metrics,
     fit_balanced_logistic,
+    fit_counts,
     log_loss,
     logistic_probability,
     roc_auc,
@@ -274,37 +277,14 @@ def accuracy_model(inter: DataFrame) -> dict:
     train_counts = (
         scaled.where(F.col("split") == "train").groupBy("fold", *zf, "label").agg(F.count(F.lit(1)).alias("cnt"))
     )
-    train_counts = reliable_checkpoint(train_counts)
-    # Each fold's model trains on the other folds' rows.
-    per_model = train_counts.select(
-        F.explode(F.filter(F.sequence(F.lit(0), F.lit(FOLDS - 1)), lambda m: m != F.col("fold"))).alias("model"),
-        *zf,
-        "label",
-        "cnt",
-    )
-    fits = fit_balanced_logistic(per_model, zf, "label", C_VALUES, model_col="model", count_col="cnt")
-    coef_rows = [(float(c), int(m), *[float(b) for b in beta]) for (m, c), beta in fits.items()]
-    coefs = spark.createDataFrame(coef_rows, "c double, fold int, b0 double, b1 double, b2 double")
-    held = train_counts.join(coefs, "fold")
-    held = held.withColumn(
-        "_p", 1.0 / (1.0 + F.exp(-(F.col("b0") + F.col("b1") * F.col("difficulty_z") + F.col("b2") * F.col("hint_z"))))
-    )
-    aucs = roc_auc(held, "label", "_p", by=["c", "fold"], count_col="cnt")
-    cv = aucs.groupBy("c").agg(F.avg("auc").alias("mean_auc")).orderBy("c")
-    cv_rows = cv.collect()
-    best_c, best = None, None
-    for r in cv_rows:
-        score = None if r["mean_auc"] is None or math.isnan(r["mean_auc"]) else round(r["mean_auc"], 12)
-        if score is not None and (best is None or score > best):
-            best_c, best = r["c"], score
-    if best_c is None:
-        best_c = C_VALUES[0]
+    local = train_counts.limit(LOCAL_SOLVE_LIMIT + 1).toPandas()
+    if len(local) <= LOCAL_SOLVE_LIMIT:
+        cv_rows, best_c, final = _tune_locally(local, zf)
+    else:
+        cv_rows, best_c, final = _tune_with_spark(spark, reliable_checkpoint(train_counts), zf)
     cv_table = spark.createDataFrame(
-        [(float(r["c"]), r["mean_auc"], r["c"] == best_c) for r in cv_rows], "c double, mean_auc double, chosen boolean"
+        [(float(c), auc, c == best_c) for c, auc in cv_rows], "c double, mean_auc double, chosen boolean"
     )
-    final = fit_balanced_logistic(
-        train_counts, zf, "label", [best_c], count_col="cnt"
-    )[(None, best_c)]
     scored = scaled.where(F.col("split") == "test").withColumn("p", logistic_probability(zf, final))
     scored = scored.withColumn("predicted", F.when(F.col("p") > 0.5, 1).otherwise(0))
     return {
@@ -318,6 +298,60 @@ def accuracy_model(inter: DataFrame) -> dict:
     }
 
 
+def _choose(cv_rows: list[tuple[float, float | None]]) -> float:
+    """The C with the highest mean AUC after rounding to 12 places; ties go to the smaller C."""
+    best_c, best = None, None
+    for c, auc in sorted(cv_rows):
+        score = None if auc is None or math.isnan(auc) else round(auc, 12)
+        if score is not None and (best is None or score > best):
+            best_c, best = c, score
+    return C_VALUES[0] if best_c is None else best_c
+
+
+def _tune_locally(counts, zf: list[str]):
+    """Cross-validate and refit on the collected (fold, features, label, count) table."""
+    import numpy as np
+
+    fold = counts["fold"].to_numpy()
+    x = counts[zf].to_numpy(dtype=float)
+    y = counts["label"].to_numpy(dtype=float)
+    cnt = counts["cnt"].to_numpy(dtype=float)
+    cv_rows = []
+    for c in C_VALUES:
+        aucs = []
+        for f in range(FOLDS):
+            fit_rows, held = fold != f, fold == f
+            b = fit_counts(x[fit_rows], y[fit_rows], cnt[fit_rows], c)
+            score = 1.0 / (1.0 + np.exp(-(b[0] + x[held] @ np.array(b[1:]))))
+            aucs.append(auc_from_counts(score, y[held], cnt[held]))
+        known = [a for a in aucs if a is not None]
+        cv_rows.append((c, float(np.mean(known)) if len(known) == len(aucs) and known else None))
+    best_c = _choose(cv_rows)
+    return cv_rows, best_c, fit_counts(x, y, cnt, best_c)
+
+
+def _tune_with_spark(spark: SparkSession, train_counts: DataFrame, zf: list[str]):
+    """The same tuning when the count table is too large to collect."""
+    # Each fold's model trains on the other folds' rows.
+    per_model = train_counts.select(
+        F.explode(F.filter(F.sequence(F.lit(0), F.lit(FOLDS - 1)), lambda m: m != F.col("fold"))).alias("model"),
+        *zf,
+        "label",
+        "cnt",
+    )
+    fits = fit_balanced_logistic(per_model, zf, "label", C_VALUES, model_col="model", count_col="cnt")
+    coef_rows = [(float(c), int(m), *[float(b) for b in beta]) for (m, c), beta in fits.items()]
+    coefs = spark.createDataFrame(coef_rows, "c double, fold int, b0 double, b1 double, b2 double")
+    held = train_counts.join(coefs, "fold").withColumn(
+        "_p", 1.0 / (1.0 + F.exp(-(F.col("b0") + F.col("b1") * F.col(zf[0]) + F.col("b2") * F.col(zf[1]))))
+    )
+    aucs = roc_auc(held, "label", "_p", by=["c", "fold"], count_col="cnt")
+    cv_rows = [(r["c"], r["mean_auc"]) for r in aucs.groupBy("c").agg(F.avg("auc").alias("mean_auc")).collect()]
+    best_c = _choose(cv_rows)
+    final = fit_balanced_logistic(train_counts, zf, "label", [best_c], count_col="cnt")[(None, best_c)]
+    return sorted(cv_rows), best_c, final
+
+
 def _signed(v: float, digits: int, name: str) -> str:
     sign = "-" if v < 0 else "+"
     return f" {sign} {abs(v):.{digits}f}·{name}"

@@ -86,18 +86,25 @@ def gaussian_density(df: DataFrame, value: str, by: str, points: int = 100) -> D
     stats = stats.withColumn("_g0", F.col("_mn") - 2 * F.col("_h")).withColumn(
         "_step", (F.col("_mx") - F.col("_mn") + 4 * F.col("_h")) / (points - 1)
     )
-    distinct = base.groupBy(by, value).agg(F.count(F.lit(1)).alias("_c"))
+    # Each distinct value is expanded over the whole grid, so the work is spread
+    # over the configured number of shuffle partitions explicitly; adaptive
+    # execution would otherwise merge the small value table into a few tasks.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = base.repartition(parts, by, value).groupBy(by, value).agg(F.count(F.lit(1)).alias("_c"))
     grid_x = F.col("_g0") + F.col("point") * F.col("_step")
     z = (grid_x - F.col(value)) / F.col("_h")
     norm = F.col("n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
-    # The group's figures depend on the group only, so carrying them through the
-    # grouping adds no groups and the quantiles are computed once.
+    # The group's figures are constant within the group, so they ride along as
+    # first() aggregates: the quantiles are computed once and the key stays narrow.
     carried = ["n", "_h", "_g0", "_step", "q1", "median", "q3"]
     contrib = (
         distinct.join(stats.select(by, *carried), by)
         .select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-        .groupBy(by, "point", *carried)
-        .agg(F.sum(F.col("_c") * F.exp(-0.5 * z * z) / norm).alias("density"))
+        .groupBy(by, "point")
+        .agg(
+            F.sum(F.col("_c") * F.exp(-0.5 * z * z) / norm).alias("density"),
+            *[F.first(c).alias(c) for c in carried],
+        )
     )
     return contrib.select(
         by,

@@ -16,8 +16,6 @@ chunk rows that are spread over the cluster before each expands to its copies.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

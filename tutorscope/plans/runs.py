@@ -17,7 +17,6 @@ from tutorscope.operators.quantiles import box_stats, iqr_trim
 from tutorscope.plans.common import (
     date_range,
     duckdb_box_sql,
-    duckdb_histogram_sql,
     duckdb_number,
     duckdb_trimmed_sql,
     findings_frame,

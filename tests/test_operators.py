@@ -42,6 +42,25 @@ def test_quantiles_match_numpy_on_large_skewed_groups(spark, monkeypatch):
         assert [got[g][c] for c in "abcde"] == pytest.approx(list(exp), abs=1e-9)
 
 
+@pytest.mark.parametrize("sub_bins", [8, 4096])
+def test_bracket_narrowing_stays_exact(spark, monkeypatch, sub_bins):
+    # Wide brackets, a tiny rank limit and few sub-bins force several narrowing rounds.
+    monkeypatch.setattr(Q, "IN_MEMORY_GROUP", 10)
+    monkeypatch.setattr(Q, "SMALL_GROUP", 50)
+    monkeypatch.setattr(Q, "MARGIN", 0.05)
+    monkeypatch.setattr(Q, "RANK_LIMIT", 40)
+    monkeypatch.setattr(Q, "SUB_BINS", sub_bins)
+    rng = np.random.default_rng(11)
+    skewed = np.concatenate([rng.lognormal(3, 1.5, 6000).round(2), np.full(1500, 42.0)])
+    ties = rng.integers(0, 3, 4000).astype(float)
+    rows = [(0, float(v)) for v in skewed] + [(1, float(v)) for v in ties]
+    df = spark.createDataFrame(rows, "g int, x double")
+    got = {r["g"]: r for r in Q.grouped_quantiles(df, "x", ["g"], [0.1, 0.25, 0.5, 0.75, 0.9], list("abcde")).collect()}
+    for g, xs in ((0, skewed), (1, ties)):
+        exp = np.quantile(xs, [0.1, 0.25, 0.5, 0.75, 0.9])
+        assert [got[g][c] for c in "abcde"] == pytest.approx(list(exp), abs=1e-9)
+
+
 def test_numeric_summary_empty_and_single(spark):
     empty = spark.createDataFrame([(None,)], "x double")
     assert numeric_summary(empty, "x").first().asDict() == dict(mean=None, median=None, std=None, min=None, max=None)

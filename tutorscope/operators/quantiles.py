@@ -13,6 +13,12 @@ at a given rank is found in two passes that never gather a whole group:
    inside the brackets (about 2·MARGIN of the group per target) are then ranked, by
    one window per group.
 
+A bracket holds about 2·MARGIN of its group, which is still large for a huge
+group. While a bracket holds more than RANK_LIMIT rows it is narrowed: one pass
+counts its rows in SUB_BINS equal-width sub-bins, and the sub-bin holding the
+target rank becomes the new bracket. Only the bracket table (groups × targets)
+is materialised between rounds.
+
 Groups of at most SMALL_GROUP rows use [min, max] as the bracket, so small data
 never depends on the sketch at all. When a size check shows that no group holds
 more than IN_MEMORY_GROUP values, ``grouped_quantiles`` uses Spark's exact
@@ -27,11 +33,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tutorscope.sources.store import reliable_checkpoint
+
 ACCURACY = 10_000
 MARGIN = 0.002
 SMALL_GROUP = 20_000
 # Largest group whose values Spark's exact ``percentile`` may hold in one buffer.
 IN_MEMORY_GROUP = 1_000_000
+# Most rows a bracket may hold when its values are finally ranked in one task.
+RANK_LIMIT = 200_000
+# Equal-width sub-bins a too-large bracket is split into per narrowing round.
+SUB_BINS = 4_096
+MAX_ROUNDS = 6
 
 RankFn = Callable[[Column], Column]
 
@@ -87,7 +100,10 @@ def values_at_ranks(
         lo = F.col("_min") if f - MARGIN <= 0 else F.when(small, F.col("_min")).otherwise(F.col("_sk")[2 * t])
         hi = F.col("_max") if f + MARGIN >= 1 else F.when(small, F.col("_max")).otherwise(F.col("_sk")[2 * t + 1])
         bracket_cols += [rank_fn(n).cast("long").alias(f"_r{t}"), lo.alias(f"_lo{t}"), hi.alias(f"_hi{t}")]
-    brackets = stats.select(*keys, "_n", *extra, *bracket_cols)
+    # The bracket table is small; materialising it runs the sketch pass once.
+    brackets = reliable_checkpoint(stats.select(*keys, "_n", *extra, *bracket_cols))
+    if 2 * MARGIN * _largest_value(brackets, "_n") > RANK_LIMIT:
+        brackets = _narrow(base, value, keys, brackets, len(targets))
     carried = ["_n", *extra, *[f"_{c}{t}" for t in range(len(targets)) for c in ("r", "lo", "hi")]]
 
     item = F.struct(F.col(value).alias("v"), *[F.col(c) for c in tiebreak]) if tiebreak else F.col(value)
@@ -137,6 +153,110 @@ def values_at_ranks(
     return out if by else out.drop("_all")
 
 
+def _largest_value(df: DataFrame, column: str) -> float:
+    """The largest value of a column of a small table (0 when it is empty)."""
+    return df.agg(F.max(column)).first()[0] or 0
+
+
+def _narrow(base: DataFrame, value: str, keys: list[str], brackets: DataFrame, nt: int) -> DataFrame:
+    """Shrink every bracket holding more than RANK_LIMIT rows to the sub-bin with its target.
+
+    Each round is one pass over the rows of the brackets' groups; the bracket
+    table it produces is small and is materialised before the next round.
+    """
+    x = F.col(value)
+    for _ in range(MAX_ROUNDS):
+        joined = base.select(*keys, value).join(brackets.select(*keys, *[f"_{c}{t}" for t in range(nt) for c in ("lo", "hi")]), keys)
+        items = []
+        for t in range(nt):
+            lo, hi = F.col(f"_lo{t}"), F.col(f"_hi{t}")
+            width = (hi - lo) / SUB_BINS
+
+            def edge(i, lo=lo, width=width):
+                return lo + i * width
+
+            guess = F.least(F.greatest(F.floor((x - lo) / width), F.lit(0)), F.lit(SUB_BINS - 1)).cast("int")
+            settled = (
+                F.when((guess > 0) & (x < edge(guess)), guess - 1)
+                .when((guess < SUB_BINS - 1) & (x >= edge(guess + 1)), guess + 1)
+                .otherwise(guess)
+            )
+            in_bracket = x.between(lo, hi) & (hi > lo)
+            items.append(
+                F.struct(
+                    F.lit(t).alias("t"),
+                    F.when(in_bracket, settled).alias("b"),
+                    (x < lo).alias("below"),
+                )
+            )
+        bins = (
+            joined.select(*keys, F.inline(F.array(*items)))
+            .groupBy(*keys, "t", "b")
+            .agg(F.count(F.lit(1)).alias("cnt"), F.count_if("below").alias("nb"))
+        )
+        per_target = Window.partitionBy(*keys, "t")
+        located = (
+            bins.select("*", F.sum("nb").over(per_target).alias("below"))
+            .where(F.col("b").isNotNull())
+            .select(
+                "*",
+                F.sum("cnt").over(per_target).alias("inside"),
+                F.coalesce(
+                    F.sum("cnt").over(per_target.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+                ).alias("cum"),
+            )
+        )
+        long_targets = brackets.select(
+            *keys,
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(t).alias("t"),
+                            F.col(f"_r{t}").alias("r"),
+                            F.col(f"_lo{t}").alias("lo"),
+                            F.col(f"_hi{t}").alias("hi"),
+                        )
+                        for t in range(nt)
+                    ]
+                )
+            ),
+        )
+        chosen = (
+            located.join(long_targets, [*keys, "t"])
+            .where((F.col("inside") > RANK_LIMIT) & (F.col("r") >= F.col("below") + F.col("cum")))
+            .where(F.col("r") < F.col("below") + F.col("cum") + F.col("cnt"))
+            .select(
+                *keys,
+                "t",
+                (F.col("lo") + F.col("b") * (F.col("hi") - F.col("lo")) / SUB_BINS).alias("new_lo"),
+                F.when(F.col("b") == SUB_BINS - 1, F.col("hi"))
+                .otherwise(F.col("lo") + (F.col("b") + 1) * (F.col("hi") - F.col("lo")) / SUB_BINS)
+                .alias("new_hi"),
+                F.col("cnt").alias("new_rows"),
+            )
+        )
+        moves = chosen.groupBy(*keys).agg(
+            *[F.max(F.when(F.col("t") == t, F.col("new_lo"))).alias(f"_nlo{t}") for t in range(nt)],
+            *[F.max(F.when(F.col("t") == t, F.col("new_hi"))).alias(f"_nhi{t}") for t in range(nt)],
+            F.max("new_rows").alias("_largest"),
+        )
+        updated = brackets.join(moves, keys, "left")
+        cols = [c for c in brackets.columns if not (c.startswith("_lo") or c.startswith("_hi"))]
+        updated = updated.select(
+            *cols,
+            *[F.coalesce(F.col(f"_nlo{t}"), F.col(f"_lo{t}")).alias(f"_lo{t}") for t in range(nt)],
+            *[F.coalesce(F.col(f"_nhi{t}"), F.col(f"_hi{t}")).alias(f"_hi{t}") for t in range(nt)],
+            F.coalesce(F.col("_largest"), F.lit(0)).alias("_largest"),
+        )
+        updated = reliable_checkpoint(updated)
+        largest = _largest_value(updated, "_largest")
+        brackets = updated.drop("_largest")
+        if largest <= RANK_LIMIT:
+            break
+    return brackets
+
+
 def _largest_group(df: DataFrame, base: DataFrame, by: Sequence[str]) -> int:
     """Size of the largest group of ``base``, or an upper bound on it.
 

@@ -105,6 +105,24 @@ def test_classifier_metrics_hand_case(spark):
     assert roc_auc(df.where("label = 1"), "label", "p").first()["auc"] is None
 
 
+def test_roc_auc_matches_pairwise_count(spark):
+    rng = np.random.default_rng(13)
+    y = rng.integers(0, 2, 3000)
+    score = np.round(rng.normal(y * 0.5, 1.0), 2)  # rounded, so ties occur
+    g = rng.integers(0, 3, 3000)
+    df = spark.createDataFrame([(int(a), float(b), int(c)) for a, b, c in zip(y, score, g)], "label int, p double, g int")
+    got = {r["g"]: r["auc"] for r in roc_auc(df, "label", "p", by=["g"]).collect()}
+    for k in range(3):
+        s, lab = score[g == k], y[g == k]
+        pos, neg = s[lab == 1], s[lab == 0]
+        wins = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
+        assert got[k] == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-12)
+    whole = roc_auc(df, "label", "p").first()["auc"]
+    pos, neg = score[y == 1], score[y == 0]
+    wins = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
+    assert whole == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-12)
+
+
 def test_logistic_matches_gradient_condition(spark):
     rng = np.random.default_rng(3)
     x1 = rng.integers(0, 6, 400).astype(float)

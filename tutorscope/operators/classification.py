@@ -16,6 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tutorscope.sources.store import reliable_checkpoint
+
 # Largest reduced table (distinct feature vectors × labels) solved on the driver.
 LOCAL_SOLVE_LIMIT = 100_000
 
@@ -165,14 +167,40 @@ def logistic_probability(features: Sequence[str], coefficients: Sequence[float])
     return 1.0 / (1.0 + F.exp(-z))
 
 
+def _negatives_below(per_score: DataFrame, keys: list[str], score: str) -> DataFrame:
+    """Add ``_neg_below``: negatives with a lower score in the same group.
+
+    Scores are range-partitioned, so each window runs over one partition's slice
+    of scores; the counts of earlier partitions arrive as offsets from a table
+    with at most one row per (group, partition). The partitioned table is
+    materialised so both uses see the same partitions.
+    """
+    parts = int(per_score.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = reliable_checkpoint(
+        per_score.repartitionByRange(parts, *keys, score).withColumn("_pid", F.spark_partition_id())
+    )
+    totals = tagged.groupBy(*keys, "_pid").agg(F.sum("_neg").alias("_part_neg"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_pid", F.coalesce(F.sum("_part_neg").over(earlier), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy(*keys, "_pid").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    return tagged.join(offsets, [*keys, "_pid"]).select(
+        *keys,
+        score,
+        "_pos",
+        "_neg",
+        (F.col("_offset") + F.coalesce(F.sum("_neg").over(local), F.lit(0))).alias("_neg_below"),
+    )
+
+
 def roc_auc(
     df: DataFrame, label: str, score: str, by: Sequence[str] = (), count_col: str | None = None
 ) -> DataFrame:
     """Exact ROC AUC (ties count one half) per group, NULL with a single class.
 
-    Rows are first reduced to (score, positives, negatives); the running count of
-    negatives below each score is a window over those distinct scores only.
-    ``count_col`` says how many rows each input row stands for.
+    Rows are first reduced to (score, positives, negatives); each score is then
+    credited with the negatives below it, counted without gathering a group's
+    scores in one task (see ``_negatives_below``). ``count_col`` says how many
+    rows each input row stands for.
     """
     keys = list(by)
     w = F.col(count_col) if count_col else F.lit(1)
@@ -180,19 +208,17 @@ def roc_auc(
         F.sum(F.when(F.col(label) == 1, w).otherwise(0)).alias("_pos"),
         F.sum(F.when(F.col(label) == 0, w).otherwise(0)).alias("_neg"),
     )
-    order = Window.partitionBy(*keys).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    credited = per_score.select(
-        *keys,
-        "_pos",
-        "_neg",
-        F.coalesce(F.sum("_neg").over(order), F.lit(0)).alias("_neg_below"),
-    )
-    agg = credited.groupBy(*keys).agg(
+    credited = _negatives_below(per_score, keys, score)
+    if keys:
+        agg = credited.groupBy(*keys)
+    else:
+        agg = credited.groupBy()
+    summed = agg.agg(
         F.sum(F.col("_pos") * (F.col("_neg_below") + 0.5 * F.col("_neg"))).alias("_u"),
         F.sum("_pos").alias("_p"),
         F.sum("_neg").alias("_q"),
     )
-    return agg.select(
+    return summed.select(
         *keys, F.when((F.col("_p") > 0) & (F.col("_q") > 0), F.col("_u") / (F.col("_p") * F.col("_q"))).alias("auc")
     )
 

@@ -138,6 +138,18 @@ def test_logistic_matches_gradient_condition(spark):
     assert np.max(np.abs(grad)) < 1e-6
 
 
+def test_spark_ml_fallback_matches_local_fit(spark, monkeypatch):
+    import tutorscope.operators.classification as C
+
+    rng = np.random.default_rng(4)
+    rows = [(float(rng.integers(0, 6)), float(rng.integers(0, 2)), int(rng.random() < 0.6)) for _ in range(600)]
+    df = spark.createDataFrame(rows, "a double, b double, y int")
+    local = C.fit_balanced_logistic(df, ["a", "b"], "y", [0.5])[(None, 0.5)]
+    monkeypatch.setattr(C, "LOCAL_SOLVE_LIMIT", 0)
+    distributed = C.fit_balanced_logistic(df, ["a", "b"], "y", [0.5])[(None, 0.5)]
+    assert distributed == pytest.approx(local, rel=1e-4, abs=1e-6)
+
+
 def test_ols_matches_numpy(spark):
     rng = np.random.default_rng(5)
     X = rng.normal(size=(300, 3))

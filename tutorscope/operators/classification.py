@@ -13,10 +13,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tutorscope.sources.store import reliable_checkpoint
+from tutorscope.operators.ordering import running_sum
 
 # Largest reduced table (distinct feature vectors × labels) solved on the driver.
 LOCAL_SOLVE_LIMIT = 100_000
@@ -129,18 +129,22 @@ def _fit_with_spark_ml(
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
-    key = [model_col] if model_col else []
-    win = Window.partitionBy(*key) if key else Window.partitionBy()
-    weighted = reduced.select(
-        "*",
-        F.sum("_cnt").over(win).alias("_n"),
-        F.sum("_cnt").over(Window.partitionBy(*key, label)).alias("_nl"),
-    ).withColumn("_w", F.col("_cnt") * F.col("_n") / (2 * F.col("_nl")))
+    if not model_col:
+        reduced = reduced.withColumn("_model", F.lit(0))
+    key = [model_col or "_model"]
+    # Class and model sizes come from small grouped counts joined back.
+    per_label = reduced.groupBy(*key, label).agg(F.sum("_cnt").alias("_nl"))
+    per_model = reduced.groupBy(*key).agg(F.sum("_cnt").alias("_n"))
+    weighted = (
+        reduced.join(per_label, [*key, label])
+        .join(per_model, key)
+        .withColumn("_w", F.col("_cnt") * F.col("_n") / (2 * F.col("_nl")))
+    )
     assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(weighted)
-    models = [r[0] for r in assembled.select(*key).distinct().collect()] if key else [None]
+    models = [r[0] for r in assembled.select(*key).distinct().collect()]
     out = {}
     for m in models:
-        part = assembled.where(F.col(model_col) == m) if model_col else assembled
+        part = assembled.where(F.col(key[0]) == m)
         n = part.agg(F.sum("_cnt")).first()[0]
         for c in c_values:
             lr = LogisticRegression(
@@ -155,7 +159,7 @@ def _fit_with_spark_ml(
                 maxIter=1000,
             )
             fitted = lr.fit(part.withColumn(label, F.col(label).cast("double")))
-            out[(m, c)] = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
+            out[(m if model_col else None, c)] = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
     return out
 
 
@@ -167,31 +171,6 @@ def logistic_probability(features: Sequence[str], coefficients: Sequence[float])
     return 1.0 / (1.0 + F.exp(-z))
 
 
-def _negatives_below(per_score: DataFrame, keys: list[str], score: str) -> DataFrame:
-    """Add ``_neg_below``: negatives with a lower score in the same group.
-
-    Scores are range-partitioned, so each window runs over one partition's slice
-    of scores; the counts of earlier partitions arrive as offsets from a table
-    with at most one row per (group, partition). The partitioned table is
-    materialised so both uses see the same partitions.
-    """
-    parts = int(per_score.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tagged = reliable_checkpoint(
-        per_score.repartitionByRange(parts, *keys, score).withColumn("_pid", F.spark_partition_id())
-    )
-    totals = tagged.groupBy(*keys, "_pid").agg(F.sum("_neg").alias("_part_neg"))
-    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_pid", F.coalesce(F.sum("_part_neg").over(earlier), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy(*keys, "_pid").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    return tagged.join(offsets, [*keys, "_pid"]).select(
-        *keys,
-        score,
-        "_pos",
-        "_neg",
-        (F.col("_offset") + F.coalesce(F.sum("_neg").over(local), F.lit(0))).alias("_neg_below"),
-    )
-
-
 def roc_auc(
     df: DataFrame, label: str, score: str, by: Sequence[str] = (), count_col: str | None = None
 ) -> DataFrame:
@@ -208,7 +187,7 @@ def roc_auc(
         F.sum(F.when(F.col(label) == 1, w).otherwise(0)).alias("_pos"),
         F.sum(F.when(F.col(label) == 0, w).otherwise(0)).alias("_neg"),
     )
-    credited = _negatives_below(per_score, keys, score)
+    credited = running_sum(per_score, keys, score, "_neg", "_neg_below", inclusive=False)
     if keys:
         agg = credited.groupBy(*keys)
     else:

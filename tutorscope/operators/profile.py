@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tutorscope.functions.columns import round_half_even
+from tutorscope.operators.ordering import running_sum
 from tutorscope.operators.quantiles import grouped_quantiles
 
 
@@ -35,8 +36,8 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def ordered_counts(df: DataFrame, columns: Sequence[str], value_type: str = "double") -> DataFrame:
     """``(column_name, value, ordinal, n)``: frequencies in ascending key order.
 
-    ``ordinal`` is the value's 1-based position within its column. The ranking
-    runs over distinct values only, one small window per column.
+    ``ordinal`` is the value's 1-based position within its column, a running
+    count over the distinct values that never gathers a column in one task.
     """
     counts = (
         df.select(
@@ -53,10 +54,8 @@ def ordered_counts(df: DataFrame, columns: Sequence[str], value_type: str = "dou
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    w = Window.partitionBy("column_name").orderBy("value")
-    return counts.select(
-        "column_name", "value", F.row_number().over(w).cast("int").alias("ordinal"), "n"
-    )
+    ranked = running_sum(counts.withColumn("_one", F.lit(1)), ["column_name"], "value", "_one", "_ordinal")
+    return ranked.select("column_name", "value", F.col("_ordinal").cast("int").alias("ordinal"), "n")
 
 
 def top_values(df: DataFrame, column: str, k: int, rank_name: str = "rank") -> DataFrame:

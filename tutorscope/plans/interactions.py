@@ -509,8 +509,7 @@ def interactions_report(spark: SparkSession, raw_path: str, out_root: str, run_i
     items += [
         ("model", "auc", one_row(stored["roc_auc"])["auc"]),
         ("model", "log_loss", one_row(stored["log_loss"])["log_loss"]),
-        ("model", "chosen_c", float(model["c"])),
-        ("model", "seed", SEED),
+        ("model", "c", float(model["c"])),
     ]
     items += [("insights", r["finding"], r["level"]) for r in found.collect()]
     commit_run(spark, out_root, ["interactions_typed", *tables, "model_diagnostics", "interactions_insights"], run_id, "interactions")

@@ -128,3 +128,31 @@ def test_term_counts_match_hand_rules(spark, sf):
     expected = _terms_by_hand([r["question"] for r in corp.select("question").collect()], set(english_stop_words()))
     top = sorted(expected.items(), key=lambda kv: (-kv[1], kv[0]))[:200]
     assert got == dict(top)
+
+
+def test_approximate_figures_within_stated_bounds(spark, sf):
+    from tutorscope.plans import datasets, runs
+
+    typed = runs.runs_at(spark, sf)
+    pdf = typed.select("topic", runs.TIME).toPandas().dropna()
+    for r in datasets.approx_time_quantiles(typed).collect():
+        values = np.sort(pdf[pdf.topic == r["topic"]][runs.TIME].to_numpy())
+        n = len(values)
+        assert r["n"] == n
+        for p, q in ((0.25, r["q1"]), (0.5, r["median"]), (0.75, r["q3"])):
+            ranks = np.nonzero(values == q)[0] + 1
+            assert len(ranks) > 0
+            target = math.ceil(p * n)
+            assert np.min(np.abs(ranks - target)) <= 0.01 * n
+        assert r["q1"] <= r["median"] <= r["q3"]
+    inter = interactions.interactions_at(spark, sf)
+    exact = {
+        r[0]: (r[1], r[2])
+        for r in inter.groupBy(F.date_format("timestamp", "yyyy-MM"))
+        .agg(F.count_distinct("user_id"), F.count_distinct("problem_id"))
+        .collect()
+    }
+    for r in datasets.approx_distinct_counts(inter).collect():
+        users, problems = exact[r["month"]]
+        assert abs(r["approx_users"] - users) <= 0.05 * users
+        assert abs(r["approx_problems"] - problems) <= 0.05 * problems

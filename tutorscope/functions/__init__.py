@@ -1,0 +1 @@
+"""Column expressions: coercion, strict times, rounding, tail probabilities and text features."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators: order statistics, profiles, distributions, tests and models."""

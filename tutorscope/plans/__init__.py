@@ -1,0 +1 @@
+"""The four reports, the jobs across datasets, and the refresh of stored results."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over the run log and learner attempts."""

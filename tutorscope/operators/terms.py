@@ -73,7 +73,8 @@ def top_terms(
         else F.create_map().cast("map<string,boolean>")
     )
     raw = F.transform(
-        F.regexp_extract_all(F.lower(F.col(text)), F.lit(TOKEN), 0), lambda t: F.regexp_replace(t, r"'s$", "")
+        F.regexp_extract_all(F.lower(F.col(text)), F.lit(TOKEN), 0),
+        lambda t: F.when(t.endswith("'s"), t.substr(F.lit(1), F.length(t) - 2)).otherwise(t),
     )
     words = F.filter(
         raw,

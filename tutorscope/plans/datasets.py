@@ -3,6 +3,8 @@ approximate figures for very large inputs, and the refresh of all reports."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,13 +112,18 @@ def report_refresh(
         ("problem_bank", lambda: problem_bank.problem_bank_report(spark, inputs["problem_bank"], out_root, run_id)),
         ("corpus", lambda: corpus.corpus_report(spark, splits, out_root, run_id)),
     ]
-    results = []
-    for name, job in jobs:
+    def attempt(job) -> bool:
         try:
             job()
-            results.append((name, True))
+            return True
         except Exception:
-            results.append((name, False))
+            return False
+
+    # The reports share nothing, so their jobs are submitted from separate
+    # threads and Spark schedules them side by side.
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        outcomes = list(pool.map(attempt, [job for _, job in jobs]))
+    results = [(name, ok) for (name, _), ok in zip(jobs, outcomes)]
     status = "success" if all(ok for name, ok in results if name != "corpus") else "partial"
     return spark.createDataFrame([(n, ok, status) for n, ok in results], "dataset string, ok boolean, status string")
 

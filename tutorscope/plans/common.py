@@ -71,6 +71,18 @@ def duckdb_number(column: str) -> str:
     )
 
 
+def duckdb_quantile(sorted_list: str, n: str, p: float) -> str:
+    """DuckDB quantile at 0-based position (n-1)p of a sorted list, interpolated as
+    ``(ceil - pos)·lower + (pos - floor)·upper`` (the arithmetic Spark's percentile uses)."""
+    pos = f"(({n} - 1) * {p!r})"
+    lo = f"{sorted_list}[CAST(floor({pos}) AS BIGINT) + 1]"
+    hi = f"{sorted_list}[CAST(ceil({pos}) AS BIGINT) + 1]"
+    return (
+        f"CASE WHEN floor({pos}) = ceil({pos}) OR {lo} = {hi} THEN {lo} "
+        f"ELSE (ceil({pos}) - {pos}) * {lo} + ({pos} - floor({pos})) * {hi} END"
+    )
+
+
 def duckdb_box_sql(values: str, key: str, with_mean: bool = False, with_notch: bool = False) -> str:
     """DuckDB box-figure SQL over a query ``values`` yielding columns ``g`` and ``x``."""
     mean = "avg(k.x) AS mean, " if with_mean else ""
@@ -81,8 +93,9 @@ def duckdb_box_sql(values: str, key: str, with_mean: bool = False, with_notch: b
     )
     return f"""
 WITH k AS (SELECT g, x FROM ({values}) WHERE g IS NOT NULL AND x IS NOT NULL),
-q AS (SELECT g, CAST(count(*) AS BIGINT) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
-             quantile_cont(x, 0.75) AS q3 FROM k GROUP BY g)
+s AS (SELECT g, CAST(count(*) AS BIGINT) AS n, list_sort(list(x)) AS xs FROM k GROUP BY g),
+q AS (SELECT g, n, {duckdb_quantile("xs", "n", 0.25)} AS q1, {duckdb_quantile("xs", "n", 0.5)} AS median,
+             {duckdb_quantile("xs", "n", 0.75)} AS q3 FROM s)
 SELECT q.g AS {key}, q.n, {mean}q.q1, q.median, q.q3,
        least(q.q1, min(CASE WHEN k.x >= q.q1 - 1.5 * (q.q3 - q.q1) THEN k.x END)) AS whisker_low,
        greatest(q.q3, max(CASE WHEN k.x <= q.q3 + 1.5 * (q.q3 - q.q1) THEN k.x END)) AS whisker_high,
@@ -97,7 +110,8 @@ def duckdb_trimmed_sql(values: str, upper_only: bool = False) -> str:
     low = "" if upper_only else "AND v.x >= f.q1 - 1.5 * (f.q3 - f.q1) "
     return f"""
 SELECT v.g, v.x FROM ({values}) v,
-     (SELECT quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM ({values}) WHERE x IS NOT NULL) f
+     (SELECT {duckdb_quantile("xs", "n", 0.25)} AS q1, {duckdb_quantile("xs", "n", 0.75)} AS q3
+      FROM (SELECT count(*) AS n, list_sort(list(x)) AS xs FROM ({values}) WHERE x IS NOT NULL)) f
 WHERE v.x IS NOT NULL {low}AND v.x <= f.q3 + 1.5 * (f.q3 - f.q1)
 """
 

@@ -383,18 +383,9 @@ SELECT round_even(avg(t) * 100, 0) / 100 AS mean,
 FROM v
 """
 
-DIFFICULTY_TIME_BOX_STATS_SQL = f"""
-WITH v AS (SELECT difficulty_level AS g, {_TIME_SQL} AS x FROM pipeline_runs),
-q AS (SELECT g, CAST(count(x) AS BIGINT) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
-             quantile_cont(x, 0.75) AS q3
-      FROM v WHERE g IS NOT NULL AND x IS NOT NULL GROUP BY g)
-SELECT q.g AS difficulty_level, q.n, q.q1, q.median, q.q3,
-       least(q.q1, min(CASE WHEN v.x >= q.q1 - 1.5 * (q.q3 - q.q1) THEN v.x END)) AS whisker_low,
-       greatest(q.q3, max(CASE WHEN v.x <= q.q3 + 1.5 * (q.q3 - q.q1) THEN v.x END)) AS whisker_high,
-       CAST(count(CASE WHEN v.x < q.q1 - 1.5 * (q.q3 - q.q1) OR v.x > q.q3 + 1.5 * (q.q3 - q.q1) THEN 1 END) AS BIGINT) AS n_outliers
-FROM q JOIN v ON v.g = q.g AND v.x IS NOT NULL
-GROUP BY q.g, q.n, q.q1, q.median, q.q3
-"""
+DIFFICULTY_TIME_BOX_STATS_SQL = duckdb_box_sql(
+    f"SELECT difficulty_level AS g, {_TIME_SQL} AS x FROM pipeline_runs", "difficulty_level"
+)
 
 RUNS_LOAD_SQL = f"""
 SELECT run_id, problem_id, strptime("timestamp", '%Y-%m-%dT%H:%M:%S') AS "timestamp", topic, difficulty_level,

@@ -61,6 +61,16 @@ def test_bracket_narrowing_stays_exact(spark, monkeypatch, sub_bins):
         assert [got[g][c] for c in "abcde"] == pytest.approx(list(exp), abs=1e-9)
 
 
+def test_large_and_fast_paths_agree_bit_for_bit(spark, monkeypatch):
+    rng = np.random.default_rng(21)
+    rows = [(int(g), float(v)) for g, v in zip(rng.integers(0, 3, 9000), rng.normal(100, 30, 9000).round(3))]
+    df = spark.createDataFrame(rows, "g int, x double")
+    fast = sorted(map(tuple, Q.grouped_quantiles(df, "x", ["g"], [0.1, 0.25, 0.5, 0.9], list("abcd")).collect()))
+    monkeypatch.setattr(Q, "IN_MEMORY_GROUP", 10)
+    large = sorted(map(tuple, Q.grouped_quantiles(df, "x", ["g"], [0.1, 0.25, 0.5, 0.9], list("abcd")).collect()))
+    assert fast == large
+
+
 def test_numeric_summary_empty_and_single(spark):
     empty = spark.createDataFrame([(None,)], "x double")
     assert numeric_summary(empty, "x").first().asDict() == dict(mean=None, median=None, std=None, min=None, max=None)

@@ -304,7 +304,9 @@ def grouped_quantiles(
     for i, (p, name) in enumerate(zip(probs, names)):
         h = (F.col("_n") - 1) * F.lit(p)
         lo, hi = F.col(f"_v{2 * i}"), F.col(f"_v{2 * i + 1}")
-        cols.append((lo + (h - F.floor(h)) * (hi - lo)).alias(name))
+        # The same arithmetic as Spark's exact percentile, so both paths agree bit for bit.
+        blended = (F.ceil(h) - h) * lo + (h - F.floor(h)) * hi
+        cols.append(F.when((F.floor(h) == F.ceil(h)) | (lo == hi), lo).otherwise(blended).alias(name))
     return vals.select(*by, F.col("_n").alias("n"), *cols, *extra)
 
 

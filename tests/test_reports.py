@@ -109,3 +109,23 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, data_root, scratc
     for k, (n, s, t) in expected.items():
         assert got[k][0] == n
         assert got[k][1] == pytest.approx(s) and got[k][2] == pytest.approx(t)
+
+
+def test_overview_documents_parse_to_the_overviews(spark, data_root):
+    import json
+
+    small = os.path.join(data_root, "sf0.001")
+    r, i, b = runs.runs_at(spark, small), interactions.interactions_at(spark, small), problem_bank.bank_at(spark, small)
+    docs = {row["dataset"]: (row["status"], json.loads(row["data"])) for row in datasets.overview_documents(r, i, b).collect()}
+    expected = {
+        "pipeline": (runs.overview(r), "timestamp"),
+        "interactions": (interactions.overview(i), "timestamp"),
+        "problem_bank": (problem_bank.overview(b), "last_updated"),
+    }
+    assert docs.keys() == expected.keys()
+    for name, (ov, _) in expected.items():
+        status, data = docs[name]
+        assert status == "success"
+        want = ov.first().asDict()
+        assert {k: data[k] for k in want} == want
+        assert set(data) == set(want) | {"start_date", "end_date"}

@@ -133,3 +133,24 @@ SELECT CAST(i.bin AS INTEGER) AS bin, w.lo + i.bin * w.width AS bin_lo, w.lo + (
        CAST(coalesce(c.n, 0) AS BIGINT) AS count
 FROM w, (SELECT CAST(range AS INTEGER) AS bin FROM range({bins})) i LEFT JOIN c ON c.bin = i.bin
 """
+
+
+def duckdb_beta_sql(p: str, q: str, w: str, steps: int = 200_000) -> str:
+    """DuckDB scalar subquery for I_w(p, q), the regularised incomplete beta function.
+
+    With t = s^(1/p) the integral of t^(p-1)(1-t)^(q-1) over [0, w] becomes
+    (1/p)·∫ (1 - s^(1/p))^(q-1) ds over [0, w^p], smooth and bounded, which
+    Simpson's rule evaluates far below the 6-decimal rounding of p-values.
+    """
+    h = f"(pow({w}, {p}) / {steps})"
+    return f"""(SELECT sum(CASE WHEN i = 0 OR i = {steps} THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END
+                        * pow(1 - pow(i * {h}, 1 / {p}), {q} - 1)) * {h} / 3
+                   / ({p} * exp(lgamma({p}) + lgamma({q}) - lgamma({p} + {q})))
+             FROM (SELECT range AS i FROM range(0, {steps} + 1)))"""
+
+
+def duckdb_beta_tail_sql(a: str, b: str, z: str) -> str:
+    """DuckDB I_z(a, b) for a p-value: integrated as 1 - I_(1-z)(b, a) unless that is
+    below 1e-3, where cancellation would show, and then integrated directly."""
+    complement = f"(1 - {duckdb_beta_sql(b, a, f'(1 - {z})')})"
+    return f"(CASE WHEN {complement} > 0.001 THEN {complement} ELSE {duckdb_beta_sql(a, b, z)} END)"

@@ -31,6 +31,7 @@ from tutorscope.operators.regression import trend_line
 from tutorscope.operators.split import seeded_split
 from tutorscope.plans.common import (
     date_range,
+    duckdb_beta_tail_sql,
     duckdb_box_sql,
     duckdb_number,
     duckdb_trimmed_sql,
@@ -803,3 +804,24 @@ SELECT CAST(count(CASE WHEN y = 1 THEN 1 END) AS BIGINT) AS n_positive, CAST(cou
             ELSE round_even(count(CASE WHEN y = 1 THEN 1 END) / count(CASE WHEN y = 0 THEN 1 END) * 10000, 0) / 10000 END AS ratio
 FROM v
 """
+
+HINT_TTEST_SQL = f"""
+WITH v AS (SELECT hint_used AS h, {_ACC_SQL} AS y FROM interactions),
+s AS (SELECT count(CASE WHEN h = 'yes' AND y IS NOT NULL THEN 1 END) AS n1, avg(CASE WHEN h = 'yes' THEN y END) AS m1,
+             var_samp(CASE WHEN h = 'yes' THEN y END) AS v1,
+             count(CASE WHEN h = 'no' AND y IS NOT NULL THEN 1 END) AS n2, avg(CASE WHEN h = 'no' THEN y END) AS m2,
+             var_samp(CASE WHEN h = 'no' THEN y END) AS v2 FROM v),
+t AS (SELECT *, n1 + n2 - 2 AS dof,
+             CASE WHEN n1 + n2 - 2 > 0 THEN ((n1 - 1) * coalesce(v1, 0) + (n2 - 1) * coalesce(v2, 0)) / (n1 + n2 - 2) END AS sp2
+      FROM s),
+ts AS (SELECT *, CASE WHEN n1 < 1 OR n2 < 1 OR dof <= 0 THEN NULL WHEN sp2 = 0 AND m1 > m2 THEN 'inf'::DOUBLE
+                      WHEN sp2 = 0 AND m1 < m2 THEN '-inf'::DOUBLE WHEN sp2 = 0 THEN NULL
+                      ELSE (m1 - m2) / sqrt(sp2 * (1.0 / n1 + 1.0 / n2)) END AS tt FROM t),
+pv AS (SELECT *, CASE WHEN tt IS NULL THEN NULL WHEN isinf(tt) THEN 0.0
+                      ELSE {duckdb_beta_tail_sql("(dof / 2.0)", "0.5", "(dof / (dof + tt * tt))")} END AS p FROM ts)
+SELECT round_even(tt * 10000, 0) / 10000 AS t_statistic, round_even(p * 1000000, 0) / 1000000 AS p_value,
+       CAST(dof AS INTEGER) AS df, round_even(m1 * 10000, 0) / 10000 AS mean_with_hint,
+       round_even(m2 * 10000, 0) / 10000 AS mean_without_hint, round_even(abs(m1 - m2) * 10000, 0) / 10000 AS difference,
+       coalesce(p < 0.05, false) AS significant
+FROM pv
+"""

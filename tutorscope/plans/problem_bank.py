@@ -18,6 +18,7 @@ from tutorscope.operators.regression import fit_ols, linear_prediction, r_square
 from tutorscope.operators.split import seeded_split
 from tutorscope.plans.common import (
     date_range,
+    duckdb_beta_tail_sql,
     duckdb_box_sql,
     duckdb_histogram_sql,
     duckdb_number,
@@ -481,3 +482,21 @@ COMPLEXITY_SUCCESS_SCATTER_SQL = f"""
 SELECT problem_id, strptime(last_updated, '%Y-%m-%d') AS last_updated, difficulty_level, x, y
 FROM (SELECT *, {_COMPLEXITY_SQL} AS x, {_SUCCESS_SQL} AS y FROM problem_bank) WHERE x IS NOT NULL AND y IS NOT NULL
 """
+
+SOLVING_TIME_ANOVA_SQL = f"""
+WITH v AS (SELECT difficulty_level AS g, {_TIME_SQL} AS x FROM problem_bank WHERE difficulty_level IS NOT NULL),
+grp AS (SELECT g, count(x) AS ng, count(*) AS mall, avg(x) AS mg, var_pop(x) AS vg FROM v GROUP BY g HAVING count(x) > 0),
+tot AS (SELECT count(*) AS k, sum(ng) AS n, sum(ng * mg) / sum(ng) AS grand, sum(ng * vg) AS ssw FROM grp),
+m AS (SELECT tot.k, tot.n, tot.ssw, (SELECT sum(ng * (mg - tot.grand) * (mg - tot.grand)) FROM grp) AS ssb,
+             (SELECT sum(mall * (mg - tot.grand) * (mg - tot.grand)) FROM grp) AS ssb_all FROM tot),
+f AS (SELECT *, CASE WHEN k - 1 <= 0 OR n - k <= 0 THEN NULL WHEN ssw = 0 AND ssb > 0 THEN 'inf'::DOUBLE
+                     WHEN ssw = 0 THEN NULL ELSE (ssb / (k - 1)) / (ssw / (n - k)) END AS fs FROM m),
+pv AS (SELECT *, CASE WHEN fs IS NULL THEN NULL WHEN isinf(fs) THEN 0.0
+                      ELSE {duckdb_beta_tail_sql("((n - k) / 2.0)", "((k - 1) / 2.0)", "((n - k) / ((n - k) + (k - 1) * fs))")} END AS p
+       FROM f)
+SELECT round_even(fs * 10000, 0) / 10000 AS f_statistic, round_even(p * 1000000, 0) / 1000000 AS p_value,
+       CAST(k - 1 AS INTEGER) AS df_between, CAST(n - k AS INTEGER) AS df_within, coalesce(p < 0.05, false) AS significant,
+       round_even(CASE WHEN ssb + ssw = 0 THEN 0.0 ELSE ssb_all / (ssb + ssw) END * 10000, 0) / 10000 AS eta_squared,
+       round_even(CASE WHEN ssb + ssw = 0 THEN 0.0 ELSE ssb / (ssb + ssw) END * 10000, 0) / 10000 AS eta_squared_textbook
+FROM pv
+"""

@@ -16,6 +16,7 @@ from tutorscope.operators.profile import numeric_summary, top_values, value_coun
 from tutorscope.operators.quantiles import box_stats, iqr_trim
 from tutorscope.plans.common import (
     date_range,
+    duckdb_beta_tail_sql,
     duckdb_box_sql,
     duckdb_number,
     duckdb_trimmed_sql,
@@ -436,3 +437,18 @@ FROM (SELECT {_duckdb_run_number(a)} AS x, {_duckdb_run_number(b)} AS y FROM pip
     for i, a in enumerate(TIMING_COLUMNS)
     for b in TIMING_COLUMNS[i + 1 :]
 )
+
+RUN_TIME_ANOVA_SQL = f"""
+WITH v AS (SELECT difficulty_level AS g, {_TIME_SQL} AS x FROM pipeline_runs),
+grp AS (SELECT g, count(x) AS ng, avg(x) AS mg, var_pop(x) AS vg FROM v WHERE g IS NOT NULL AND x IS NOT NULL GROUP BY g),
+tot AS (SELECT count(*) AS k, sum(ng) AS n, sum(ng * mg) / sum(ng) AS grand, sum(ng * vg) AS ssw FROM grp),
+m AS (SELECT tot.k, tot.n, tot.ssw, (SELECT sum(ng * (mg - tot.grand) * (mg - tot.grand)) FROM grp) AS ssb FROM tot),
+f AS (SELECT k, n, ssb, ssw, CASE WHEN k - 1 <= 0 OR n - k <= 0 THEN NULL WHEN ssw = 0 AND ssb > 0 THEN 'inf'::DOUBLE
+                                 WHEN ssw = 0 THEN NULL ELSE (ssb / (k - 1)) / (ssw / (n - k)) END AS fs FROM m),
+pv AS (SELECT *, CASE WHEN fs IS NULL THEN NULL WHEN isinf(fs) THEN 0.0
+                      ELSE {duckdb_beta_tail_sql("((n - k) / 2.0)", "((k - 1) / 2.0)", "((n - k) / ((n - k) + (k - 1) * fs))")} END AS p
+       FROM f)
+SELECT round_even(fs * 10000, 0) / 10000 AS f_statistic, round_even(p * 1000000, 0) / 1000000 AS p_value,
+       CAST(k - 1 AS INTEGER) AS df_between, CAST(n - k AS INTEGER) AS df_within, coalesce(p < 0.05, false) AS significant
+FROM pv
+"""

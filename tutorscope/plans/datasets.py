@@ -185,3 +185,35 @@ UNION ALL SELECT 'interactions', strftime(min(strptime("timestamp", '%Y-%m-%dT%H
 UNION ALL SELECT 'problem_bank', strftime(min(strptime(last_updated, '%Y-%m-%d')), '%Y-%m-%d'),
        strftime(max(strptime(last_updated, '%Y-%m-%d')), '%Y-%m-%d') FROM problem_bank
 """
+
+
+def _overview_document_sql(name: str, overview_sql: str, columns: list[str], table: str, column: str, pattern: str) -> str:
+    """DuckDB statement of one overview document: the overview columns and its date range as JSON."""
+    packed = ", ".join(f"{c} := o.{c}" for c in columns)
+    return f"""SELECT '{name}' AS dataset, 'success' AS status,
+       CAST(to_json(struct_pack({packed}, start_date := r.s, end_date := r.e)) AS VARCHAR) AS data
+FROM ({overview_sql}) o,
+     (SELECT strftime(min(strptime({column}, '{pattern}')), '%Y-%m-%d') AS s,
+             strftime(max(strptime({column}, '{pattern}')), '%Y-%m-%d') AS e FROM {table}) r"""
+
+
+OVERVIEW_JSON_SINK_SQL = "\nUNION ALL ".join(
+    [
+        _overview_document_sql(
+            "pipeline", runs.RUNS_OVERVIEW_SQL, ["total_records", "success_rate", "error_rate", "avg_pipeline_time"],
+            "pipeline_runs", '"timestamp"', "%Y-%m-%dT%H:%M:%S",
+        ),
+        _overview_document_sql(
+            "interactions", interactions.INTERACTIONS_OVERVIEW_SQL,
+            ["total_interactions", "unique_users", "unique_problems", "avg_accuracy", "avg_response_time",
+             "hint_usage_rate", "avg_confidence"],
+            "interactions", '"timestamp"', "%Y-%m-%dT%H:%M:%S",
+        ),
+        _overview_document_sql(
+            "problem_bank", problem_bank.PROBLEM_BANK_OVERVIEW_SQL,
+            ["total_problems", "unique_topics", "avg_success_rate", "avg_solving_time", "avg_complexity",
+             "verified_percentage"],
+            "problem_bank", "last_updated", "%Y-%m-%d",
+        ),
+    ]
+)

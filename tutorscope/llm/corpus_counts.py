@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 12 << 20
-BUCKET_BYTES = 6 << 20
+BLOCK_BYTES = 6 << 20
+BUCKET_BYTES = 4 << 20
 
 
 def pack(values: np.ndarray) -> bytes:

@@ -51,7 +51,7 @@ def _occurrences(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.diff(ends, prepend=0)
         words.append(tokens)
         pairs.append(_pairs(tokens, ends))
-        weights.append([np.repeat(part[c].to_numpy(), lengths) for c in ("learn", "deleted")])
+        weights.append([np.repeat(part[c].to_numpy().astype(np.int8), lengths) for c in ("learn", "deleted")])
     both = np.concatenate(weights, axis=1)
     return np.concatenate([*words, *pairs]), np.concatenate([both, both], axis=1)
 

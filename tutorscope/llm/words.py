@@ -18,7 +18,7 @@ WINDOW = 1 << 19
 _BYTES = np.arange(256)
 IS_WORD = ~((_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13)))
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES)
-_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
+_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEP_INVERSE = np.uint64(pow(int(_STEP), -1, 2**64))
 
@@ -64,8 +64,12 @@ def word_edges(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and the index of each text's first word (one more at the end)."""
+def word_hashes(texts: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and the index of each text's first word (one more at the end).
+
+    Without ``fold``, A-Z differ from a-z.
+    """
+    codes = _CODES[_LOWER] if fold else _CODES
     data, at = text_bytes(texts)
     starts, ends = word_edges(data, at)
     out = np.empty(len(starts), np.uint64)
@@ -76,7 +80,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         n = int(ends[upto - 1] - low)
         size = WINDOW if n <= WINDOW else n
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_CODES[data[low : low + n]] * _powers(int(_STEP), size)[:n], out=sums[1:])
+        np.cumsum(codes[data[low : low + n]] * _powers(int(_STEP), size)[:n], out=sums[1:])
         first, last = starts[k:upto] - low, ends[k:upto] - low
         out[k:upto] = (sums[last] - sums[first]) * _powers(int(_STEP_INVERSE), size)[first]
         k = upto

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tutorscope.llm.components import connected_components
-from tutorscope.llm.corpus_counts import pack, unpack, with_corpus_counts
+from tutorscope.llm.corpus_counts import pack_sorted, unpack_sorted, with_corpus_counts
 from tutorscope.llm.storage import stored
 from tutorscope.llm.words import shingles, slices, word_hashes
 
@@ -64,7 +64,7 @@ def _prefixes(block: pa.Table, totals: np.ndarray, width: int, percent: int) ->
                 "digest": blake2b(own.tobytes(), digest_size=16).digest() if kept else None,
                 "grams": grams,
                 "places": shared,
-                "members": pack(own) if kept else None,
+                "members": pack_sorted(own) if kept else None,
             }
         )
     schema = pa.schema(
@@ -74,25 +74,26 @@ def _prefixes(block: pa.Table, totals: np.ndarray, width: int, percent: int) ->
     return found.add_column(0, "doc_id", block["doc_id"])
 
 
-def _alike(one: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which of ``others`` reach the similarity with ``one``; all are sorted sets.
+def _spread(members: np.ndarray) -> np.ndarray:
+    """Number of a set's members in each range of the hash space."""
+    return np.bincount((members >> np.uint64(60)).astype(np.int64), minlength=CELLS)
 
-    Sizes go first, then the suffix filter: sets spread over hash ranges cannot share
-    more than the smaller number in each range. The rest is counted exactly.
+
+def _alike(one: np.ndarray, others: list[np.ndarray], spreads: np.ndarray, percent: int) -> np.ndarray:
+    """Indices of those of ``others`` that reach the similarity with ``one``; all are sorted sets.
+
+    The suffix filter goes first: two sets cannot share more than the smaller number in
+    each hash range. The rest is counted exactly.
     """
-    sizes = np.array([len(x) for x in others])
-    size = len(one)
-    near = np.flatnonzero(100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size))
-    spread = lambda x: np.bincount((x >> np.uint64(60)).astype(np.int64), minlength=CELLS)
-    mine = spread(one)
-    out = np.zeros(len(others), bool)
-    for k in near.tolist():
-        most = int(np.minimum(mine, spread(others[k])).sum())
-        if 100 * most >= percent * (size + sizes[k] - most):
-            at = np.searchsorted(one, others[k])
-            shared = int((one[np.minimum(at, size - 1)] == others[k]).sum())
-            out[k] = 100 * shared >= percent * (size + sizes[k] - shared)
-    return out
+    sizes = spreads.sum(1) + len(one)
+    most = np.minimum(_spread(one), spreads).sum(1)
+    out = []
+    for k in np.flatnonzero(100 * most >= percent * (sizes - most)).tolist():
+        at = np.searchsorted(one, others[k])
+        shared = int((one[np.minimum(at, len(one) - 1)] == others[k]).sum())
+        if 100 * shared >= percent * (int(sizes[k]) - shared):
+            out.append(k)
+    return np.array(out, np.int64)
 
 
 def _pair_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -100,8 +101,8 @@ def _pair_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = batch["left"].to_pylist(), batch["right"].to_pylist()
-            keep = [bool(_alike(unpack(x, np.uint64), [unpack(y, np.uint64)], percent)[0]) for x, y in zip(left, right)]
+            sets = zip(map(unpack_sorted, batch["left"].to_pylist()), map(unpack_sorted, batch["right"].to_pylist()))
+            keep = [len(_alike(x, [y], _spread(y)[None], percent)) > 0 for x, y in sets]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     left = sets.select(F.col("doc_id").alias("a"), F.col("members").alias("left"))
@@ -110,36 +111,38 @@ def _pair_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _group_links(open_grams: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between texts of one prefix n-gram that are in different components.
+    """Links between texts that share a prefix n-gram but are in different components.
 
-    Texts outside the n-gram's largest component meet all of its texts, in blocks of
-    about SIDE by SIDE, so no task holds a whole group.
+    The n-grams whose texts are mostly of one component form a group. Its texts outside
+    that component meet all its texts, in blocks of about SIDE by SIDE, so no task
+    holds a whole group, and a text's set travels once per group, not per n-gram.
     """
     parts = open_grams.groupBy("gram", "component").agg(F.count("*").alias("n"))
-    groups = parts.groupBy("gram").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("n_all"), (F.sum("n") - F.max("n")).alias("n_apart")
-    )
+    mains = parts.groupBy("gram").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+    rows = stored(open_grams.join(mains, "gram").select("main", "doc_id", "component").distinct(), "groups")
+    sizes = rows.groupBy("main").agg(F.count("*").alias("n_all"), F.count_if(F.col("component") != F.col("main")).alias("n_apart"))
+    rows = rows.join(sizes, "main")
     chunks = lambda n: F.ceil(F.col(n) / SIDE).cast("int")
     drawn = lambda n: F.pmod(F.xxhash64("doc_id"), chunks(n)).cast("int")
-    rows = open_grams.join(groups, "gram")
     every = lambda n: F.explode(F.sequence(F.lit(0), chunks(n) - 1))
-    apart = rows.where("component <> main").select("gram", drawn("n_apart").alias("i"), every("n_all").alias("j"), "doc_id", "component", F.lit(True).alias("apart"))
-    both = rows.select("gram", every("n_apart").alias("i"), drawn("n_all").alias("j"), "doc_id", "component", F.lit(False).alias("apart"))
+    apart = rows.where("component <> main").select("main", drawn("n_apart").alias("i"), every("n_all").alias("j"), "doc_id", "component", F.lit(True).alias("apart"))
+    both = rows.select("main", every("n_apart").alias("i"), drawn("n_all").alias("j"), "doc_id", "component", F.lit(False).alias("apart"))
 
     def compare(block: pa.Table) -> pa.Table:
         apart = np.array(block["apart"].to_pylist(), bool)
         ids, parts = block["doc_id"].to_pylist(), np.unique(np.array(block["component"].to_pylist()), return_inverse=True)[1]
-        members = [unpack(x, np.uint64) for x in block["members"].to_pylist()]
+        members = [unpack_sorted(x) for x in block["members"].to_pylist()]
+        spreads = np.array([_spread(x) for x in members])
         others = np.flatnonzero(~apart)
         links = []
         for k in np.flatnonzero(apart).tolist():
             left = others[parts[others] != parts[k]]
-            found = left[_alike(members[k], [members[x] for x in left], percent)]
+            found = left[_alike(members[k], [members[x] for x in left], spreads[left], percent)]
             links += [(ids[k], ids[found[x]]) for x in np.unique(parts[found], return_index=True)[1]]
         return pa.table({"a": pa.array([x for x, _ in links], block["doc_id"].type), "b": pa.array([x for _, x in links], block["doc_id"].type)})
 
     kind = sets.schema["doc_id"].dataType.simpleString()
-    return apart.union(both).join(sets.select("doc_id", "members"), "doc_id").groupBy("gram", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")
+    return apart.union(both).join(sets.select("doc_id", "members"), "doc_id").groupBy("main", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -64,14 +64,9 @@ def word_edges(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
-def word_hashes(texts: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and the index of each text's first word (one more at the end).
-
-    Without ``fold``, A-Z differ from a-z.
-    """
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """Hash of the bytes of each span; spans are in order and do not overlap. Without ``fold``, A-Z differ from a-z."""
     codes = _CODES[_LOWER] if fold else _CODES
-    data, at = text_bytes(texts)
-    starts, ends = word_edges(data, at)
     out = np.empty(len(starts), np.uint64)
     k = 0
     while k < len(starts):
@@ -84,7 +79,14 @@ def word_hashes(texts: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.ndar
         first, last = starts[k:upto] - low, ends[k:upto] - low
         out[k:upto] = (sums[last] - sums[first]) * _powers(int(_STEP_INVERSE), size)[first]
         k = upto
-    return mix(out), np.searchsorted(starts, at)
+    return mix(out)
+
+
+def word_hashes(texts: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and the index of each text's first word (one more at the end)."""
+    data, at = text_bytes(texts)
+    starts, ends = word_edges(data, at)
+    return hash_spans(data, starts, ends, fold), np.searchsorted(starts, at)
 
 
 def word_counts(texts: pa.Array) -> np.ndarray:

@@ -47,8 +47,10 @@ class Pieces:
         order = np.argsort(hashes)
         self.keys, self.ids = hashes[order], np.array(plain)[order]
         self.scores = np.array([model.get_score(k) for k in plain])[order]
-        self.likely = np.zeros(1 << 20, bool)
-        self.likely[self.keys >> np.uint64(44)] = True
+        # pieces whose hashes begin alike stand together; each beginning has its first piece's place, or -1
+        begins, first, self.alike = np.unique(self.keys >> np.uint64(44), return_index=True, return_counts=True)
+        self.place, self.alike = np.full(1 << 20, -1, np.int32), int(self.alike.max())
+        self.place[begins] = first
         self.unknown = float(self.scores[self.scores > -1e8].min()) - UNKNOWN_COST
         self.bytes = [b""] * len(ids)
         for k, text in zip(plain, texts):
@@ -87,10 +89,12 @@ class Lattice:
         self.found = np.full((pieces.longest, len(codes)), -1, np.int32)
         self.cost = np.full((pieces.longest, len(codes)), -np.inf)
         for length, keys in enumerate(pieces.hashes(codes, min(pieces.longest, len(codes)))):
-            at = np.flatnonzero(pieces.likely[keys >> np.uint64(44)])
-            place = np.minimum(np.searchsorted(pieces.keys, keys[at]), len(pieces.keys) - 1)
-            same = pieces.keys[place] == keys[at]
-            self.found[length, at[same]], self.cost[length, at[same]] = pieces.ids[place[same]], pieces.scores[place[same]]
+            place = pieces.place[keys >> np.uint64(44)]
+            at = np.flatnonzero(place >= 0)
+            for step in range(pieces.alike):
+                near = np.minimum(place[at] + step, len(pieces.keys) - 1)
+                same = pieces.keys[near] == keys[at]
+                self.found[length, at[same]], self.cost[length, at[same]] = pieces.ids[near[same]], pieces.scores[near[same]]
         # an unknown character is written as its bytes; such a step holds -2 - its code
         alone = self.found[0] < 0
         self.found[0, alone], self.cost[0, alone] = -2 - codes[alone].astype(np.int64), pieces.unknown
@@ -104,11 +108,14 @@ class Lattice:
             node, start = self.node[own] + k, self.start[own] + k
             best, second, back = np.full(len(own), -np.inf), np.full(len(own), -np.inf), np.zeros(len(own), np.int64)
             for length in range(1, min(k, pieces.longest) + 1):
-                cost = self.cost[length - 1, start - length]
-                one, two = self.best[node - length] + cost, self.second[node - length] + cost
-                second = np.maximum(np.maximum(second, two), np.minimum(best, one))
-                back[one >= best] = length
-                best = np.maximum(best, one)
+                cost = self.cost[length - 1].take(start - length)
+                at = np.flatnonzero(cost > -np.inf)  # few long strings are pieces
+                from_node, cost = node[at] - length, cost[at]
+                one, two = self.best[from_node] + cost, self.second[from_node] + cost
+                so_far = best[at]
+                second[at] = np.maximum(np.maximum(second[at], two), np.minimum(so_far, one))
+                back[at[one >= so_far]] = length
+                best[at] = np.maximum(so_far, one)
             self.best[node], self.second[node], self.back[node] = best, second, back
         self.end = self.node + sizes
         self._trace()

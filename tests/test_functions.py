@@ -7,6 +7,7 @@ from tutorscope.functions.columns import coerce_double, round_half_even, strict_
 from tutorscope.functions.distributions import f_upper_tail, t_two_sided
 from tutorscope.functions.text import final_answer, matches_any, reasoning_steps, word_count
 from tutorscope.functions.text import OPERATION_RULES, TOPIC_RULES
+from tutorscope.plans.corpus import integer_answer_share
 
 
 def test_coercion_law(spark):
@@ -59,3 +60,21 @@ def test_keyword_flags_over_match(spark):
     flags = {k for k, v in row[0].asDict().items() if v}
     assert flags == {"has_subtraction", "has_money", "has_distance"}
     assert not any(row[1].asDict().values())
+
+
+def test_strict_time_ignores_the_session_zone(spark):
+    """02:30 does not exist in New York on this day, but it is a valid time without a zone."""
+    df = spark.createDataFrame([("2024-03-10T02:30:00",)], "t string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = df.select(strict_timestamp("t", "yyyy-MM-dd'T'HH:mm:ss", "t").cast("string")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == "2024-03-10 02:30:00"
+
+
+def test_whole_answers_of_any_size(spark):
+    answers = spark.createDataFrame([(1e20,), (3.0,), (-2.0,), (0.5,), (None,)], "final_answer_numeric double")
+    row = integer_answer_share(answers).first()
+    assert (row.integer_n, row.other_n, row.missing_n) == (3, 2, 1)

@@ -41,11 +41,12 @@ def nan_to_null(c: str | Column) -> Column:
 def strict_timestamp(c: str | Column, pattern: str, what: str) -> Column:
     """Parse text to TIMESTAMP_NTZ; a malformed non-null value fails the whole job.
 
-    The failure does not depend on the session's ANSI setting: an unparseable
-    value raises through ``raise_error``.
+    The session's time zone plays no part, so hours that its summer time skips stay.
+    An unparseable value fails under either ANSI setting: in the parser, or through
+    ``raise_error`` where the parser returns null.
     """
     raw = _col(c)
-    parsed = F.try_to_timestamp(raw, F.lit(pattern)).cast("timestamp_ntz")
+    parsed = F.to_timestamp_ntz(raw, F.lit(pattern))
     return F.when(
         raw.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"malformed {what}: "), raw)),

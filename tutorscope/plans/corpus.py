@@ -97,7 +97,7 @@ def integer_answer_share(feats: DataFrame) -> DataFrame:
     x = F.col("final_answer_numeric")
     one = feats.agg(
         F.count(F.lit(1)).alias("_n"),
-        F.count_if(x.isNotNull() & (x == F.floor(x))).alias("integer_n"),
+        F.count_if(x % 1 == 0).alias("integer_n"),
         F.count_if(x.isNull()).alias("missing_n"),
     )
     return one.select(

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from tutorscope.operators import quantiles as Q
 from tutorscope.operators.classification import binary_metrics, fit_balanced_logistic, log_loss, roc_auc
-from tutorscope.operators.distribution import histogram
+from tutorscope.operators.distribution import gaussian_density, histogram
 from tutorscope.operators.hypothesis import anova_oneway, pooled_ttest
+from tutorscope.operators.ordering import ranked_values
 from tutorscope.operators.profile import numeric_summary, value_counts
 from tutorscope.operators.regression import fit_ols
 from tutorscope.operators.split import seeded_split
@@ -27,48 +28,40 @@ def test_fences(spark):
     assert Q.iqr_trim(df, "x").count() == 3
 
 
-def test_quantiles_match_numpy_on_large_skewed_groups(spark, monkeypatch):
-    # A small threshold forces the sketch-bracket path on modest data.
-    monkeypatch.setattr(Q, "SMALL_GROUP", 50)
-    monkeypatch.setattr(Q, "IN_MEMORY_GROUP", 10)
+def test_quantiles_match_numpy_on_skewed_groups(spark):
     rng = np.random.default_rng(7)
-    big = rng.exponential(50, 5000).round(1)
-    ties = rng.integers(0, 4, 3000).astype(float)
-    rows = [(0, float(v)) for v in big] + [(1, float(v)) for v in ties] + [(2, 5.0)]
-    df = spark.createDataFrame(rows, "g int, x double")
-    got = {r["g"]: r for r in Q.grouped_quantiles(df, "x", ["g"], [0.0, 0.25, 0.5, 0.75, 1.0], list("abcde")).collect()}
-    for g, xs in ((0, big), (1, ties), (2, np.array([5.0]))):
-        exp = np.quantile(xs, [0, 0.25, 0.5, 0.75, 1])
-        assert [got[g][c] for c in "abcde"] == pytest.approx(list(exp), abs=1e-9)
-
-
-@pytest.mark.parametrize("sub_bins", [8, 4096])
-def test_bracket_narrowing_stays_exact(spark, monkeypatch, sub_bins):
-    # Wide brackets, a tiny rank limit and few sub-bins force several narrowing rounds.
-    monkeypatch.setattr(Q, "IN_MEMORY_GROUP", 10)
-    monkeypatch.setattr(Q, "SMALL_GROUP", 50)
-    monkeypatch.setattr(Q, "MARGIN", 0.05)
-    monkeypatch.setattr(Q, "RANK_LIMIT", 40)
-    monkeypatch.setattr(Q, "SUB_BINS", sub_bins)
-    rng = np.random.default_rng(11)
-    skewed = np.concatenate([rng.lognormal(3, 1.5, 6000).round(2), np.full(1500, 42.0)])
-    ties = rng.integers(0, 3, 4000).astype(float)
-    rows = [(0, float(v)) for v in skewed] + [(1, float(v)) for v in ties]
-    df = spark.createDataFrame(rows, "g int, x double")
-    got = {r["g"]: r for r in Q.grouped_quantiles(df, "x", ["g"], [0.1, 0.25, 0.5, 0.75, 0.9], list("abcde")).collect()}
-    for g, xs in ((0, skewed), (1, ties)):
-        exp = np.quantile(xs, [0.1, 0.25, 0.5, 0.75, 0.9])
-        assert [got[g][c] for c in "abcde"] == pytest.approx(list(exp), abs=1e-9)
-
-
-def test_large_and_fast_paths_agree_bit_for_bit(spark, monkeypatch):
-    rng = np.random.default_rng(21)
-    rows = [(int(g), float(v)) for g, v in zip(rng.integers(0, 3, 9000), rng.normal(100, 30, 9000).round(3))]
-    df = spark.createDataFrame(rows, "g int, x double")
-    fast = sorted(map(tuple, Q.grouped_quantiles(df, "x", ["g"], [0.1, 0.25, 0.5, 0.9], list("abcd")).collect()))
-    monkeypatch.setattr(Q, "IN_MEMORY_GROUP", 10)
-    large = sorted(map(tuple, Q.grouped_quantiles(df, "x", ["g"], [0.1, 0.25, 0.5, 0.9], list("abcd")).collect()))
-    assert fast == large
+    groups = {
+        0: np.concatenate([rng.lognormal(3, 1.5, 6000).round(2), np.full(1500, 42.0)]),
+        1: rng.integers(0, 4, 3000).astype(float),
+        2: np.array([5.0]),
+    }
+    df = spark.createDataFrame([(g, float(v)) for g, xs in groups.items() for v in xs], "g int, x double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    got = {r["g"]: r for r in Q.grouped_quantiles(df, "x", ["g"], probs, list("abcdef")).collect()}
+    for g, xs in groups.items():
+        assert [got[g][c] for c in "abcdef"] == pytest.approx(list(np.quantile(xs, probs)), abs=1e-9)
+
+
+def test_one_group_is_ranked_by_many_tasks_without_cross_joins(spark):
+    df = spark.range(20000).select((F.col("id") % 1).alias("g"), (F.col("id") * 7 % 20011).cast("double").alias("x"))
+    slices = ranked_values(df, "x", ["g"]).groupBy("_slice").count().collect()
+    assert len(slices) > 4 and max(r["count"] for r in slices) < 8000
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        results = [
+            Q.box_stats(df, "x", ["g"]),
+            Q.grouped_quantiles(df, "x", [], [0.5], ["median"], extra_aggs=[F.avg("x").alias("mean")]),
+            gaussian_density(df, "x", "g"),
+            histogram(df, ["x"], 10),
+            seeded_split(df, 0.3, 1),
+        ]
+        for result in results:
+            plan = result._jdf.queryExecution().executedPlan().toString()
+            assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+            assert result.count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_numeric_summary_empty_and_single(spark):
@@ -105,6 +98,17 @@ def test_anova_and_ttest_hand_cases(spark):
     assert r["t"] ** 2 == pytest.approx(anova_oneway(t.withColumnRenamed("h", "g"), "y", "g").first()["f_statistic"])
 
 
+def test_equal_values_have_no_test_statistic(spark):
+    # 0.1 has no exact binary form, so sums of it carry rounding errors.
+    df = spark.createDataFrame([(g, 0.1) for g in (1, 1, 1, 2, 2, 2, 2, 2, 2, 3, 3, 3, 3, 3)], "g int, x double")
+    a = anova_oneway(df, "x", "g").first()
+    assert (a["f_statistic"], a["p_value"], a["ssb"], a["ssw"]) == (None, None, 0.0, 0.0)
+    t = pooled_ttest(df, "x", F.col("g") == 1, F.col("g") == 2).first()
+    assert (t["t"], t["p"]) == (None, None)
+    apart = df.withColumn("x", F.when(F.col("g") == 1, 0.3).otherwise(F.col("x")))
+    assert pooled_ttest(apart, "x", F.col("g") == 1, F.col("g") == 2).first()["t"] == float("inf")
+
+
 def test_classifier_metrics_hand_case(spark):
     df = spark.createDataFrame([(0, 0.1, 0), (0, 0.4, 0), (1, 0.4, 0), (1, 0.8, 1)], "label int, p double, predicted int")
     m = df.agg(*binary_metrics("label", "predicted")).first()
@@ -171,14 +175,9 @@ def test_ols_matches_numpy(spark):
     assert [intercept, *coefs] == pytest.approx(list(ref), rel=1e-6)
 
 
-@pytest.mark.parametrize("in_memory", [10, 1_000_000])
-def test_split_quotas_and_determinism(spark, monkeypatch, in_memory):
-    import tutorscope.operators.split as S
-
-    monkeypatch.setattr(S, "IN_MEMORY_GROUP", in_memory)
-    monkeypatch.setattr(Q, "SMALL_GROUP", 50)
+def test_split_quotas_and_determinism(spark):
     # Repeated rows included on purpose: they must land once each.
-    rows = [(i, i % 3 == 0 and 1 or 0) for i in range(9000)] + [(5, 0)] * 7
+    rows = [(i, i % 3 == 0 and 1 or 0) for i in range(9000)] + [(5, 0)] * 5000
     df = spark.createDataFrame(rows, "id long, label int")
     a = seeded_split(df, 0.25, 42, stratify="label", folds=5)
     b = seeded_split(df.repartition(7), 0.25, 42, stratify="label", folds=5)

@@ -3,6 +3,7 @@
 Both reduce the data by partial aggregation before anything is shuffled: a
 histogram to one count per (column, bin), a density curve to one count per
 (group, distinct value), and only those counts meet the fixed evaluation grid.
+The ranges of a histogram are one fetched row and enter its bins as literals.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tutorscope.operators.quantiles import grouped_quantiles
+from tutorscope.operators.ordering import ranked_values, with_group_figures
+from tutorscope.operators.quantiles import quantiles_of_ranks
 
 
 def histogram(df: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
@@ -24,43 +26,39 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     the last bin also its upper edge. Returns ``(column_name, bin, bin_lo, bin_hi,
     bin_center, count)`` with empty bins as 0; a column with no values has no rows.
     """
-    long = df.select(
-        F.inline(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in columns])
+    ranges = df.agg(
+        *[F.min(F.col(c).cast("double")).alias(f"lo_{i}") for i, c in enumerate(columns)],
+        *[F.max(F.col(c).cast("double")).alias(f"hi_{i}") for i, c in enumerate(columns)],
+    ).first()
+    grid, placed = [], []
+    for i, c in enumerate(columns):
+        lo, hi = ranges[f"lo_{i}"], ranges[f"hi_{i}"]
+        if lo is None:
+            continue
+        if lo == hi:
+            lo, hi = lo - 0.5, hi + 0.5
+        width = (hi - lo) / bins
+        grid += [(c, b, lo + b * width, lo + (b + 1) * width) for b in range(bins)]
+        x = F.col(c).cast("double")
+        guess = F.least(F.greatest(F.floor((x - lo) / width), F.lit(0)), F.lit(bins - 1)).cast("int")
+        # Floating-point division can land one bin off; settle it against the edges.
+        settled = (
+            F.when((guess > 0) & (x < lo + guess * width), guess - 1)
+            .when((guess < bins - 1) & (x >= lo + (guess + 1) * width), guess + 1)
+            .otherwise(guess)
         )
-    ).where(F.col("x").isNotNull())
-    rng = long.groupBy("column_name").agg(F.min("x").alias("_mn"), F.max("x").alias("_mx"))
-    rng = rng.select(
+        placed.append(F.struct(F.lit(c).alias("column_name"), F.when(x.isNotNull(), settled).alias("bin")))
+    edges = df.sparkSession.createDataFrame(grid, "column_name string, bin int, bin_lo double, bin_hi double")
+    if not placed:
+        return edges.select("*", F.col("bin_lo").alias("bin_center"), F.lit(0).cast("long").alias("count"))
+    counts = df.select(F.inline(F.array(*placed))).groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
+    return edges.join(counts, ["column_name", "bin"], "left").select(
         "column_name",
-        F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("lo"),
-        F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("hi"),
-    ).withColumn("width", (F.col("hi") - F.col("lo")) / bins)
-    x, lo, width = F.col("x"), F.col("lo"), F.col("width")
-
-    def edge(i):
-        return lo + i * width
-
-    guess = F.least(F.greatest(F.floor((x - lo) / width), F.lit(0)), F.lit(bins - 1)).cast("int")
-    # Floating-point division can land one bin off; settle it against the edges.
-    fixed = (
-        F.when((guess > 0) & (x < edge(guess)), guess - 1)
-        .when((guess < bins - 1) & (x >= edge(guess + 1)), guess + 1)
-        .otherwise(guess)
-    )
-    counts = (
-        long.join(rng, "column_name")
-        .groupBy("column_name", fixed.alias("bin"))
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    grid = rng.select("column_name", "lo", "width", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    out = grid.join(counts, ["column_name", "bin"], "left")
-    return out.select(
-        "column_name",
-        F.col("bin").cast("int").alias("bin"),
-        edge(F.col("bin")).alias("bin_lo"),
-        edge(F.col("bin") + 1).alias("bin_hi"),
-        ((edge(F.col("bin")) + edge(F.col("bin") + 1)) / 2).alias("bin_center"),
-        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
+        "bin",
+        "bin_lo",
+        "bin_hi",
+        ((F.col("bin_lo") + F.col("bin_hi")) / 2).alias("bin_center"),
+        F.coalesce("count", F.lit(0)).alias("count"),
     )
 
 
@@ -71,26 +69,16 @@ def gaussian_density(df: DataFrame, value: str, by: str, points: int = 100) -> D
     from ``min - 2h`` to ``max + 2h`` inclusive. A group whose s is NULL or 0 has
     no rows. Returns ``(by, point, x, density, q1, median, q3)``.
     """
-    base = df.where(F.col(value).isNotNull() & F.col(by).isNotNull()).select(by, value)
-    stats = grouped_quantiles(
-        base,
-        value,
-        [by],
-        [0.25, 0.5, 0.75],
-        ["q1", "median", "q3"],
-        extra_aggs=[F.stddev_samp(value).alias("_s"), F.min(value).alias("_mn"), F.max(value).alias("_mx")],
-    )
-    stats = stats.where(F.col("_s").isNotNull() & (F.col("_s") > 0)).withColumn(
-        "_h", F.col("_s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
+    base = df.dropna(subset=[value, by]).select(by, value)
+    ranks = ranked_values(base, value, [by])
+    spread = base.groupBy(by).agg(
+        F.stddev_samp(value).alias("_s"), F.min(value).alias("_mn"), F.max(value).alias("_mx")
     )
+    stats = quantiles_of_ranks(ranks, value, [by], [0.25, 0.5, 0.75], ["q1", "median", "q3"]).join(spread, by)
+    stats = stats.where(F.col("_s") > 0).withColumn("_h", F.col("_s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     stats = stats.withColumn("_g0", F.col("_mn") - 2 * F.col("_h")).withColumn(
         "_step", (F.col("_mx") - F.col("_mn") + 4 * F.col("_h")) / (points - 1)
     )
-    # Each distinct value is expanded over the whole grid, so the work is spread
-    # over the configured number of shuffle partitions explicitly; adaptive
-    # execution would otherwise merge the small value table into a few tasks.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = base.repartition(parts, by, value).groupBy(by, value).agg(F.count(F.lit(1)).alias("_c"))
     grid_x = F.col("_g0") + F.col("point") * F.col("_step")
     z = (grid_x - F.col(value)) / F.col("_h")
     norm = F.col("n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
@@ -98,11 +86,11 @@ def gaussian_density(df: DataFrame, value: str, by: str, points: int = 100) -> D
     # first() aggregates: the quantiles are computed once and the key stays narrow.
     carried = ["n", "_h", "_g0", "_step", "q1", "median", "q3"]
     contrib = (
-        distinct.join(stats.select(by, *carried), by)
+        with_group_figures(ranks, stats.select(by, *carried), [by])
         .select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
         .groupBy(by, "point")
         .agg(
-            F.sum(F.col("_c") * F.exp(-0.5 * z * z) / norm).alias("density"),
+            F.sum(F.col("_count") * F.exp(-0.5 * z * z) / norm).alias("density"),
             *[F.first(c).alias(c) for c in carried],
         )
     )

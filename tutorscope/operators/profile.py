@@ -89,11 +89,7 @@ def numeric_summary(df: DataFrame, value: str, digits: int = 2) -> DataFrame:
         ["min", "median", "max"],
         extra_aggs=[F.avg(value).alias("mean"), F.stddev_samp(value).alias("std")],
     )
-    # A table without values has no group; a left join from one row keeps the
-    # all-NULL summary row.
-    one = df.sparkSession.range(1).select(F.lit(0).alias("_k"))
-    joined = one.join(stats.withColumn("_k", F.lit(0)), "_k", "left")
-    return joined.select(
+    return stats.select(
         *[round_half_even(c, digits).alias(c) for c in ("mean", "median", "std", "min", "max")]
     )
 

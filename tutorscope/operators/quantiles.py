@@ -1,273 +1,52 @@
-"""Exact order statistics, quantiles, fences and box-plot figures at any group size.
+"""Exact quantiles, fences and box-plot figures at any group size.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one buffer,
-which fails when one group holds a third of a 100 TB table. Here an exact value
-at a given rank is found in two passes that never gather a whole group:
-
-1. A mergeable ``percentile_approx`` sketch per group (bounded memory, partial
-   aggregation) is read at MARGIN below and above each target's share of the
-   group. That value bracket is guaranteed to contain the target: MARGIN·n ranks
-   on each side exceed the sketch's rank error of n/ACCURACY many times over.
-2. One exact pass groups the rows by (group, value if it lies in any bracket),
-   counting per target the rows below its bracket. Only the distinct values
-   inside the brackets (about 2·MARGIN of the group per target) are then ranked, by
-   one window per group.
-
-A bracket holds about 2·MARGIN of its group, which is still large for a huge
-group. While a bracket holds more than RANK_LIMIT rows it is narrowed: one pass
-counts its rows in SUB_BINS equal-width sub-bins, and the sub-bin holding the
-target rank becomes the new bracket. Only the bracket table (groups × targets)
-is materialised between rounds.
-
-Groups of at most SMALL_GROUP rows use [min, max] as the bracket, so small data
-never depends on the sketch at all. When a size check shows that no group holds
-more than IN_MEMORY_GROUP values, ``grouped_quantiles`` uses Spark's exact
-``percentile`` in a single aggregate instead, which is cheaper at that size.
+which fails when one group holds a third of a very large table. Here the rows are
+first reduced to one count per distinct value, the counts are ranked slice by slice
+(``operators/ordering.py``), and the values at the wanted ranks are picked by one
+aggregate that each task does in part. Small and large tables take the same way.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tutorscope.sources.store import reliable_checkpoint
-
-ACCURACY = 10_000
-MARGIN = 0.002
-SMALL_GROUP = 20_000
-# Largest group whose values Spark's exact ``percentile`` may hold in one buffer.
-IN_MEMORY_GROUP = 1_000_000
-# Most rows a bracket may hold when its values are finally ranked in one task.
-RANK_LIMIT = 200_000
-# Equal-width sub-bins a too-large bracket is split into per narrowing round.
-SUB_BINS = 4_096
-MAX_ROUNDS = 6
-
-RankFn = Callable[[Column], Column]
-
+from tutorscope.operators.ordering import ranked_values, with_group_figures
 
-def _keys(by: Sequence[str]) -> list[str]:
-    return list(by) if by else ["_all"]
 
+def _present(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """The rows whose value and group keys are all known."""
+    return df.dropna(subset=[value, *by])
 
-def _with_group_key(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    return df if by else df.withColumn("_all", F.lit(0))
 
-
-def values_at_ranks(
-    df: DataFrame,
-    value: str,
-    by: Sequence[str],
-    targets: Sequence[tuple[float, RankFn]],
-    tiebreak: Sequence[str] = (),
-    extra_aggs: Sequence[Column] = (),
+def quantiles_of_ranks(
+    ranks: DataFrame, value: str, by: Sequence[str], probs: Sequence[float], names: Sequence[str]
 ) -> DataFrame:
-    """The value at each target rank of every group.
-
-    Each target is ``(fraction, rank_fn)``: ``rank_fn`` maps the group's row count
-    ``n`` (a Column) to a 0-based rank, and ``fraction`` is that rank's share of
-    ``n`` to within two ranks. The result has one row
-    per non-empty group with ``_n`` and ``_v0``, ``_v1``, ... holding the value at
-    each rank. ``value`` must be numeric and non-null; rows are ordered by it and
-    then by the ``tiebreak`` columns, in which case each ``_vi`` is a struct of
-    ``value`` (as field ``v``) and the tiebreak columns. ``extra_aggs`` are further
-    named aggregates over the group, computed in the same first pass and returned.
-    """
-    keys = _keys(by)
-    base = _with_group_key(df, by)
-    probs = []
-    for f, _ in targets:
-        probs += [max(0.0, f - MARGIN), min(1.0, f + MARGIN)]
-    stats = base.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(value).alias("_min"),
-        F.max(value).alias("_max"),
-        F.percentile_approx(value, probs, ACCURACY).alias("_sk"),
-        *extra_aggs,
-    )
-    extra = [c for c in stats.columns if c not in (*keys, "_n", "_min", "_max", "_sk")]
-    n = F.col("_n")
-    # The bracket must reach past the sketch's rank error (n/ACCURACY), the
-    # target's own tolerance of two ranks and the next rank; below this size
-    # MARGIN·n may not, so such groups are ranked whole.
-    floor_size = math.ceil(4 / (MARGIN - 1 / ACCURACY))
-    small = n <= max(SMALL_GROUP, floor_size)
-    bracket_cols = []
-    for t, (f, rank_fn) in enumerate(targets):
-        lo = F.col("_min") if f - MARGIN <= 0 else F.when(small, F.col("_min")).otherwise(F.col("_sk")[2 * t])
-        hi = F.col("_max") if f + MARGIN >= 1 else F.when(small, F.col("_max")).otherwise(F.col("_sk")[2 * t + 1])
-        bracket_cols += [rank_fn(n).cast("long").alias(f"_r{t}"), lo.alias(f"_lo{t}"), hi.alias(f"_hi{t}")]
-    # The bracket table is small; materialising it runs the sketch pass once.
-    brackets = reliable_checkpoint(stats.select(*keys, "_n", *extra, *bracket_cols))
-    if 2 * MARGIN * _largest_value(brackets, "_n") > RANK_LIMIT:
-        brackets = _narrow(base, value, keys, brackets, len(targets))
-    carried = ["_n", *extra, *[f"_{c}{t}" for t in range(len(targets)) for c in ("r", "lo", "hi")]]
-
-    item = F.struct(F.col(value).alias("v"), *[F.col(c) for c in tiebreak]) if tiebreak else F.col(value)
-    x = F.col(value)
-    in_any = F.lit(False)
-    for t in range(len(targets)):
-        in_any = in_any | x.between(F.col(f"_lo{t}"), F.col(f"_hi{t}"))
-    # One row per group and distinct in-bracket value (plus one row for the rest),
-    # carrying per target the number of rows below its bracket. The bracket
-    # columns depend on the group only, so grouping by them adds no groups.
-    counted = (
-        base.join(brackets, keys)
-        .groupBy(*keys, *carried, F.when(in_any, item).alias("xk"))
-        .agg(
-            F.count(F.lit(1)).alias("cnt"),
-            *[F.count_if(x < F.col(f"_lo{t}")).alias(f"_nb{t}") for t in range(len(targets))],
-        )
-    )
-    prim = F.col("xk.v") if tiebreak else F.col("xk")
-    group = Window.partitionBy(*keys)
-    nt = len(targets)
-    ranked = counted.select(
-        "*", *[F.sum(f"_nb{t}").over(group).alias(f"_below{t}") for t in range(nt)]
-    ).where(F.col("xk").isNotNull())
-    ranked = ranked.select(
-        "*",
-        F.coalesce(
-            F.sum("cnt").over(group.orderBy("xk").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_cum"),
-        # In-bracket rows of other targets that lie below each target's bracket.
-        *[
-            F.sum(F.when(prim < F.col(f"_lo{t}"), F.col("cnt")).otherwise(0)).over(group).alias(f"_skip{t}")
-            for t in range(nt)
-        ],
-    )
-    picks = []
-    for t in range(nt):
-        first = F.col(f"_below{t}") + F.col("_cum") - F.col(f"_skip{t}")
-        hit = (
-            prim.between(F.col(f"_lo{t}"), F.col(f"_hi{t}"))
-            & (F.col(f"_r{t}") >= first)
-            & (F.col(f"_r{t}") <= first + F.col("cnt") - 1)
-        )
-        picks.append(F.max(F.when(hit, F.col("xk"))).alias(f"_v{t}"))
-    out = ranked.groupBy(*keys, "_n", *extra).agg(*picks)
-    return out if by else out.drop("_all")
-
-
-def _largest_value(df: DataFrame, column: str) -> float:
-    """The largest value of a column of a small table (0 when it is empty)."""
-    return df.agg(F.max(column)).first()[0] or 0
+    """Quantiles from ``ranked_values``: ``by``, ``n`` and one column per name.
 
-
-def _narrow(base: DataFrame, value: str, keys: list[str], brackets: DataFrame, nt: int) -> DataFrame:
-    """Shrink every bracket holding more than RANK_LIMIT rows to the sub-bin with its target.
-
-    Each round is one pass over the rows of the brackets' groups; the bracket
-    table it produces is small and is materialised before the next round.
+    A quantile lies at 0-based position (n-1)p and is interpolated linearly
+    between the two values around it.
     """
-    x = F.col(value)
-    for _ in range(MAX_ROUNDS):
-        joined = base.select(*keys, value).join(brackets.select(*keys, *[f"_{c}{t}" for t in range(nt) for c in ("lo", "hi")]), keys)
-        items = []
-        for t in range(nt):
-            lo, hi = F.col(f"_lo{t}"), F.col(f"_hi{t}")
-            width = (hi - lo) / SUB_BINS
-
-            def edge(i, lo=lo, width=width):
-                return lo + i * width
-
-            guess = F.least(F.greatest(F.floor((x - lo) / width), F.lit(0)), F.lit(SUB_BINS - 1)).cast("int")
-            settled = (
-                F.when((guess > 0) & (x < edge(guess)), guess - 1)
-                .when((guess < SUB_BINS - 1) & (x >= edge(guess + 1)), guess + 1)
-                .otherwise(guess)
-            )
-            in_bracket = x.between(lo, hi) & (hi > lo)
-            items.append(
-                F.struct(
-                    F.lit(t).alias("t"),
-                    F.when(in_bracket, settled).alias("b"),
-                    (x < lo).alias("below"),
-                )
-            )
-        bins = (
-            joined.select(*keys, F.inline(F.array(*items)))
-            .groupBy(*keys, "t", "b")
-            .agg(F.count(F.lit(1)).alias("cnt"), F.count_if("below").alias("nb"))
-        )
-        per_target = Window.partitionBy(*keys, "t")
-        located = (
-            bins.select("*", F.sum("nb").over(per_target).alias("below"))
-            .where(F.col("b").isNotNull())
-            .select(
-                "*",
-                F.sum("cnt").over(per_target).alias("inside"),
-                F.coalesce(
-                    F.sum("cnt").over(per_target.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-                ).alias("cum"),
-            )
-        )
-        long_targets = brackets.select(
-            *keys,
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(t).alias("t"),
-                            F.col(f"_r{t}").alias("r"),
-                            F.col(f"_lo{t}").alias("lo"),
-                            F.col(f"_hi{t}").alias("hi"),
-                        )
-                        for t in range(nt)
-                    ]
-                )
-            ),
-        )
-        chosen = (
-            located.join(long_targets, [*keys, "t"])
-            .where((F.col("inside") > RANK_LIMIT) & (F.col("r") >= F.col("below") + F.col("cum")))
-            .where(F.col("r") < F.col("below") + F.col("cum") + F.col("cnt"))
-            .select(
-                *keys,
-                "t",
-                (F.col("lo") + F.col("b") * (F.col("hi") - F.col("lo")) / SUB_BINS).alias("new_lo"),
-                F.when(F.col("b") == SUB_BINS - 1, F.col("hi"))
-                .otherwise(F.col("lo") + (F.col("b") + 1) * (F.col("hi") - F.col("lo")) / SUB_BINS)
-                .alias("new_hi"),
-                F.col("cnt").alias("new_rows"),
-            )
-        )
-        moves = chosen.groupBy(*keys).agg(
-            *[F.max(F.when(F.col("t") == t, F.col("new_lo"))).alias(f"_nlo{t}") for t in range(nt)],
-            *[F.max(F.when(F.col("t") == t, F.col("new_hi"))).alias(f"_nhi{t}") for t in range(nt)],
-            F.max("new_rows").alias("_largest"),
-        )
-        updated = brackets.join(moves, keys, "left")
-        cols = [c for c in brackets.columns if not (c.startswith("_lo") or c.startswith("_hi"))]
-        updated = updated.select(
-            *cols,
-            *[F.coalesce(F.col(f"_nlo{t}"), F.col(f"_lo{t}")).alias(f"_lo{t}") for t in range(nt)],
-            *[F.coalesce(F.col(f"_nhi{t}"), F.col(f"_hi{t}")).alias(f"_hi{t}") for t in range(nt)],
-            F.coalesce(F.col("_largest"), F.lit(0)).alias("_largest"),
-        )
-        updated = reliable_checkpoint(updated)
-        largest = _largest_value(updated, "_largest")
-        brackets = updated.drop("_largest")
-        if largest <= RANK_LIMIT:
-            break
-    return brackets
-
+    last = F.col("_total") - 1
 
-def _largest_group(df: DataFrame, base: DataFrame, by: Sequence[str]) -> int:
-    """Size of the largest group of ``base``, or an upper bound on it.
+    def value_at(rank: Column) -> Column:
+        here = (F.col("_below") <= rank) & (rank < F.col("_below") + F.col("_count"))
+        return F.max(F.when(here, F.col(value).cast("double")))
 
-    The input's row count bounds every group and is cheap (often answered from
-    file metadata); only when it exceeds IN_MEMORY_GROUP are groups counted.
-    """
-    total = df.count()
-    if total <= IN_MEMORY_GROUP:
-        return total
-    largest = base.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return largest or 0
+    around = []
+    for i, p in enumerate(probs):
+        around += [value_at(F.floor(last * F.lit(p))).alias(f"_lo{i}"), value_at(F.ceil(last * F.lit(p))).alias(f"_hi{i}")]
+    picked = ranks.groupBy(*by).agg(F.coalesce(F.max("_total"), F.lit(0)).alias("n"), *around)
+    cols = []
+    for i, (p, name) in enumerate(zip(probs, names)):
+        position = (F.col("n") - 1) * F.lit(p)
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        between = (F.ceil(position) - position) * lo + (position - F.floor(position)) * hi
+        cols.append(F.when(lo == hi, lo).otherwise(between).alias(name))
+    return picked.select(*by, "n", *cols)
 
 
 def grouped_quantiles(
@@ -282,32 +61,16 @@ def grouped_quantiles(
 
     NULL values and NULL group keys are dropped first. Returns ``by``, ``n``, one
     column per name in ``names`` and the named ``extra_aggs`` over the same rows.
+    Without ``by`` there is always one row; with no values its ``n`` is 0.
     """
-    base = df.where(F.col(value).isNotNull())
-    for k in by:
-        base = base.where(F.col(k).isNotNull())
-    if _largest_group(df, base, by) <= IN_MEMORY_GROUP:
-        out = base.groupBy(*by).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile(value, list(probs)).alias("_q"),
-            *extra_aggs,
-        )
-        extra = [c for c in out.columns if c not in (*by, "n", "_q")]
-        return out.select(*by, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)], *extra)
-    targets: list[tuple[float, RankFn]] = []
-    for p in probs:
-        targets.append((p, lambda n, p=p: F.floor((n - 1) * F.lit(p))))
-        targets.append((p, lambda n, p=p: F.least(F.floor((n - 1) * F.lit(p)) + 1, n - 1)))
-    vals = values_at_ranks(base, value, by, targets, extra_aggs=extra_aggs)
-    extra = [c for c in vals.columns if c not in (*by, "_n") and not c.startswith("_v")]
-    cols = []
-    for i, (p, name) in enumerate(zip(probs, names)):
-        h = (F.col("_n") - 1) * F.lit(p)
-        lo, hi = F.col(f"_v{2 * i}"), F.col(f"_v{2 * i + 1}")
-        # The same arithmetic as Spark's exact percentile, so both paths agree bit for bit.
-        blended = (F.ceil(h) - h) * lo + (h - F.floor(h)) * hi
-        cols.append(F.when((F.floor(h) == F.ceil(h)) | (lo == hi), lo).otherwise(blended).alias(name))
-    return vals.select(*by, F.col("_n").alias("n"), *cols, *extra)
+    base = _present(df, value, by)
+    out = quantiles_of_ranks(ranked_values(base, value, by), value, by, probs, names)
+    if not extra_aggs:
+        return out
+    # Both sides hold one row per group and know its size, so a result without
+    # group keys has a column to join on as well.
+    extras = base.groupBy(*by).agg(F.count(value).alias("n"), *extra_aggs)
+    return out.join(extras, [*by, "n"])
 
 
 def whole_table_fences(df: DataFrame, value: str, k: float = 1.5) -> tuple[float, float] | None:
@@ -342,28 +105,24 @@ def box_stats(
     """Box-plot figures per group: n, quartiles, whiskers and outlier count.
 
     Whiskers are the outermost values within 1.5·IQR of the box, never inside it.
-    ``with_mean`` adds the mean; ``with_notch`` adds median ∓ 1.57·IQR/√n.
+    ``with_mean`` adds the mean; ``with_notch`` adds median ∓ 1.57·IQR/√n. All
+    figures come from the same ranked values.
     """
     keys = list(by)
-    base = df.where(F.col(value).isNotNull())
-    for k in keys:
-        base = base.where(F.col(k).isNotNull())
-    base = base.select(*keys, value)
-    q = grouped_quantiles(base, value, keys, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    iqr = F.col("q3") - F.col("q1")
-    q = q.withColumn("_lf", F.col("q1") - 1.5 * iqr).withColumn("_hf", F.col("q3") + 1.5 * iqr)
-    x = F.col(value)
-    aggs = [
-        F.min(F.when(x >= F.col("_lf"), x)).alias("_in_lo"),
-        F.max(F.when(x <= F.col("_hf"), x)).alias("_in_hi"),
-        F.count_if((x < F.col("_lf")) | (x > F.col("_hf"))).alias("n_outliers"),
-    ]
-    if with_mean:
-        aggs.append(F.avg(x).alias("mean"))
-    g = (
-        base.join(q, keys)
+    ranks = ranked_values(_present(df, value, keys), value, keys)
+    quartiles = quantiles_of_ranks(ranks, value, keys, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    x, times = F.col(value), F.col("_count")
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    low, high = F.col("q1") - reach, F.col("q3") + reach
+    boxes = (
+        with_group_figures(ranks, quartiles, keys)
         .groupBy(*keys, "n", "q1", "median", "q3")
-        .agg(*aggs)
+        .agg(
+            F.min(F.when(x >= low, x)).alias("_in_lo"),
+            F.max(F.when(x <= high, x)).alias("_in_hi"),
+            F.sum(F.when((x < low) | (x > high), times).otherwise(0)).alias("n_outliers"),
+            (F.sum(x * times) / F.sum(times)).alias("mean"),
+        )
     )
     cols = [*keys, "n"]
     if with_mean:
@@ -379,4 +138,4 @@ def box_stats(
     if with_notch:
         half = F.lit(1.57) * (F.col("q3") - F.col("q1")) / F.sqrt(F.col("n"))
         cols += [(F.col("median") - half).alias("notch_low"), (F.col("median") + half).alias("notch_high")]
-    return g.select(*cols)
+    return boxes.select(*cols)

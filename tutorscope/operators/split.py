@@ -3,10 +3,8 @@
 Rows are ordered by a seeded 64-bit hash of their content and copy number, so
 the split depends only on the data and the seed, never on partitioning or row
 order. Exact quotas (``ceil(f·n)`` test rows, shared between labels by largest
-remainder; fold sizes differing by at most one) need the row at a given rank,
-which ``values_at_ranks`` finds without sorting or gathering a label's rows.
-When the collected label sizes show every label within IN_MEMORY_GROUP rows,
-one window per label ranks the rows directly instead.
+remainder; fold sizes differing by at most one) are cut-offs in that order, and a
+row's place in it is a running count that gathers no label in one task.
 
 Identical rows are told apart by a copy number. A group of copies may be huge,
 so copies are numbered in chunks: a row repeated m times becomes ceil(m/CHUNK)
@@ -16,38 +14,27 @@ chunk rows that are spread over the cluster before each expands to its copies.
 from __future__ import annotations
 
 import math
-from pyspark.sql import Column, DataFrame, Window
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tutorscope.operators.quantiles import IN_MEMORY_GROUP, values_at_ranks
-from tutorscope.sources.store import reliable_checkpoint
+from tutorscope.operators.ordering import running_sum
 
 CHUNK = 4096
 
 
 def number_copies(df: DataFrame) -> DataFrame:
-    """Every row once per occurrence with ``_copy`` numbering identical rows 0, 1, ...
-
-    Distinct rows with few copies expand in place; rows repeated more than CHUNK
-    times are first split into chunks that are hash-partitioned across tasks.
-    """
+    """Every row once per occurrence with ``_copy`` numbering identical rows 0, 1, ..."""
     cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    few = counted.where(F.col("_m") <= CHUNK).select(
-        *cols, F.explode(F.sequence(F.lit(0), F.col("_m") - 1)).alias("_copy")
-    )
-    many = (
-        counted.where(F.col("_m") > CHUNK)
+    chunks = (
+        df.groupBy(*cols)
+        .agg(F.count(F.lit(1)).alias("_m"))
         .select(*cols, "_m", F.explode(F.sequence(F.lit(0), F.ceil(F.col("_m") / CHUNK) - 1)).alias("_chunk"))
-        .repartition(*[F.col(c) for c in cols], F.col("_chunk"))
-        .select(
-            *cols,
-            "_chunk",
-            F.explode(F.sequence(F.lit(0), F.least(F.lit(CHUNK), F.col("_m") - F.col("_chunk") * CHUNK) - 1)).alias("_off"),
-        )
-        .select(*cols, (F.col("_chunk") * CHUNK + F.col("_off")).alias("_copy"))
+        .repartition(*cols, "_chunk")
     )
-    return few.unionByName(many)
+    first = F.col("_chunk") * CHUNK
+    last = F.least(first + CHUNK, F.col("_m")) - 1
+    return chunks.select(*cols, F.explode(F.sequence(first, last)).alias("_copy"))
 
 
 def _largest_remainder(total: int, sizes: dict) -> dict:
@@ -65,21 +52,6 @@ def _largest_remainder(total: int, sizes: dict) -> dict:
     return base
 
 
-def _split_by_window(numbered: DataFrame, by, quotas: dict, sizes: dict, folds: int, per_group, tiebreak) -> DataFrame:
-    """The same split when every group is small enough to rank in one task."""
-    w = Window.partitionBy(*by).orderBy("_h", *tiebreak)
-    ranked = numbered.withColumn("_rank", F.row_number().over(w) - 1)
-    is_test = F.col("_rank") < per_group(quotas)
-    out = ranked.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
-    if folds:
-        fold = F.lit(0)
-        for j in range(1, folds):
-            cut = {k: quotas[k] + (j * (sizes[k] - quotas[k])) // folds for k in sizes}
-            fold = fold + F.when(F.col("_rank") >= per_group(cut), 1).otherwise(0)
-        out = out.withColumn("fold", F.when(~is_test, fold.cast("int")))
-    return out.drop("_rank", "_h", "_g")
-
-
 def seeded_split(
     df: DataFrame,
     test_fraction: float,
@@ -97,12 +69,9 @@ def seeded_split(
     """
     content = [F.col(c) for c in df.columns]
     numbered = number_copies(df).withColumn("_h", F.xxhash64(F.lit(seed), *content, F.col("_copy")))
-    if not stratify:
-        numbered = numbered.withColumn("_g", F.lit(0))
-    by = [stratify] if stratify else ["_g"]
+    by = [stratify] if stratify else []
     # Numbering copies keeps every row, so the group sizes come from the input.
-    sized = df if stratify else df.withColumn("_g", F.lit(0))
-    sizes_rows = sized.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).collect()
+    sizes_rows = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).collect()
     sizes = {(r[stratify] if stratify else None): int(r["n"]) for r in sizes_rows}
     n = sum(sizes.values())
     test_total = math.ceil(test_fraction * n - 1e-9)
@@ -111,30 +80,20 @@ def seeded_split(
     def per_group(values: dict) -> Column:
         if not stratify:
             return F.lit(next(iter(values.values()), 0))
-        expr = None
+        expr = F.lit(0)
         for k, v in values.items():
-            cond = F.col(stratify).isNull() if k is None else F.col(stratify) == F.lit(k)
-            expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
+            expr = F.when(F.col(stratify).eqNullSafe(F.lit(k)), F.lit(v)).otherwise(expr)
         return expr
 
-    targets = [(test_fraction, lambda n_col: per_group(quotas))]
-    for j in range(1, folds):
-        cut = {k: quotas[k] + (j * (sizes[k] - quotas[k])) // folds for k in sizes}
-        targets.append((test_fraction + (1 - test_fraction) * j / folds, lambda n_col, cut=cut: per_group(cut)))
-    tiebreak = [*df.columns, "_copy"]
-    if max(sizes.values(), default=0) <= IN_MEMORY_GROUP:
-        return _split_by_window(numbered, by, quotas, sizes, folds, per_group, tiebreak)
-    # Counted, ranked and tagged below: materialise the numbered rows once in the
-    # session's checkpoint folder instead of repeating their shuffle.
-    numbered = reliable_checkpoint(numbered)
-    cuts = values_at_ranks(numbered, "_h", by, targets, tiebreak=tiebreak)
-    key = F.struct(F.col("_h").alias("v"), *[F.col(c) for c in tiebreak])
-    tagged = numbered.join(cuts.drop("_n"), by, "left")
-    is_test = F.col("_v0").isNull() | (key < F.col("_v0"))
-    out = tagged.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
+    ordered = running_sum(
+        numbered.withColumn("_one", F.lit(1)), by, "_h", "_one", "_rank", inclusive=False, ties=[*df.columns, "_copy"]
+    )
+    is_test = F.col("_rank") < per_group(quotas)
+    out = ordered.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
     if folds:
         fold = F.lit(0)
         for j in range(1, folds):
-            fold = fold + F.when(F.col(f"_v{j}").isNotNull() & (key >= F.col(f"_v{j}")), 1).otherwise(0)
+            cut = {k: quotas[k] + (j * (sizes[k] - quotas[k])) // folds for k in sizes}
+            fold = fold + F.when(F.col("_rank") >= per_group(cut), 1).otherwise(0)
         out = out.withColumn("fold", F.when(~is_test, fold.cast("int")))
-    return out.drop(*[c for c in out.columns if c.startswith("_v")], "_h", "_g")
+    return out.drop("_h", "_one", "_rank")

@@ -1,62 +1,60 @@
-"""Corpus features against a brute-force Python implementation of the same rules."""
+"""Corpus features of texts written for these tests, against values worked out by hand."""
 
-import math
-import os
-import re
-
-import pandas as pd
 import pytest
 
 from tutorscope.plans import corpus
 
-OPS = {
-    "has_addition": [r"\bplus\b", r"\+", r"\badd\b", r"\bsum\b"],
-    "has_subtraction": [r"\bminus\b", r"-", r"\bsubtract\b", r"\bdifference\b"],
-    "has_multiplication": [r"\btimes\b", r"\bmultiplied\b", r"×", r"\*", r"\bproduct\b"],
-    "has_division": [r"\bdivided\b", r"÷", r"/", r"\bquotient\b", r"\bper\b"],
-    "has_money": [r"\$\d+", r"dollar", r"cent", r"price", r"cost"],
-    "has_time": [r"\bhour", r"\bminute", r"\bsecond", r"\bday", r"\bweek", r"\bmonth", r"\byear"],
-    "has_distance": [r"\bmile", r"\bkilometer", r"\bmeter", r"\bfoot", r"\binch"],
-}
-
-
-def _expected(q, a):
-    out = {
-        "question_length": len(q) if isinstance(q, str) else None,
-        "question_word_count": len(q.split()) if isinstance(q, str) else None,
-        "answer_length": len(a) if isinstance(a, str) else None,
-        "answer_word_count": len(a.split()) if isinstance(a, str) else None,
-        "reasoning_steps": len(re.findall(r"<<.*?>>", a)) if isinstance(a, str) else 0,
-    }
-    m = re.findall(r"####\s*([-+]?\d*\.?\d+)", a) if isinstance(a, str) else []
-    out["final_answer"] = m[0] if m else None
-    out["final_answer_numeric"] = float(m[0]) if m else None
-    for name, pats in OPS.items():
-        out[name] = isinstance(q, str) and any(re.search(p, q.lower()) for p in pats)
-    out["total_operations"] = sum(int(out[k]) for k in ("has_addition", "has_subtraction", "has_multiplication", "has_division"))
-    return out
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_features_match_python_rules(spark, data_root, folder):
-    base = os.path.join(data_root, folder)
-    got = corpus.features(corpus.corpus_at(spark, base)).toPandas()
-    raw = pd.concat(
-        [pd.read_parquet(os.path.join(base, f"{t}.parquet")) for t in ("qa_train", "qa_test")], ignore_index=True
+FLAGS = ("addition", "subtraction", "multiplication", "division", "money", "time", "distance")
+
+
+def _features(spark, question, answer):
+    rows = spark.createDataFrame(
+        [(1, "train", question, answer)], "qa_id long, split string, question string, answer string"
     )
-    assert len(got) == len(raw)
-    exp = {}
-    for r in raw.itertuples():
-        exp.setdefault(r.qa_id, []).append(_expected(r.question, r.answer))
-    mismatches = []
-    for r in got.to_dict("records"):
-        e = exp[r["qa_id"]][0]
-        for k, v in e.items():
-            g = r[k]
-            if isinstance(g, float) and math.isnan(g):
-                g = None
-            if g is not None and not isinstance(g, (bool, str)) and k != "final_answer_numeric":
-                g = int(g)
-            if g != v:
-                mismatches.append((r["qa_id"], k, g, v))
-    assert mismatches == []
+    return corpus.features(rows).first()
+
+
+@pytest.mark.parametrize(
+    "question,flags",
+    [
+        ("Ann has 3 pens plus 4 pens.", {"addition"}),
+        ("ADD the numbers; what is the product?", {"addition", "multiplication"}),
+        ("A well-known sumo wrestler", {"subtraction"}),
+        ("He drives 60 miles per hour", {"division", "time", "distance"}),
+        ("What percent is left?", {"money"}),
+        ("It is $5 / 2", {"division", "money"}),
+        ("", set()),
+        (None, set()),
+    ],
+)
+def test_keyword_flags(spark, question, flags):
+    row = _features(spark, question, "#### 1")
+    assert {f for f in FLAGS if row[f"has_{f}"]} == flags
+    assert row["total_operations"] == len(flags & set(FLAGS[:4]))
+
+
+@pytest.mark.parametrize(
+    "answer,text,number",
+    [
+        ("2+2=<<2+2=4>>4\n#### 4", "4", 4.0),
+        ("#### -1.5 and then #### 7", "-1.5", -1.5),
+        ("####\x1c5", "5", 5.0),
+        ("#### ٣٤", "٣٤", 34.0),
+        ("#### 1,000", "1", 1.0),
+        ("#### none", None, None),
+        ("", None, None),
+        (None, None, None),
+    ],
+)
+def test_final_answers(spark, answer, text, number):
+    row = _features(spark, "q", answer)
+    assert (row["final_answer"], row["final_answer_numeric"]) == (text, number)
+
+
+def test_lengths_words_and_steps(spark):
+    row = _features(spark, "two\u00a0words", "a <<1+1=2>> b <<2\n>> <<x>>")
+    assert (row["question_length"], row["question_word_count"]) == (9, 2)
+    assert (row["answer_word_count"], row["reasoning_steps"]) == (6, 2)
+    empty = _features(spark, None, "")
+    assert (empty["question_length"], empty["question_word_count"]) == (None, None)
+    assert (empty["answer_length"], empty["answer_word_count"], empty["reasoning_steps"]) == (0, 0, 0)

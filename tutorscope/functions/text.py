@@ -7,6 +7,9 @@ is involved, so the features fuse into one projection inside code generation.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ WORD = r"(?U)[^\s\x1c-\x1f]+"
 # A reasoning step: the shortest <<...>> span not crossing a line feed.
 STEP = r"(?d)<<.*?>>"
 # The number right after the first '####' marker that is followed by one.
-FINAL_ANSWER = r"(?U)####\s*([-+]?\d*\.?\d+)"
+FINAL_ANSWER = r"(?U)####[\s\x1c-\x1f]*([-+]?\d*\.?\d+)"
 
 # Keyword rules on the lower-cased question, as regex alternatives: whole words,
 # word prefixes, or plain substrings. They over-match by design ("percent" is
@@ -49,6 +52,12 @@ def final_answer(answer: Column) -> Column:
     return F.nullif(F.regexp_extract(answer, FINAL_ANSWER, 1), F.lit(""))
 
 
+def ascii_digits(text: Column) -> Column:
+    """Text with the decimal digits of every script written as 0-9."""
+    digits = [c for c in map(chr, range(128, sys.maxunicode + 1)) if unicodedata.category(c) == "Nd"]
+    return F.translate(text, "".join(digits), "".join(str(unicodedata.digit(c)) for c in digits))
+
+
 def matches_any(text: Column, patterns: list[str]) -> Column:
     """True if any pattern occurs in the lower-cased text; NULL text gives False."""
     alternation = "(?U)" + "|".join(f"(?:{p})" for p in patterns)

@@ -55,16 +55,36 @@ def anova_oneway(df: DataFrame, value: str, group: str) -> DataFrame:
     and positive SSB gives an infinite F and p = 0; other undefined values are NULL.
     """
     base = df.where(F.col(group).isNotNull() & F.col(value).isNotNull())
-    groups = base.groupBy(group).agg(
-        F.count(F.lit(1)).alias("ng"),
-        F.avg(value).alias("mg"),
-        F.var_pop(value).alias("vg"),
+    return finish_anova(group_moments_to_anova(base.groupBy(group).agg(*group_moments(value))))
+
+
+def group_moments(value: str) -> list[Column]:
+    """Aggregates of one group: ``ng``, ``mg``, ``vg`` (count, mean, population
+    variance) and the range ``lo`` to ``hi``.
+
+    Equal values have exactly their value as mean and no variance; summing them
+    could leave a rounding error that a test statistic would blow up.
+    """
+    lo, hi = F.min(value), F.max(value)
+    return [
+        F.count(value).alias("ng"),
+        F.when(lo == hi, lo).otherwise(F.avg(value)).alias("mg"),
+        F.when(lo == hi, 0.0).otherwise(F.var_pop(value)).alias("vg"),
+        lo.alias("lo"),
+        hi.alias("hi"),
+    ]
+
+
+def between_groups(rows: str) -> Column:
+    """Aggregate over ``group_moments`` with a ``grand`` mean: squared distances of the
+    group means from it, weighted by column ``rows``; 0 when all values are equal."""
+    return F.when(F.min("lo") == F.max("hi"), 0.0).otherwise(
+        F.sum(F.col(rows) * (F.col("mg") - F.col("grand")) ** 2)
     )
-    return finish_anova(group_moments_to_anova(groups))
 
 
 def group_moments_to_anova(groups: DataFrame) -> DataFrame:
-    """One row of ``k``, ``n``, ``ssb``, ``ssw`` from per-group ``ng``, ``mg``, ``vg``.
+    """One row of ``k``, ``n``, ``ssb``, ``ssw`` from ``group_moments`` per group.
 
     The grand mean reaches every group row through a window over the group
     table, which holds one row per level, never raw data.
@@ -76,7 +96,7 @@ def group_moments_to_anova(groups: DataFrame) -> DataFrame:
     return with_grand.agg(
         F.count(F.lit(1)).alias("k"),
         F.coalesce(F.sum("ng"), F.lit(0)).alias("n"),
-        F.sum(F.col("ng") * (F.col("mg") - F.col("grand")) ** 2).alias("ssb"),
+        between_groups("ng").alias("ssb"),
         F.sum(F.col("ng") * F.col("vg")).alias("ssw"),
     )
 
@@ -109,18 +129,12 @@ def pooled_ttest(df: DataFrame, value: str, in_first: Column, in_second: Column)
     values are NULL.
     """
     x = F.col(value)
-    one = df.where(x.isNotNull()).agg(
-        F.count_if(in_first).alias("n1"),
-        F.avg(F.when(in_first, x)).alias("m1"),
-        F.var_samp(F.when(in_first, x)).alias("v1"),
-        F.count_if(in_second).alias("n2"),
-        F.avg(F.when(in_second, x)).alias("m2"),
-        F.var_samp(F.when(in_second, x)).alias("v2"),
-    )
-    n1, n2, m1, m2 = F.col("n1"), F.col("n2"), F.col("m1"), F.col("m2")
+    sides = df.where(x.isNotNull()).select(F.when(in_first, x).alias("x1"), F.when(in_second, x).alias("x2"))
+    one = sides.agg(*[F.struct(*group_moments(side)).alias(side) for side in ("x1", "x2")])
+    n1, n2, m1, m2 = F.col("x1.ng"), F.col("x2.ng"), F.col("x1.mg"), F.col("x2.mg")
     dof = n1 + n2 - 2
     sp2 = F.try_divide(
-        (n1 - 1) * F.coalesce(F.col("v1"), F.lit(0.0)) + (n2 - 1) * F.coalesce(F.col("v2"), F.lit(0.0)),
+        n1 * F.coalesce("x1.vg", F.lit(0.0)) + n2 * F.coalesce("x2.vg", F.lit(0.0)),
         dof.cast("double"),
     )
     diff = m1 - m2

@@ -13,6 +13,7 @@ from tutorscope.functions.columns import round_half_even
 from tutorscope.functions.text import (
     OPERATION_RULES,
     TOPIC_RULES,
+    ascii_digits,
     final_answer,
     matches_any,
     reasoning_steps,
@@ -52,7 +53,7 @@ def features(corpus: DataFrame) -> DataFrame:
         word_count(a).alias("answer_word_count"),
         reasoning_steps(a).alias("reasoning_steps"),
         fa.alias("final_answer"),
-        fa.try_cast("double").alias("final_answer_numeric"),
+        ascii_digits(fa).try_cast("double").alias("final_answer_numeric"),
         *[matches_any(q, rules).alias(name) for name, rules in flags.items()],
     )
     total = sum((F.col(name).cast("int") for name in OPERATION_RULES), F.lit(0))

@@ -3,6 +3,7 @@ approximate figures for very large inputs, and the refresh of all reports."""
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from tutorscope.plans.common import date_range
 from tutorscope.sources.store import new_run_id, shared_folder
 from tutorscope.sources.tables import corpus_splits, table_path
 
+log = logging.getLogger(__name__)
+
 
 def date_ranges(runs_df: DataFrame, inter_df: DataFrame, bank_df: DataFrame) -> DataFrame:
     """First and last event date of each dataset as YYYY-MM-DD."""
@@ -99,7 +102,8 @@ def report_refresh(
     """Recompute all four reports and commit their result tables.
 
     ``inputs`` maps 'pipeline', 'interactions' and 'problem_bank' to raw table
-    paths. A failing dataset is recorded and the others continue. ``status`` is
+    paths. ``ok`` is false when any step of that report failed; the reason is logged.
+    A failing dataset is recorded and the others continue. ``status`` is
     'success' when the three non-corpus reports all succeed, else 'partial'; the
     corpus is refreshed alongside but does not affect it. Each table is replaced
     as a whole by a new committed version, so reruns never append or expose
@@ -112,17 +116,22 @@ def report_refresh(
         ("problem_bank", lambda: problem_bank.problem_bank_report(spark, inputs["problem_bank"], out_root, run_id)),
         ("corpus", lambda: corpus.corpus_report(spark, splits, out_root, run_id)),
     ]
+
     def attempt(job) -> bool:
+        name, report = job
         try:
-            job()
-            return True
+            failed = report().where("section = 'failed'").collect()
         except Exception:
+            log.exception("report %s failed", name)
             return False
+        for row in failed:
+            log.error("report %s failed at %s: %s", name, row["metric"], row["value"])
+        return not failed
 
     # The reports share nothing, so their jobs are submitted from separate
     # threads and Spark schedules them side by side.
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        outcomes = list(pool.map(attempt, [job for _, job in jobs]))
+        outcomes = list(pool.map(attempt, jobs))
     results = [(name, ok) for (name, _), ok in zip(jobs, outcomes)]
     status = "success" if all(ok for name, ok in results if name != "corpus") else "partial"
     return spark.createDataFrame([(n, ok, status) for n, ok in results], "dataset string, ok boolean, status string")

@@ -309,7 +309,10 @@ def _choose(cv_rows: list[tuple[float, float | None]]) -> float:
 
 
 def _tune_locally(counts, zf: list[str]):
-    """Cross-validate and refit on the collected (fold, features, label, count) table."""
+    """Cross-validate and refit on the collected (fold, features, label, count) table.
+
+    A fold with one class has no AUC and is left out of the mean.
+    """
     import numpy as np
 
     fold = counts["fold"].to_numpy()
@@ -325,7 +328,7 @@ def _tune_locally(counts, zf: list[str]):
             score = 1.0 / (1.0 + np.exp(-(b[0] + x[held] @ np.array(b[1:]))))
             aucs.append(auc_from_counts(score, y[held], cnt[held]))
         known = [a for a in aucs if a is not None]
-        cv_rows.append((c, float(np.mean(known)) if len(known) == len(aucs) and known else None))
+        cv_rows.append((c, float(np.mean(known)) if known else None))
     best_c = _choose(cv_rows)
     return cv_rows, best_c, fit_counts(x, y, cnt, best_c)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tutorscope.functions.columns import round_half_even
 from tutorscope.operators.distribution import histogram
-from tutorscope.operators.hypothesis import finish_anova
+from tutorscope.operators.hypothesis import between_groups, finish_anova, group_moments
 from tutorscope.operators.profile import ordered_counts, value_counts
 from tutorscope.operators.quantiles import box_stats, grouped_quantiles, iqr_trim
 from tutorscope.operators.regression import fit_ols, linear_prediction, r_squared
@@ -141,10 +141,7 @@ def solving_time_anova(bank: DataFrame) -> DataFrame:
     ``eta_squared_textbook`` by its values, which equals SSB/SST.
     """
     levels = bank.where(F.col("difficulty_level").isNotNull()).groupBy("difficulty_level").agg(
-        F.count(TIME).alias("ng"),
-        F.count(F.lit(1)).alias("mg_all"),
-        F.avg(TIME).alias("mg"),
-        F.var_pop(TIME).alias("vg"),
+        F.count(F.lit(1)).alias("n_all"), *group_moments(TIME)
     )
     with_values = levels.where(F.col("ng") > 0)
     everything = Window.partitionBy()
@@ -152,9 +149,9 @@ def solving_time_anova(bank: DataFrame) -> DataFrame:
     moments = with_values.select("*", grand.alias("grand")).agg(
         F.count(F.lit(1)).alias("k"),
         F.coalesce(F.sum("ng"), F.lit(0)).alias("n"),
-        F.sum(F.col("ng") * (F.col("mg") - F.col("grand")) ** 2).alias("ssb"),
+        between_groups("ng").alias("ssb"),
         F.sum(F.col("ng") * F.col("vg")).alias("ssw"),
-        F.sum(F.col("mg_all") * (F.col("mg") - F.col("grand")) ** 2).alias("ssb_all"),
+        between_groups("n_all").alias("ssb_all"),
     )
     a = finish_anova(moments)
     sst = F.col("ssb") + F.col("ssw")

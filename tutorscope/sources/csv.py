@@ -53,8 +53,9 @@ def _typed_field(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BooleanType):
         return _boolean(c)
     if isinstance(dtype, (T.IntegerType, T.LongType)):
-        # Integers may be exported as floats ('3.0').
-        return F.when(c.try_cast("double") == F.floor(c.try_cast("double")), c.try_cast("double").cast(dtype))
+        # Integers may be exported as floats ('3.0'); only those pass through a double.
+        number = c.try_cast("double")
+        return F.coalesce(c.try_cast(dtype), F.when(number % 1 == 0, number.try_cast(dtype)))
     if isinstance(dtype, T.DoubleType):
         return c.try_cast("double")
     return c

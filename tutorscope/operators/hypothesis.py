@@ -121,16 +121,20 @@ def finish_anova(moments: DataFrame) -> DataFrame:
     )
 
 
-def pooled_ttest(df: DataFrame, value: str, in_first: Column, in_second: Column) -> DataFrame:
+def pooled_ttest(
+    df: DataFrame, value: str, in_first: Column, in_second: Column, by: Sequence[str] = ()
+) -> DataFrame:
     """Two-sample pooled-variance t-test of ``value`` between two row sets.
 
-    Returns one row: ``t``, ``p``, ``df``, ``m1``, ``m2``, ``n1``, ``n2``. With zero
+    Returns one row, or one per group of ``by``: ``t``, ``p``, ``df``, ``m1``, ``m2``, ``n1``, ``n2``. With zero
     pooled variance and different means, t is ±infinity and p = 0; other undefined
     values are NULL.
     """
     x = F.col(value)
-    sides = df.where(x.isNotNull()).select(F.when(in_first, x).alias("x1"), F.when(in_second, x).alias("x2"))
-    one = sides.agg(*[F.struct(*group_moments(side)).alias(side) for side in ("x1", "x2")])
+    sides = df.where(x.isNotNull()).select(
+        *by, F.when(in_first, x).alias("x1"), F.when(in_second, x).alias("x2")
+    )
+    one = sides.groupBy(*by).agg(*[F.struct(*group_moments(side)).alias(side) for side in ("x1", "x2")])
     n1, n2, m1, m2 = F.col("x1.ng"), F.col("x2.ng"), F.col("x1.mg"), F.col("x2.mg")
     dof = n1 + n2 - 2
     sp2 = F.try_divide(
@@ -146,6 +150,7 @@ def pooled_ttest(df: DataFrame, value: str, in_first: Column, in_second: Column)
         .otherwise(diff / F.sqrt(sp2 * (1.0 / n1 + 1.0 / n2)))
     )
     return one.select(
+        *by,
         t.alias("t"),
         t_two_sided(t, dof.cast("double")).alias("p"),
         dof.cast("int").alias("df"),

@@ -151,6 +151,13 @@ def length_correlation(feats: DataFrame) -> DataFrame:
     return feats.agg(*pearson("question_word_count", "answer_word_count"))
 
 
+def word_count_scatter(feats: DataFrame) -> DataFrame:
+    """The (question words, answer words) pairs per item."""
+    return feats.dropna(subset=["question_word_count", "answer_word_count"]).select(
+        "qa_id", "split", F.col("question_word_count").alias("x"), F.col("answer_word_count").alias("y")
+    )
+
+
 def steps_by_split(feats: DataFrame) -> DataFrame:
     """Reasoning-step frequencies per split, aligned by step count."""
     return feats.groupBy("reasoning_steps").agg(
@@ -288,6 +295,11 @@ def length_correlation_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return length_correlation(features(corpus_at(spark, data_dir)))
 
 
+def word_count_scatter_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(question words, answer words) pairs of a data folder."""
+    return word_count_scatter(features(corpus_at(spark, data_dir)))
+
+
 def steps_by_split_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reasoning-step frequencies per split of a data folder."""
     return steps_by_split(features(corpus_at(spark, data_dir)))

@@ -4,15 +4,27 @@ approximate figures for very large inputs, and the refresh of all reports."""
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tutorscope.functions.columns import coerce_double
 from tutorscope.plans import corpus, interactions, problem_bank, runs
 from tutorscope.plans.common import date_range
 from tutorscope.sources.store import new_run_id, shared_folder
-from tutorscope.sources.tables import corpus_splits, table_path
+from tutorscope.sources.tables import (
+    INTERACTIONS_DOUBLE_TEXT,
+    PROBLEM_BANK_DOUBLE_TEXT,
+    RAW_INTERACTIONS,
+    RAW_PROBLEM_BANK,
+    RAW_RUNS,
+    RUNS_DOUBLE_TEXT,
+    corpus_splits,
+    read_declared,
+    table_path,
+)
 
 log = logging.getLogger(__name__)
 
@@ -96,6 +108,24 @@ def approx_distinct_counts(inter_df: DataFrame, rel_sd: float = 0.015) -> DataFr
     )
 
 
+def coercion_losses(raw: DataFrame, columns: Sequence[str], dataset: str) -> DataFrame:
+    """Every text of ``columns`` that does not read as a number, with its frequency.
+
+    ``raw`` is a table before typing. ``share`` is relative to the column's known texts.
+    """
+    texts = raw.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in columns]))
+    ).where(F.col("raw_value").isNotNull())
+    known = texts.groupBy("column_name").agg(F.count(F.lit(1)).alias("_known"))
+    lost = texts.where(coerce_double("raw_value").isNull()).groupBy("column_name", "raw_value").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    # ``known`` has one row per column, whatever the table's size.
+    return lost.join(F.broadcast(known), "column_name").select(
+        F.lit(dataset).alias("dataset"), "column_name", "raw_value", "n", (F.col("n") / F.col("_known")).alias("share")
+    )
+
+
 def report_refresh(
     spark: SparkSession, inputs: dict[str, str], splits: dict[str, str], out_root: str, run_id: str | None = None
 ) -> DataFrame:
@@ -152,6 +182,19 @@ def distinct_counts_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_counts(inter_df, bank_df)
 
 
+def coercion_losses_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts that the three typed loads of a data folder turn into NULL."""
+    losses = [
+        coercion_losses(read_declared(spark, table_path(data_dir, name), schema), columns, name)
+        for name, schema, columns in (
+            ("pipeline_runs", RAW_RUNS, RUNS_DOUBLE_TEXT),
+            ("interactions", RAW_INTERACTIONS, INTERACTIONS_DOUBLE_TEXT),
+            ("problem_bank", RAW_PROBLEM_BANK, PROBLEM_BANK_DOUBLE_TEXT),
+        )
+    ]
+    return losses[0].unionByName(losses[1]).unionByName(losses[2])
+
+
 def overview_json_sink_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overview documents of a data folder, also written under the shared checkpoint folder."""
     docs = overview_documents(*_three(spark, data_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tutorscope.functions.columns import round_half_even
@@ -214,6 +214,59 @@ def hint_ttest(inter: DataFrame) -> DataFrame:
     )
 
 
+def hint_effect_by_grade(inter: DataFrame) -> DataFrame:
+    """Accuracy with and without a hint within each grade level: where do hints help?
+
+    Only exact 'yes' and 'no' answers count. A level with answers of one kind has
+    its mean, but no effect and no test.
+    """
+    known = inter.where(F.col("grade_level").isNotNull() & F.col("hint_used").isin("yes", "no"))
+    t = pooled_ttest(known, ACC, F.col("hint_used") == "yes", F.col("hint_used") == "no", by=["grade_level"])
+    return t.select(
+        "grade_level",
+        F.col("n1").alias("n_with"),
+        F.col("n2").alias("n_without"),
+        round_half_even("m1", 4).alias("mean_with_hint"),
+        round_half_even("m2", 4).alias("mean_without_hint"),
+        round_half_even(F.col("m1") - F.col("m2"), 4).alias("effect"),
+        round_half_even("t", 4).alias("t_statistic"),
+        F.col("df").cast("long").alias("df"),
+        round_half_even("p", 6).alias("p_value"),
+        F.coalesce(F.col("p") < 0.05, F.lit(False)).alias("significant"),
+    )
+
+
+def study_hours_scatter(inter: DataFrame) -> DataFrame:
+    """The (weekly study hours, accuracy) pairs behind the trend line, per attempt."""
+    return inter.dropna(subset=["study_hours_per_week", ACC]).select(
+        "interaction_id", F.col("study_hours_per_week").alias("x"), F.col(ACC).alias("y")
+    )
+
+
+def learner_progress(inter: DataFrame) -> DataFrame:
+    """Each learner's accuracy per active month, beside the active month before and all so far.
+
+    Re-delivered attempts count once. Attempts are added up per month first, so the
+    windows hold one row per learner and month however active the learner is.
+    """
+    months = (
+        inter.dropDuplicates(["interaction_id"])
+        .groupBy("user_id", F.date_format("timestamp", "yyyy-MM").alias("month"))
+        .agg(F.count(F.lit(1)).alias("attempts"), F.sum(ACC).alias("_points"), F.count(ACC).alias("_scored"))
+        .withColumn("accuracy", F.try_divide("_points", "_scored"))
+    )
+    in_order = Window.partitionBy("user_id").orderBy("month")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.select(
+        "user_id",
+        "month",
+        "attempts",
+        "accuracy",
+        F.lag("accuracy").over(in_order).alias("previous_accuracy"),
+        F.try_divide(F.sum("_points").over(so_far), F.sum("_scored").over(so_far)).alias("accuracy_so_far"),
+    )
+
+
 def model_features(inter: DataFrame) -> DataFrame:
     """Fully scored attempts (accuracy exactly 0 or 1) with difficulty and a hint flag.
 
@@ -600,6 +653,21 @@ def hint_ttest_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return hint_ttest(interactions_at(spark, data_dir))
 
 
+def hint_effect_by_grade_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect of hints per grade level of a data folder."""
+    return hint_effect_by_grade(interactions_at(spark, data_dir))
+
+
+def study_hours_scatter_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(study hours, accuracy) pairs of a data folder."""
+    return study_hours_scatter(interactions_at(spark, data_dir))
+
+
+def learner_progress_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly progress of every learner of a data folder."""
+    return learner_progress(interactions_at(spark, data_dir))
+
+
 def model_feature_table_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy-model input rows of a data folder."""
     return model_features(interactions_at(spark, data_dir))

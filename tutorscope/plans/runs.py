@@ -131,20 +131,69 @@ def time_anova(runs: DataFrame) -> DataFrame:
     )
 
 
-def length_time_regression(runs: DataFrame) -> DataFrame:
-    """Least-squares line of run time on problem length after trimming run-time outliers.
+def _with_usual_times(runs: DataFrame) -> DataFrame:
+    """Runs of known length whose time lies within the fences of those runs."""
+    return iqr_trim(runs.where(F.col("problem_length_words").isNotNull()), TIME)
 
-    Missing lengths go first; the fences then come from the remaining times.
-    """
+
+def _length_time_line(kept: DataFrame) -> DataFrame:
+    """One row: intercept ``_a``, slope ``_b``, ``_r2`` and ``n_rows``; no line through a constant length."""
     x, y = "problem_length_words", TIME
-    kept = iqr_trim(runs.where(F.col(x).isNotNull()), y)
     ok = (F.regr_count(y, x) >= 2) & (F.regr_sxx(y, x) > 0)
-    fit = kept.agg(
+    return kept.agg(
         F.when(ok & (F.regr_syy(y, x) > 0), F.regr_r2(y, x)).alias("_r2"),
         F.when(ok, F.regr_slope(y, x)).alias("_b"),
         F.when(ok, F.regr_intercept(y, x)).alias("_a"),
         F.count(F.lit(1)).alias("n_rows"),
     )
+
+
+def length_time_predictions(runs: DataFrame) -> DataFrame:
+    """Actual and predicted run time of every run that the length regression was fitted on."""
+    kept = _with_usual_times(runs)
+    line = one_row(_length_time_line(kept))
+    x = F.col("problem_length_words").cast("double")
+    predicted = F.lit(line["_a"]).cast("double") + F.lit(line["_b"]).cast("double") * x
+    return kept.select("run_id", x.alias("x"), F.col(TIME).alias("actual"), predicted.alias("predicted"))
+
+
+def error_rate_by_model_month(runs: DataFrame) -> DataFrame:
+    """Error rate and most frequent error type per model version and month.
+
+    Ties go to the first error type in code-point order. Runs are counted per error
+    type first, so a busy model's month is not gathered in one task.
+    """
+    failed = F.col("error_occurred").cast("int")
+    per_type = (
+        runs.where(F.col("model_version").isNotNull())
+        .groupBy("model_version", F.date_format("timestamp", "yyyy-MM").alias("month"), "error_type")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(failed).alias("_failed"), F.count(failed).alias("_known"))
+    )
+    most = F.min(F.when(F.col("error_type").isNotNull(), F.struct((-F.col("_n")).alias("less"), "error_type")))
+    return (
+        per_type.groupBy("model_version", "month")
+        .agg(
+            F.sum("_n").alias("runs"),
+            F.try_divide(F.sum("_failed") * 100.0, F.sum("_known")).alias("error_rate"),
+            most.alias("_top"),
+        )
+        .select(
+            "model_version",
+            "month",
+            "runs",
+            "error_rate",
+            F.col("_top.error_type").alias("top_error"),
+            F.coalesce(-F.col("_top.less"), F.lit(0)).alias("top_error_n"),
+        )
+    )
+
+
+def length_time_regression(runs: DataFrame) -> DataFrame:
+    """Least-squares line of run time on problem length after trimming run-time outliers.
+
+    Missing lengths go first; the fences then come from the remaining times.
+    """
+    fit = _length_time_line(_with_usual_times(runs))
     sign = F.when(F.col("_b") < 0, F.lit(" - ")).otherwise(F.lit(" + "))
     return fit.select(
         round_half_even("_r2", 4).alias("r_squared"),
@@ -318,6 +367,16 @@ def length_time_scatter_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return length_time_scatter(runs_at(spark, data_dir))
 
 
+def length_time_predictions_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and predicted run times of a data folder."""
+    return length_time_predictions(runs_at(spark, data_dir))
+
+
+def error_rate_by_model_month_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error rate per model version and month of a data folder."""
+    return error_rate_by_model_month(runs_at(spark, data_dir))
+
+
 def run_insights_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graded run-log findings of a data folder."""
     return run_insights(runs_at(spark, data_dir))

@@ -43,10 +43,12 @@ class Pieces:
         plain = [k for k in ids if not (model.is_byte(k) or model.is_control(k) or model.is_unknown(k) or model.is_unused(k))]
         texts = [model.id_to_piece(k) for k in plain]
         self.longest = max(map(len, texts))
-        hashes = np.array([int(self.hashes(self.codes(t), len(t))[-1][0]) for t in texts], np.uint64)
+        hashes = np.array([int(list(self.hashes(self.codes(t), len(t)))[-1][0]) for t in texts], np.uint64)
         order = np.argsort(hashes)
         self.keys, self.ids = hashes[order], np.array(plain)[order]
         self.scores = np.array([model.get_score(k) for k in plain])[order]
+        self.score_of = np.full(len(ids), -np.inf)
+        self.score_of[self.ids] = self.scores
         # pieces whose hashes begin alike stand together; each beginning has its first piece's place, or -1
         begins, first, self.alike = np.unique(self.keys >> np.uint64(44), return_index=True, return_counts=True)
         self.place, self.alike = np.full(1 << 20, -1, np.int32), int(self.alike.max())
@@ -63,13 +65,16 @@ class Pieces:
         return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
 
     @staticmethod
-    def hashes(codes: np.ndarray, longest: int) -> list[np.ndarray]:
+    def hashes(codes: np.ndarray, longest: int) -> Iterator[np.ndarray]:
         """Hash of the string of each length, from 1, that begins at each position."""
-        out, run = [], np.zeros(len(codes), np.uint64)
+        run = np.zeros(len(codes), np.uint64)
         for length in range(1, longest + 1):
             run = run[: len(codes) - length + 1] * _FACTOR + codes[length - 1 :] + np.uint64(1)
-            out.append(mix(run))
-        return out
+            yield mix(run)
+
+    def costs(self, found: np.ndarray) -> np.ndarray:
+        """Scores of pieces, given as a lattice holds them: an unknown character is below -1."""
+        return np.where(found < 0, self.unknown, self.score_of[np.maximum(found, 0)])
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded as ``ids``."""
@@ -87,17 +92,16 @@ class Lattice:
         codes = Pieces.codes("".join(words))
         self.codes = codes
         self.found = np.full((pieces.longest, len(codes)), -1, np.int32)
-        self.cost = np.full((pieces.longest, len(codes)), -np.inf)
         for length, keys in enumerate(pieces.hashes(codes, min(pieces.longest, len(codes)))):
             place = pieces.place[keys >> np.uint64(44)]
             at = np.flatnonzero(place >= 0)
             for step in range(pieces.alike):
                 near = np.minimum(place[at] + step, len(pieces.keys) - 1)
                 same = pieces.keys[near] == keys[at]
-                self.found[length, at[same]], self.cost[length, at[same]] = pieces.ids[near[same]], pieces.scores[near[same]]
+                self.found[length, at[same]] = pieces.ids[near[same]]
         # an unknown character is written as its bytes; such a step holds -2 - its code
         alone = self.found[0] < 0
-        self.found[0, alone], self.cost[0, alone] = -2 - codes[alone].astype(np.int64), pieces.unknown
+        self.found[0, alone] = -2 - codes[alone].astype(np.int64)
         self.best = np.full(len(codes) + len(words), -np.inf)
         self.second, self.back = self.best.copy(), np.zeros(len(self.best), np.int64)
         self.best[self.node] = 0
@@ -108,9 +112,9 @@ class Lattice:
             node, start = self.node[own] + k, self.start[own] + k
             best, second, back = np.full(len(own), -np.inf), np.full(len(own), -np.inf), np.zeros(len(own), np.int64)
             for length in range(1, min(k, pieces.longest) + 1):
-                cost = self.cost[length - 1].take(start - length)
-                at = np.flatnonzero(cost > -np.inf)  # few long strings are pieces
-                from_node, cost = node[at] - length, cost[at]
+                found = self.found[length - 1].take(start - length)
+                at = np.flatnonzero(found != -1)  # few long strings are pieces
+                from_node, cost = node[at] - length, pieces.costs(found[at])
                 one, two = self.best[from_node] + cost, self.second[from_node] + cost
                 so_far = best[at]
                 second[at] = np.maximum(np.maximum(second[at], two), np.minimum(so_far, one))
@@ -164,11 +168,11 @@ class Lattice:
                 out.append((so_far, self.spelled(np.array(found), np.zeros(len(found), np.int64))[0].tolist()))
                 continue
             for length in range(1, min(at - low, self.pieces.longest) + 1):
-                cost = self.cost[length - 1, at - length + shift]
-                if cost > -np.inf:
+                piece = int(self.found[length - 1, at - length + shift])
+                if piece != -1:
                     count += 1
-                    total = so_far + float(cost)
-                    heapq.heappush(line, (-(total + self.best[at - length]), at - length, count, total, (int(self.found[length - 1, at - length + shift]), path)))
+                    total = so_far + float(self.pieces.score_of[piece] if piece >= 0 else self.pieces.unknown)
+                    heapq.heappush(line, (-(total + self.best[at - length]), at - length, count, total, (piece, path)))
         return out
 
 

@@ -6,8 +6,8 @@ position. A backward A-star search from the end uses these as its estimate of wh
 left; as they are exact, it finishes complete paths in order of their scores.
 
 No piece joins a space to the letters before it, so a text's lattice is a chain of small
-ones, one per word with its leading spaces. The forward pass runs once over all different words of
-a run of documents. The N best paths of a text can only leave the best one in the N - 1 words
+ones, one per word with its leading spaces. The forward pass runs once over the different words of
+a run of documents, and their segmentations are remembered for the next runs. The N best paths of a text can only leave the best one in the N - 1 words
 where that costs least, so only those are searched.
 """
 
@@ -16,7 +16,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,9 @@ from tutorscope.llm.words import mix, slices
 
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-SLICE = 2 << 20
+SLICE = 1 << 20
+#: Words are remembered until their segmentations hold so many pieces, some tens of MB.
+KEPT = 1 << 19
 UNKNOWN_COST = 10.0
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -138,7 +142,6 @@ class Lattice:
         flat = np.concatenate([f for _, f in parts])[order] if parts else np.zeros(0, np.int64)
         self.path, n = self.spelled(flat, words[order])
         self.n_pieces = n
-        self.path_start = np.cumsum(n) - n
 
     def spelled(self, found: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids with unknown characters as bytes, and how many each word has."""
@@ -152,7 +155,7 @@ class Lattice:
             out[starts[k] : starts[k] + len(ids)] = ids
         return out, np.bincount(words, lengths, len(self.words)).astype(np.int64)
 
-    def best_paths(self, word: int, n: int) -> list[tuple[float, list[int]]]:
+    def best_paths(self, word: int, n: int) -> list[tuple[float, np.ndarray]]:
         """The ``n`` best segmentations of a word, by A-star from its end."""
         low, shift = int(self.node[word]), int(self.start[word] - self.node[word])
         end = int(self.end[word])
@@ -165,7 +168,7 @@ class Lattice:
                 while path:
                     found.append(path[0])
                     path = path[1]
-                out.append((so_far, self.spelled(np.array(found), np.zeros(len(found), np.int64))[0].tolist()))
+                out.append((so_far, self.spelled(np.array(found), np.zeros(len(found), np.int64))[0].astype(np.int32)))
                 continue
             for length in range(1, min(at - low, self.pieces.longest) + 1):
                 piece = int(self.found[length - 1, at - length + shift])
@@ -191,13 +194,69 @@ def _combined(choices: list[list[float]], n: int) -> list[tuple[float, tuple[int
     return out
 
 
-def encoded(docs: DataFrame, model: str, n_best: int = 3) -> DataFrame:
+class Words:
+    """Best segmentations of the words met so far, so that a repeated word costs a look-up."""
+
+    def __init__(self, pieces: Pieces, n_best: int) -> None:
+        self.pieces, self.n_best = pieces, n_best
+        self._forget()
+
+    def _forget(self) -> None:
+        self.index: defaultdict[str, int] = defaultdict()
+        self.index.default_factory = self.index.__len__  # a new word gets the next number
+        self.texts: list[str] = []
+        self.searched: dict[int, list[tuple[float, np.ndarray]]] = {}
+        self.best, self.gaps = np.zeros(0), np.zeros(0)
+        self.n_pieces, self.path = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def rows(self, texts: list[str]) -> list[np.ndarray]:
+        """Numbers of each text's words; they hold until the next call."""
+        if len(self.path) > KEPT:
+            self._forget()
+        number = self.index.__getitem__
+        rows = [np.array([*map(number, WORDS.findall(f"{SPACE}{t}".replace(" ", SPACE)))] if t else [], np.int64) for t in texts]
+        if new := list(islice(self.index, len(self.texts), None)):
+            lattice = Lattice(self.pieces, new)
+            best = lattice.best[lattice.end]
+            self.texts += new
+            self.best = np.concatenate([self.best, best])
+            self.gaps = np.concatenate([self.gaps, best - lattice.second[lattice.end]])
+            self.n_pieces = np.concatenate([self.n_pieces, lattice.n_pieces])
+            self.path = np.concatenate([self.path, lattice.path.astype(np.int32)])
+            self.path_start = np.cumsum(self.n_pieces) - self.n_pieces
+        return rows
+
+    def search(self, words: set[int]) -> None:
+        """Find the next best segmentations of words that were not searched before."""
+        if new := sorted(words - self.searched.keys()):
+            lattice = Lattice(self.pieces, [self.texts[k] for k in new])
+            self.searched |= {k: lattice.best_paths(at, self.n_best) for at, k in enumerate(new)}
+
+    def spelled(self, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of a text's best segmentation, and where each of its words ends in them."""
+        n = self.n_pieces[row]
+        ends = np.cumsum(n)
+        if not len(n):
+            return self.path[:0], ends
+        return self.path[np.arange(ends[-1]) + np.repeat(self.path_start[row] - ends + n, n)], ends
+
+    def others(self, row: np.ndarray, near: list[int], ends: np.ndarray) -> list[dict]:
+        """The next best segmentations of a text, which differ from the best one in the words at ``near``."""
+        paths, out = [self.searched[int(row[k])] for k in near], []
+        for loss, picks in _combined([[p[0][0] - s for s, _ in p] for p in paths], self.n_best)[1:]:
+            changes = [(int(ends[k]), len(p[0][1]), p[pick][1]) for k, p, pick in zip(near, paths, picks) if pick]
+            changes = [{"at": end - dropped, "dropped": dropped, "ids": ids} for end, dropped, ids in sorted(changes, key=lambda c: c[0])]
+            out.append({"score": float(self.best[row].sum()) - loss, "changes": changes})
+        return out
+
+
+def encoded(docs: DataFrame, model: str, n_best: int = 3, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``ids``, the pieces of each text's best segmentation, and ``others``, the next best.
 
     ``model`` is the path of a SentencePiece model. Each of ``others`` has its ``score`` and the ``changes`` that turn
     ``ids`` into it: from piece ``at`` on, ``dropped`` pieces give way to ``ids``. ``score`` is the best
     segmentation's; ``round_trip`` tells whether ``ids`` decode to the text. A null or empty text has no pieces.
-    Columns of these names are replaced.
+    Columns of these names are replaced. Without ``keep_text`` the texts are left out.
     """
     pieces = Pieces(model)
     docs = docs.drop("ids", "score", "others", "round_trip")
@@ -205,38 +264,31 @@ def encoded(docs: DataFrame, model: str, n_best: int = 3) -> DataFrame:
     other = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(change))]))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Words(pieces, n_best)
         for part in (part for batch in batches for part in slices(batch, most=SLICE)):
-            index: dict[str, int] = {}
             texts = [x or "" for x in part["text"].to_pylist()]
-            rows = [[index.setdefault(w, len(index)) for w in WORDS.findall(f"{SPACE}{t}".replace(" ", SPACE))] if t else [] for t in texts]
-            lattice = Lattice(pieces, list(index) or [SPACE])
-            best = lattice.best[lattice.end]
-            gaps = best - lattice.second[lattice.end]
-            searched: dict[int, list] = {}
-            ids, scores, others, same = [], [], [], []
-            for text, row in zip(texts, rows):
-                words = np.array(row, np.int64)
-                n = lattice.n_pieces[words]
-                ends = np.cumsum(n)
-                own = lattice.path[np.arange(ends[-1] if len(n) else 0) + np.repeat(lattice.path_start[words] - ends + n, n)]
-                score = float(best[words].sum())
-                near = np.argsort(gaps[words], kind="stable")[: n_best - 1]
-                near = near[np.isfinite(gaps[words[near]])].tolist()
-                for k in near:
-                    if row[k] not in searched:
-                        searched[row[k]] = lattice.best_paths(row[k], n_best)
-                paths = [searched[row[k]] for k in near]
-                found = []
-                for loss, picks in _combined([[p[0][0] - s for s, _ in p] for p in paths], n_best)[1:]:
-                    changes = [{"at": int(ends[k] - n[k]), "dropped": int(n[k]), "ids": p[pick][1]} for k, p, pick in zip(near, paths, picks) if pick]
-                    found.append({"score": score - loss, "changes": sorted(changes, key=lambda c: c["at"])})
-                ids.append(own.astype(np.int32))
-                scores.append(score)
-                others.append(found)
+            rows = words.rows(texts)
+            nearest = []
+            for row in rows:
+                gaps = words.gaps[row]
+                near = np.argsort(gaps, kind="stable")[: n_best - 1]
+                nearest.append(near[np.isfinite(gaps[near])].tolist())
+            words.search({int(row[k]) for row, near in zip(rows, nearest) for k in near})
+            ids, others, same = [], [], []
+            for text, row, near in zip(texts, rows, nearest):
+                own, ends = words.spelled(row)
+                ids.append(own)
+                others.append(words.others(row, near, ends))
                 same.append(pieces.decode(own.tolist()) == text)
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-            flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-            columns = {"ids": pa.ListArray.from_arrays(offsets, pa.array(flat)), "score": pa.array(scores, pa.float64()), "others": pa.array(others, other), "round_trip": pa.array(same, pa.bool_())}
+            columns = {
+                "ids": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids))),
+                "score": pa.array([float(words.best[row].sum()) for row in rows], pa.float64()),
+                "others": pa.array(others, other),
+                "round_trip": pa.array(same, pa.bool_()),
+            }
+            if not keep_text:
+                part = part.drop_columns(["text"])
             for name, values in columns.items():
                 part = part.append_column(name, values)
             yield part
@@ -247,7 +299,8 @@ def encoded(docs: DataFrame, model: str, n_best: int = 3) -> DataFrame:
         "others": "array<struct<score:double,changes:array<struct<at:bigint,dropped:bigint,ids:array<int>>>>>",
         "round_trip": "boolean",
     }
-    return docs.mapInArrow(encode, docs.withColumns({c: F.lit(None).cast(k) for c, k in kinds.items()}).schema)
+    out = docs if keep_text else docs.drop("text")
+    return docs.mapInArrow(encode, out.withColumns({c: F.lit(None).cast(k) for c, k in kinds.items()}).schema)
 
 
 def piece_model() -> str:
@@ -258,4 +311,4 @@ def piece_model() -> str:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces and next best segmentations of all ``documents``."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return encoded(docs, piece_model()).drop("text")
+    return encoded(docs, piece_model(), keep_text=False)

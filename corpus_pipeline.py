@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Piece ids of every text in the mix, with the next best segmentations."""
-    return encoded(docs.select("doc_id", "source", "text"), piece_model()).drop("text")
+    return encoded(docs.select("doc_id", "source", "text"), piece_model(), keep_text=False)
 
 
 STAGES = [

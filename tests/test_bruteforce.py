@@ -94,16 +94,16 @@ def _terms_by_hand(texts, stops, threshold=30.0):
     bi = collections.Counter((a, b) for d in docs for a, b in zip(d, d[1:]))
     n = sum(uni.values())
 
-    def ll(k, m, x):
-        return math.log(max(x, 1e-10)) * k + math.log(max(1 - x, 1e-10)) * (m - k)
+    def spread(*counts):  # n ln n of each count
+        return sum(c * math.log(c) for c in counts if c > 0)
 
     kept = {}
     for (a, b), c12 in bi.items():
         c1, c2 = uni[a], uni[b]
         if n <= c1 or n <= c2:
             continue
-        p, p1, p2 = c2 / n, c12 / c1, (c2 - c12) / (n - c1)
-        score = -2 * (ll(c12, c1, p) + ll(c2 - c12, n - c1, p) - ll(c12, c1, p1) - ll(c2 - c12, n - c1, p2))
+        cells = spread(c12, c1 - c12, c2 - c12, n - c1 - c2 + c12)
+        score = 2 * (cells - spread(c1, n - c1) - spread(c2, n - c2) + spread(n))
         if score > threshold:
             kept[(a, b)] = c12
     single = collections.Counter(uni)

@@ -10,10 +10,10 @@ import os
 import duckdb
 import pytest
 
-from tutorscope.plans import corpus, datasets, interactions, problem_bank, runs
+from tutorscope.plans import corpus, datasets, interactions, problem_bank, runs, scorecards
 
 TABLES = ["pipeline_runs", "interactions", "problem_bank", "qa_train", "qa_test"]
-MODULES = [runs, interactions, problem_bank, datasets, corpus]
+MODULES = [runs, interactions, problem_bank, datasets, corpus, scorecards]
 PAIRS = [
     (m, name[: -len("_SQL")].lower())
     for m in MODULES

@@ -32,25 +32,21 @@ def english_stop_words() -> list[str]:
     return StopWordsRemover.loadDefaultStopWords("english")
 
 
-def _log_likelihood(k, n, x):
-    """log L(k; n, x) of a binomial, with x kept away from 0 and 1."""
-    return F.log(F.greatest(x, F.lit(1e-10))) * k + F.log(F.greatest(1 - x, F.lit(1e-10))) * (n - k)
+def collocation_score(both, first, second, total):
+    """Log-likelihood ratio statistic of "word 2 follows word 1" in the 2x2 table of counts.
 
-
-def collocation_score(c12, c1, c2, n):
-    """Dunning's log-likelihood ratio that word 2 follows word 1 more often than chance.
-
-    ``c12`` counts the pair, ``c1`` and ``c2`` the words, ``n`` all words
-    (Manning and Schütze, Foundations of Statistical NLP, 5.3.4).
+    ``both`` counts the pair, ``first`` and ``second`` its words, ``total`` all words. Each
+    cell adds 2 * observed * ln(observed / expected), with the expected count of independent words;
+    an empty cell adds nothing (Dunning 1993).
     """
-    p, p1, p2 = c2 / n, c12 / c1, (c2 - c12) / (n - c1)
-    ratio = (
-        _log_likelihood(c12, c1, p)
-        + _log_likelihood(c2 - c12, n - c1, p)
-        - _log_likelihood(c12, c1, p1)
-        - _log_likelihood(c2 - c12, n - c1, p2)
-    )
-    return F.when((n <= c1) | (n <= c2), F.lit(0.0)).otherwise(-2 * ratio)
+    rows, columns = (first, total - first), (second, total - second)
+    cells = ((both, first - both), (second - both, total - first - second + both))
+    score = F.lit(0.0)
+    for i, row in enumerate(rows):
+        for j, column in enumerate(columns):
+            cell = cells[i][j]
+            score += F.when((cell > 0) & (row * column > 0), 2 * cell * F.log(cell * total / (row * column))).otherwise(0.0)
+    return F.when((total <= first) | (total <= second), F.lit(0.0)).otherwise(score)
 
 
 def top_terms(

@@ -25,7 +25,7 @@ from tutorscope.operators.profile import ordered_counts
 from tutorscope.operators.quantiles import box_stats
 from tutorscope.operators.terms import top_terms
 from tutorscope.plans.common import duckdb_box_sql, duckdb_histogram_sql, headline_frame, one_row
-from tutorscope.sources.store import commit_run, new_run_id, stage_table, shared_folder
+from tutorscope.sources.store import commit_run, new_run_id, published, shared_folder, stage_table
 from tutorscope.sources.tables import corpus_splits, load_corpus
 
 # Operation flags and their display names, in tie-break order.
@@ -261,13 +261,13 @@ def corpus_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_corpus_scan_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both corpus splits as one table tagged train / validation."""
-    return corpus_at(spark, data_dir)
+    """Both corpus splits as one table tagged train / validation, stored."""
+    return published(corpus_at(spark, data_dir), "corpus")
 
 
 def corpus_features_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-item text features of the corpus of a data folder."""
-    return features(corpus_at(spark, data_dir))
+    """Per-item text features of the corpus of a data folder, stored beside the corpus."""
+    return published(features(published(corpus_at(spark, data_dir), "corpus")), "corpus_features")
 
 
 def corpus_summary_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ from tutorscope.plans.common import (
     headline_frame,
     one_row,
 )
-from tutorscope.sources.store import commit_run, new_run_id, reliable_checkpoint, stage_table
+from tutorscope.sources.store import commit_run, new_run_id, published, reliable_checkpoint, stage_table
 from tutorscope.sources.tables import load_interactions, table_path
 
 ACC = "user_accuracy"
@@ -156,18 +156,14 @@ def grade_topic_pivot(inter: DataFrame) -> DataFrame:
     The grid pairs every grade seen with a known topic with every topic seen
     with a known grade; its labels are the pivot's row and column headers.
     """
-    labels = inter.agg(
-        F.collect_set(F.when(F.col("topic").isNotNull(), F.col("grade_level"))).alias("_g"),
-        F.collect_set(F.when(F.col("grade_level").isNotNull(), F.col("topic"))).alias("_t"),
-    )
-    grid = labels.select(F.explode("_g").alias("grade_level"), "_t").select(
-        "grade_level", F.explode("_t").alias("topic")
-    )
     cells = (
         inter.where(F.col("grade_level").isNotNull() & F.col("topic").isNotNull())
         .groupBy("grade_level", "topic")
         .agg(F.avg(ACC).alias("_avg"), F.count(F.lit(1)).alias("_rows"))
     )
+    grades = [r["grade_level"] for r in cells.select("grade_level").distinct().collect()]
+    every_grade = F.array(*map(F.lit, grades)).cast("array<int>")
+    grid = cells.select("topic").distinct().select(F.explode(every_grade).alias("grade_level"), "topic")
     return grid.join(cells, ["grade_level", "topic"], "left").select(
         "grade_level",
         "topic",
@@ -408,15 +404,10 @@ def _tune_with_spark(spark: SparkSession, train_counts: DataFrame, zf: list[str]
     return sorted(cv_rows), best_c, final
 
 
-def _signed(v: float, digits: int, name: str) -> str:
-    sign = "-" if v < 0 else "+"
-    return f" {sign} {abs(v):.{digits}f}·{name}"
-
-
 def model_coefficients(spark: SparkSession, model: dict) -> DataFrame:
     """``(feature, coefficient, equation)`` of the fitted model on scaled features."""
     b0, b1, b2 = model["coefficients"]
-    equation = f"logit(p) = {b0:.4f}" + _signed(b1, 4, "difficulty") + _signed(b2, 4, "hint")
+    equation = f"Log-odds = {b0:.3f} + ({b1:.3f} × difficulty_level) + ({b2:.3f} × hint_used_binary)"
     rows = [("difficulty_level", b1, equation), ("hint_used_binary", b2, equation), ("intercept", b0, equation)]
     return spark.createDataFrame(rows, "feature string, coefficient double, equation string")
 
@@ -584,8 +575,8 @@ def interactions_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interactions_load_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed learner attempts: declared schema, coerced numbers, strict times, all rows."""
-    return interactions_at(spark, data_dir)
+    """Typed learner attempts: declared schema, coerced numbers, strict times, all rows; stored for the reports."""
+    return published(interactions_at(spark, data_dir), "interactions_typed")
 
 
 def interactions_overview_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -696,8 +687,10 @@ def logistic_cv_search_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accuracy_logistic_model_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fitted accuracy-model coefficients of a data folder."""
-    return model_coefficients(spark, accuracy_model(interactions_at(spark, data_dir)))
+    """Fitted accuracy-model coefficients of a data folder, stored with the chosen C and the split's seed."""
+    model = accuracy_model(interactions_at(spark, data_dir))
+    table = model_coefficients(spark, model)
+    return published(table.withColumns({"c": F.lit(float(model["c"])), "seed": F.lit(SEED)}), "accuracy_logistic_model").select(*table.columns)
 
 
 def classification_metrics_at(spark: SparkSession, data_dir: str) -> DataFrame:

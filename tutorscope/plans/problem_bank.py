@@ -28,7 +28,7 @@ from tutorscope.plans.common import (
     headline_frame,
     one_row,
 )
-from tutorscope.sources.store import commit_run, new_run_id, reliable_checkpoint, shared_folder, stage_table
+from tutorscope.sources.store import commit_run, new_run_id, published, reliable_checkpoint, shared_folder, stage_table
 from tutorscope.sources.tables import load_problem_bank, table_path
 
 TIME = "avg_solving_time_seconds"
@@ -312,8 +312,8 @@ def bank_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def problem_bank_load_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed catalogue: declared schema, coerced numbers, strict dates, all rows."""
-    return bank_at(spark, data_dir)
+    """Typed catalogue: declared schema, coerced numbers, strict dates, all rows; stored for the reports."""
+    return published(bank_at(spark, data_dir), "problem_bank_typed")
 
 
 def problem_bank_overview_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,8 +372,8 @@ def train_test_split_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def solving_time_regression_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Solving-time regression coefficients of a data folder."""
-    return coefficients_table(spark, solving_time_model(bank_at(spark, data_dir)))
+    """Solving-time regression coefficients of a data folder, stored."""
+    return published(coefficients_table(spark, solving_time_model(bank_at(spark, data_dir))), "solving_time_regression")
 
 
 def regression_predictions_at(spark: SparkSession, data_dir: str) -> DataFrame:

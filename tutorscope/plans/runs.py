@@ -25,7 +25,7 @@ from tutorscope.plans.common import (
     headline_frame,
     one_row,
 )
-from tutorscope.sources.store import commit_run, new_run_id, stage_table
+from tutorscope.sources.store import commit_run, new_run_id, published, stage_table
 from tutorscope.sources.tables import RUNS_DOUBLE_TEXT, load_runs, table_path
 
 TIME = "total_pipeline_time_ms"
@@ -298,8 +298,8 @@ def runs_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def runs_load_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed run log: declared schema, coerced numbers, strict run times, all rows."""
-    return runs_at(spark, data_dir)
+    """Typed run log: declared schema, coerced numbers, strict run times, all rows; stored for the reports."""
+    return published(runs_at(spark, data_dir), "runs_typed")
 
 
 def runs_overview_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Headered CSV exports of the run log, read into the typed run table.
+"""Headered CSV exports of the run log, learner attempts and catalogue, read into their typed tables.
 
 Columns are taken by header name, so order and extra columns do not matter.
 Quoted fields may hold commas, doubled quotes and line breaks (the reader runs in
@@ -10,11 +10,13 @@ are restored. The result then goes through the same typing as the parquet load.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tutorscope.sources.tables import RAW_RUNS, type_runs
+from tutorscope.sources.tables import RAW_INTERACTIONS, RAW_PROBLEM_BANK, RAW_RUNS, type_interactions, type_problem_bank, type_runs
 
 # The standard missing-value tokens of CSV exports (pandas' default NA list).
 NA_TOKENS = [
@@ -61,8 +63,7 @@ def _typed_field(c: Column, dtype: T.DataType) -> Column:
     return c
 
 
-def read_runs_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The typed run table from one or more headered CSV files."""
+def _read(spark: SparkSession, path: str, schema: T.StructType, typed: Callable[[DataFrame], DataFrame]) -> DataFrame:
     raw = (
         spark.read.option("header", True)
         .option("multiLine", True)
@@ -75,12 +76,27 @@ def read_runs_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    missing = [f.name for f in RAW_RUNS.fields if f.name not in raw.columns]
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path}: missing required columns {missing}")
     cols = []
-    for f in RAW_RUNS.fields:
+    for f in schema.fields:
         field = F.col(f"`{f.name}`")
         nulled = F.when(~field.isin(NA_TOKENS), field)
         cols.append(_typed_field(nulled, f.dataType).alias(f.name))
-    return type_runs(raw.select(*cols))
+    return typed(raw.select(*cols))
+
+
+def read_runs_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The typed run table from one or more headered CSV files."""
+    return _read(spark, path, RAW_RUNS, type_runs)
+
+
+def read_interactions_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The typed attempt table from one or more headered CSV files."""
+    return _read(spark, path, RAW_INTERACTIONS, type_interactions)
+
+
+def read_problem_bank_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The typed catalogue from one or more headered CSV files."""
+    return _read(spark, path, RAW_PROBLEM_BANK, type_problem_bank)

@@ -67,6 +67,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}/data/run={run_id}")
 
 
+def published(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as the newest version of table ``name`` among the shared results, and return what was stored."""
+    spark, run_id = df.sparkSession, new_run_id()
+    root = shared_folder(spark, "tutorscope", "results")
+    path = stage_table(df, root, name, run_id)
+    commit_run(spark, root, [name], run_id, name)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def shared_folder(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint location.
 

@@ -30,6 +30,7 @@ from tutorscope.llm.words import shingles, slices, word_hashes
 CELLS = 16
 SIDE = 512
 HUB_ROUNDS = 2
+COPY_PARTS = 256
 
 
 def _sets(block: pa.Table, width: int) -> list[np.ndarray]:
@@ -165,8 +166,16 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
         "prefixes",
     )
     likely = found.where("digest IS NOT NULL AND doc_id IS NOT NULL")
-    first = likely.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = likely.select("digest", "doc_id").join(first, "digest").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    # a group of equal sets may hold much of the corpus: its parts meet first, and then one text of each
+    parted = likely.select("digest", "doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).alias("part"))
+    near = parted.groupBy("digest", "part").agg(F.min("doc_id").alias("near"))
+    first = near.groupBy("digest").agg(F.min("near").alias("first"))
+    copies = (
+        parted.join(near, ["digest", "part"])
+        .select(F.col("doc_id").alias("a"), F.col("near").alias("b"))
+        .union(near.join(first, "digest").select("near", "first"))
+        .where("a <> b")
+    )
     sets = stored(likely.join(first.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"]).dropDuplicates(["doc_id", "digest"]), "sets")
 
     parts = sets.select("doc_id", F.col("doc_id").alias("component")).distinct()

@@ -1,12 +1,13 @@
 """Quality figures against plain counting, and the character model's properties."""
 
+import itertools
 import random
 import re
 
-import numpy as np
 import pytest
 
-from tutorscope.llm.quality_rules import BITS, ORDER, judged, kneser_ney, surprises
+from tutorscope.llm import quality_rules
+from tutorscope.llm.quality_rules import CHARS, ORDER, judged, kneser_ney
 
 
 def _by_hand(text):
@@ -37,11 +38,45 @@ def test_figures_and_verdicts(spark):
     assert [got[60 + k].kept for k in range(8)] == [False, False, False, False, True, False, False, True]
 
 
-def test_model_is_a_distribution():
-    draw = np.random.default_rng(2)
-    keys, counts = np.unique(draw.zipf(1.3, 5000) % (1 << (BITS * ORDER)), return_counts=True)
-    p = 2.0 ** -surprises(kneser_ney(keys, counts)).reshape(-1, 1 << BITS)
-    assert p.sum(1) == pytest.approx(1, abs=1e-4)
+def test_model_is_a_distribution(spark):
+    draw = random.Random(2)
+    rows = []
+    for key, chars in enumerate(itertools.product("abcd", repeat=ORDER)):
+        n = int(draw.paretovariate(0.8))
+        rows.append((key, "en", *map(ord, chars), n, n * draw.uniform(0.1, 1), draw.randrange(2), 1))
+    grams = spark.createDataFrame(rows, f"key long, lang string, {', '.join(f'{c} int' for c in CHARS)}, n long, weight double, low long, high long")
+    sums = kneser_ney(grams).join(grams, "key").groupBy(*CHARS[:-1]).agg({"p": "sum"}).collect()
+    assert len(sums) == 4 ** (ORDER - 1)
+    assert [r[-1] for r in sums] == pytest.approx([1] * len(sums))
+
+
+#: Words of made-up texts: scripts beyond ASCII.
+WORDS = {
+    "ru": "кошка сидела на ковре пока собаки бежали через зелёные холмы и длинные реки",
+    "el": "η γάτα καθόταν στο χαλί ενώ τα σκυλιά έτρεχαν πάνω από πράσινους λόφους",
+    "zh": "猫坐在垫子上 狗跑过绿色的山 河流很长 我们今天去学校 他喜欢看书 天气很好",
+}
+
+
+@pytest.mark.parametrize("lang", WORDS)
+def test_scrambled_letters_are_noise(spark, lang):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choice(WORDS[lang].split()) for _ in range(draw.randrange(40, 90))) for _ in range(80)]
+    letters = [c for c in texts[0] if c != " "]
+    draw.shuffle(letters)
+    noise = re.sub(r"\S", lambda _: letters.pop(), texts[0])
+    rows = [(k, t, lang) for k, t in enumerate([*texts, noise])]
+    kept = {r.doc_id for r in judged(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("kept").collect()}
+    assert kept == set(range(80))
+
+
+def test_large_model_is_looked_up_in_parts(spark, monkeypatch):
+    draw = random.Random(6)
+    docs = spark.createDataFrame([(k, _prose(draw, 30), "en") for k in range(20)] + [(20, "", "en"), (21, "é", None)], "doc_id long, text string, lang string")
+    bits = lambda: [r.bits for r in judged(docs).orderBy("doc_id").collect()]
+    whole = bits()
+    monkeypatch.setattr(quality_rules, "PART", 200)
+    assert bits() == pytest.approx(whole)
 
 
 def test_empty_table(spark):

@@ -50,11 +50,12 @@ def test_model_is_a_distribution(spark):
     assert [r[-1] for r in sums] == pytest.approx([1] * len(sums))
 
 
-#: Words of made-up texts: scripts beyond ASCII.
+#: Words of made-up texts: scripts beyond ASCII, and a language whose ordinary texts are full of symbols and capitals.
 WORDS = {
     "ru": "кошка сидела на ковре пока собаки бежали через зелёные холмы и длинные реки",
     "el": "η γάτα καθόταν στο χαλί ενώ τα σκυλιά έτρεχαν πάνω από πράσινους λόφους",
     "zh": "猫坐在垫子上 狗跑过绿色的山 河流很长 我们今天去学校 他喜欢看书 天气很好",
+    "code": "IF(A|B) $SUM<10 #LOOP %MOD &REF *PTR END; CALL(X) <TAG> $ROW|COL",
 }
 
 

@@ -2,8 +2,9 @@
 
 A character model tells ordinary prose from markup, lists and noise. It is an n-gram
 model with modified Kneser-Ney smoothing over the characters of any script, one per
-language, counted by Spark. Only texts with an ordinary share of symbols and capitals have weight,
-so that markup does not become part of the language; and an n-gram that a single text holds is no evidence that the text reads like
+language, counted by Spark over all texts. Texts with far more symbols or capitals than is
+usual in their language weigh less, so that markup does not become part of the
+language; and an n-gram that a single text holds is no evidence that the text reads like
 others. The bits of every n-gram are looked up by its 64-bit hash in sorted arrays. Texts outside
 their language's band of perplexities are rejected: too high is noise, too low is a
 repeated pattern.
@@ -27,8 +28,10 @@ ORDER = 4
 #: Characters of an n-gram, the last one being c1.
 CHARS = [f"c{k}" for k in range(ORDER, 0, -1)]
 SYMBOLS = "#*$%&|<>"
-#: Largest shares, in percent of a text's characters, of symbols and of capitals in the texts that teach the model.
-MOST_SYMBOLS, MOST_CAPITALS = 1, 10
+#: A text has full weight up to so many percent of symbols and of capitals more than its language's median text.
+MORE_SYMBOLS, MORE_CAPITALS = 1, 10
+#: With k times that share, its weight is k ** -FALL.
+FALL = 4
 #: N-grams whose bits a task holds at once, 100 MB; a larger model is looked up part by part.
 PART = 1 << 23
 #: Bytes of text that a task works on at once.
@@ -80,6 +83,19 @@ def _keys(points: np.ndarray, at: np.ndarray, langs: list[str | None]) -> tuple[
     return join_hashes(first ^ np.repeat(salts, np.diff(at)), second), first, second
 
 
+def _usual(docs: DataFrame) -> dict[str, tuple[float, float]]:
+    """Percent of symbols and of capitals in the median text of each language; the null language is the empty string."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(batch, most=SLICE)):
+            shares = map(pa.array, _shares(*_characters(part["text"])))
+            yield pa.RecordBatch.from_arrays([part["lang"], *shares], ["lang", "symbols", "capitals"])
+
+    middle = [F.percentile_approx(c, 0.5, 1000) for c in ("symbols", "capitals")]
+    found = docs.select("text", "lang").where("text <> ''").mapInArrow(measure, "lang string, symbols double, capitals double")
+    return {name: (a, b) for name, a, b in found.groupBy(F.coalesce("lang", F.lit(""))).agg(*middle).collect()}
+
+
 def _shares(points: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Percent of symbols and of capitals among each text's characters."""
     symbols = IS_SYMBOL[np.minimum(points, 255)]
@@ -88,6 +104,7 @@ def _shares(points: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def _counted(docs: DataFrame) -> DataFrame:
     """All n-grams of all texts: ``key``, ``lang``, characters, count ``n``, weight, and the least and greatest hash of the texts that hold it."""
+    usual = _usual(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, most=SLICE)):
@@ -95,7 +112,8 @@ def _counted(docs: DataFrame) -> DataFrame:
             if not len(points):
                 continue
             langs = part["lang"].to_pylist()
-            weights = (np.column_stack(_shares(points, at)) <= [MOST_SYMBOLS, MOST_CAPITALS]).all(1).astype(float)
+            most = np.array([usual.get(x or "", (0, 0)) for x in langs]) + [MORE_SYMBOLS, MORE_CAPITALS]
+            weights = np.minimum(1, (most / np.maximum(np.column_stack(_shares(points, at)), 1e-9)).min(1)) ** FALL
             data, ends = text_bytes(part["text"])
             marks = hash_spans(data, ends[:-1], ends[1:], fold=False).view(np.int64)
             keys, first, second = _keys(points, at, langs)

@@ -26,10 +26,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; documents without an id stay."""
-    copies = stored(near_duplicate_components(docs).where("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    few = copies.count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(copies) if few else copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates, one with the smallest id; documents without an id stay.
+
+    Rows of equal id and text are copies as well; rows that share only the id are different documents.
+    """
+    keyed = docs.withColumn("row_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    groups = near_duplicate_components(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    rows = keyed.where("row_key IS NOT NULL").groupBy("row_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    rows = stored(rows.join(groups, "row_key"), "rows")
+    first = rows.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key", "n")).alias("first")).select("first.row_key", "first.n")
+    repeated = first.where("n > 1").select("row_key", F.lit(True).alias("repeated"))
+    copies = rows.join(first, "row_key", "left_anti").select("row_key", F.lit(False).alias("repeated"))
+    out = stored(copies.union(repeated), "copies")
+    sent = F.broadcast if out.count() <= BROADCAST_IDS else lambda keys: keys
+    once = keyed.join(sent(out.where("repeated")), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return keyed.join(sent(out), "row_key", "left_anti").select(*docs.columns).union(once.select(*docs.columns))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -26,3 +26,12 @@ def test_stages(spark):
     assert kept[3] <= kept[2] and kept[4] == kept[3]
     assert docs.count() == before.count() > len(kept[3])
     assert before.where("text LIKE '%0123456789abcdef%' OR n_chars <> length(text)").count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    draw = random.Random(9)
+    one, two, three, four = (" ".join(str(draw.randrange(10**6)) for _ in range(40)) for _ in range(4))
+    rows = [(1, one), (1, one), (1, one), (2, one), (3, two), (4, two), (4, three), (5, three + " end"), (6, ""), (6, ""), (7, None), (None, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (3, two), (4, three), (6, ""), (7, None), (None, four)], key=str)

@@ -1,18 +1,22 @@
 """Headered CSV exports of the run log, learner attempts and catalogue, read into their typed tables.
 
 Columns are taken by header name, so order and extra columns do not matter.
-Quoted fields may hold commas, doubled quotes and line breaks (the reader runs in
-multi-line mode, which reads each file as one split; exports should therefore
-be written as many files). A whole field equal to one of the standard
-missing-value tokens becomes NULL; booleans written True/False, 1/0 or 1.0/0.0
-are restored. The result then goes through the same typing as the parquet load.
+Quoted fields may hold commas, doubled quotes and line breaks. Files are read as
+plain lines by as many tasks as their size calls for. A line begins a record if
+the quotes before it in the file are even in number, which each split counts for itself and
+corrects by the splits before it; only records of several lines are then put together.
+A whole field equal to one of the standard missing-value tokens becomes NULL;
+booleans written True/False, 1/0 or 1.0/0.0 are restored. The result then goes
+through the same typing as the parquet load.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,27 +59,52 @@ def _typed_field(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BooleanType):
         return _boolean(c)
     if isinstance(dtype, (T.IntegerType, T.LongType)):
-        # Integers may be exported as floats ('3.0'); only those pass through a double.
+        # Integers may be exported as floats: '3.0' keeps every digit, '1e+16' passes through a double.
         number = c.try_cast("double")
-        return F.coalesce(c.try_cast(dtype), F.when(number % 1 == 0, number.try_cast(dtype)))
+        whole = F.regexp_replace(c, r"^(\s*[+-]?[0-9]+)\.0*\s*$", "$1").try_cast(dtype)
+        return F.coalesce(whole, F.when(number % 1 == 0, number.try_cast(dtype)))
     if isinstance(dtype, T.DoubleType):
         return c.try_cast("double")
     return c
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType, typed: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("quote", '"')
-        .option("inferSchema", False)
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of the files, headers included, as ``value``: its lines as they stand in the file."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    lines = lines.select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        (F.length(F.regexp_replace("value", '[^"]', "")) % 2).alias("odd"),
     )
+    in_split = Window.partitionBy("file", "split").orderBy("line")
+    # whether quotes are open before the line if none are at the split's begin, and how many lines so far are alike
+    lines = lines.withColumn("turned", (F.sum("odd").over(in_split) - F.col("odd")) % 2)
+    alike = [F.sum((F.col("turned") == k).cast("long")).over(in_split).alias(f"lines_{k}") for k in (0, 1)]
+    lines = lines.select("*", *alike)
+
+    starts = F.when(F.col("open") == 0, F.col("lines_0")).otherwise(F.col("lines_1"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("file", "split").agg(F.sum("odd").alias("odd"), F.max("lines_0").alias("lines_0"), F.max("lines_1").alias("lines_1"))
+    splits = splits.withColumn("open", F.coalesce(F.sum("odd").over(earlier), F.lit(0)) % 2)
+    last = F.last(F.when(starts > 0, F.struct("split", starts.alias("number"))), ignorenulls=True).over(earlier)
+    splits = splits.select("file", "split", "open", last.alias("unfinished"))
+
+    lines = lines.join(splits, ["file", "split"])
+    one_line = (F.col("turned") == F.col("open")) & (F.col("odd") == 0)
+    record = F.when(starts > 0, F.struct("split", starts.alias("number"))).otherwise(F.col("unfinished"))
+    parts = F.array_sort(F.collect_list(F.struct("split", "line", "value")))
+    joined = lines.where(~one_line).groupBy("file", record.alias("record")).agg(F.array_join(F.transform(parts, lambda p: p["value"]), "\n").alias("value"))
+    return lines.where(one_line).select("value").union(joined.select("value")).select(F.regexp_replace("value", "^\ufeff|\r$", "").alias("value"))
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType, typed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    options = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    header = spark.read.options(header=True, **options).csv(path).columns
+    fields = ", ".join("`" + name.replace("`", "``") + "` string" for name in header)
+    parsed = F.from_csv("value", fields, options | {"multiLine": "true", "emptyValue": ""})
+    raw = _records(spark, path).where("value <> ''").select(parsed.alias("r")).select("r.*")
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path}: missing required columns {missing}")
@@ -84,7 +113,8 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, typed: Callable[
         field = F.col(f"`{f.name}`")
         nulled = F.when(~field.isin(NA_TOKENS), field)
         cols.append(_typed_field(nulled, f.dataType).alias(f.name))
-    return typed(raw.select(*cols))
+    is_header = [F.col(f"`{f.name}`").eqNullSafe(F.lit(f.name)) for f in schema.fields]  # each file repeats it
+    return typed(raw.where(~reduce(and_, is_header)).select(*cols))
 
 
 def read_runs_csv(spark: SparkSession, path: str) -> DataFrame:

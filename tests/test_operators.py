@@ -152,16 +152,35 @@ def test_logistic_matches_gradient_condition(spark):
     assert np.max(np.abs(grad)) < 1e-6
 
 
-def test_spark_ml_fallback_matches_local_fit(spark, monkeypatch):
-    import tutorscope.operators.classification as C
-
+def _dense_logistic(x, y, c):
+    """Balanced L2 logistic fit by plain Newton steps over all rows."""
+    x = np.column_stack([np.ones(len(y)), x])
+    w = c * np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (1 - y).sum()))
+    b, ridge = np.zeros(x.shape[1]), np.append(0.0, np.ones(x.shape[1] - 1))
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ b))
+        b -= np.linalg.solve(x.T @ (x * (w * p * (1 - p))[:, None]) + np.diag(ridge), x.T @ (w * (p - y)) + ridge * b)
+    return b
+
+
+def test_logistic_fits_of_several_models_match_numpy(spark):
     rng = np.random.default_rng(4)
-    rows = [(float(rng.integers(0, 6)), float(rng.integers(0, 2)), int(rng.random() < 0.6)) for _ in range(600)]
-    df = spark.createDataFrame(rows, "a double, b double, y int")
-    local = C.fit_balanced_logistic(df, ["a", "b"], "y", [0.5])[(None, 0.5)]
-    monkeypatch.setattr(C, "LOCAL_SOLVE_LIMIT", 0)
-    distributed = C.fit_balanced_logistic(df, ["a", "b"], "y", [0.5])[(None, 0.5)]
-    assert distributed == pytest.approx(local, rel=1e-4, abs=1e-6)
+    x = np.column_stack([rng.integers(0, 50, 900) / 7, rng.integers(0, 2, 900), rng.normal(size=900)])
+    y = (rng.random(900) < 1 / (1 + np.exp(1 - x[:, 0] + 2 * x[:, 2]))).astype(int)
+    model = rng.integers(0, 3, 900)
+    df = spark.createDataFrame([(*map(float, a), int(b), f"m{m}") for a, b, m in zip(x, y, model)], "a double, b double, c double, y int, m string")
+    got = fit_balanced_logistic(df, ["a", "b", "c"], "y", [0.01, 50.0], model_col="m")
+    assert len(got) == 6
+    for (m, c), b in got.items():
+        own = model == int(m[1:])
+        assert b == pytest.approx(_dense_logistic(x[own], y[own], c), rel=1e-6, abs=1e-9)
+
+
+def test_logistic_of_one_class_or_no_rows_ends(spark):
+    df = spark.createDataFrame([(1.0, 1), (2.0, 1)], "a double, y int")
+    b0, b1 = fit_balanced_logistic(df, ["a"], "y", [1.0])[(None, 1.0)]
+    assert 1 / (1 + np.exp(-b0 - b1)) > 0.99
+    assert fit_balanced_logistic(df.where("a > 5"), ["a"], "y", [1.0]) == {}
 
 
 def test_ols_matches_numpy(spark):
@@ -192,17 +211,21 @@ def test_split_quotas_and_determinism(spark):
         assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
 
 
-def test_tuning_paths_agree(spark, data_root, monkeypatch):
+def test_tuning_matches_numpy(spark, data_root):
     import os
 
     from tutorscope.plans import interactions as I
 
-    inter = I.interactions_at(spark, os.path.join(data_root, "sf0.001"))
-    local = I.accuracy_model(inter)
-    monkeypatch.setattr(I, "LOCAL_SOLVE_LIMIT", 0)
-    distributed = I.accuracy_model(inter)
-    assert local["c"] == distributed["c"]
-    assert local["coefficients"] == pytest.approx(distributed["coefficients"], rel=1e-6, abs=1e-9)
-    a = {r["c"]: r["mean_auc"] for r in local["cv"].collect()}
-    b = {r["c"]: r["mean_auc"] for r in distributed["cv"].collect()}
-    assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k], abs=1e-9) for k in a)
+    model = I.accuracy_model(I.interactions_at(spark, os.path.join(data_root, "sf0.001")))
+    train = model["scaled"].where("split = 'train'").toPandas()
+    x, y, fold = train[["difficulty_z", "hint_z"]].to_numpy(), train["label"].to_numpy(), train["fold"].to_numpy()
+    for r in model["cv"].collect():
+        aucs = []
+        for f in range(I.FOLDS):
+            b = _dense_logistic(x[fold != f], y[fold != f], r.c)
+            score = np.round(x[fold == f] @ b[1:], 9)
+            pos, neg = score[y[fold == f] == 1], score[y[fold == f] == 0]
+            aucs.append(((pos[:, None] > neg) + 0.5 * (pos[:, None] == neg)).mean())
+        assert r.mean_auc == pytest.approx(np.mean(aucs), abs=1e-6)
+        assert r.chosen == (r.c == model["c"])
+    assert model["coefficients"] == pytest.approx(_dense_logistic(x, y, model["c"]), rel=1e-6)

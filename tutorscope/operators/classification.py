@@ -3,9 +3,8 @@
 The model is fitted on sufficient statistics: the data is first reduced, in
 Spark, to one row per (model, distinct feature vector, label) with its row
 count. The weighted objective over those rows equals the objective over the raw
-rows, so no raw row is revisited while iterating. When the reduced table is
-small (at most LOCAL_SOLVE_LIMIT rows, checked by fetching at most one row more) Newton's method runs on it directly; otherwise the
-same objective is handed to ``pyspark.ml`` LogisticRegression with row weights.
+rows, so no raw row is revisited while iterating. Each Newton step of all models
+is one aggregation over that table; the driver sees a few sums per model.
 """
 
 from __future__ import annotations
@@ -17,74 +16,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tutorscope.operators.ordering import running_sum
+from tutorscope.sources.store import reliable_checkpoint
 
-# Largest reduced table (distinct feature vectors × labels) solved on the driver.
-LOCAL_SOLVE_LIMIT = 100_000
-
-
-def _newton(x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float) -> np.ndarray:
-    """Minimise ½‖b[1:]‖² + c·Σ w·logloss for design ``x`` with a leading ones column."""
-    b = np.zeros(x.shape[1])
-    pen = np.ones(x.shape[1])
-    pen[0] = 0.0
-
-    def objective(beta: np.ndarray) -> float:
-        z = x @ beta
-        loss = np.logaddexp(0.0, z) - y * z
-        return 0.5 * float(np.sum(pen * beta * beta)) + c * float(np.sum(w * loss))
-
-    current = objective(b)
-    for _ in range(200):
-        z = x @ b
-        p = 1.0 / (1.0 + np.exp(-z))
-        grad = pen * b + c * (x.T @ (w * (p - y)))
-        hess = np.diag(pen) + c * (x.T * (w * p * (1 - p))) @ x
-        step = np.linalg.lstsq(hess, grad, rcond=None)[0]
-        t = 1.0
-        while True:
-            cand = b - t * step
-            val = objective(cand)
-            if val <= current + 1e-14 * max(1.0, abs(current)) or t < 1e-10:
-                break
-            t *= 0.5
-        b, previous, current = cand, current, val
-        if np.max(np.abs(t * step)) < 1e-12 or abs(previous - current) <= 1e-15 * max(1.0, abs(current)):
-            break
-    return b
-
-
-def balanced_weights(y: np.ndarray, cnt: np.ndarray) -> np.ndarray:
-    """Row weights ``count · n / (2·n_label)`` of the balanced objective."""
-    n = cnt.sum()
-    n1 = cnt[y == 1].sum()
-    n0 = n - n1
-    return cnt * np.where(y == 1, n / (2 * n1) if n1 else 0.0, n / (2 * n0) if n0 else 0.0)
-
-
-def fit_counts(x: np.ndarray, y: np.ndarray, cnt: np.ndarray, c: float) -> list[float]:
-    """The balanced L2 logistic fit on a reduced table: ``x`` has no ones column."""
-    design = np.column_stack([np.ones(len(y)), x])
-    return [float(v) for v in _newton(design, y, balanced_weights(y, cnt), c)]
-
-
-def auc_from_counts(score: np.ndarray, y: np.ndarray, cnt: np.ndarray) -> float | None:
-    """Exact ROC AUC (ties count one half) of rows given as (score, label, count)."""
-    order = np.argsort(score, kind="stable")
-    score, y, cnt = score[order], y[order], cnt[order]
-    pos_total, neg_total = cnt[y == 1].sum(), cnt[y == 0].sum()
-    if pos_total == 0 or neg_total == 0:
-        return None
-    u, neg_below, i = 0.0, 0.0, 0
-    while i < len(score):
-        j = i
-        while j < len(score) and score[j] == score[i]:
-            j += 1
-        pos = cnt[i:j][y[i:j] == 1].sum()
-        neg = cnt[i:j][y[i:j] == 0].sum()
-        u += pos * (neg_below + 0.5 * neg)
-        neg_below += neg
-        i = j
-    return float(u / (pos_total * neg_total))
+#: A fit ends with the step whose largest move is below this; the next would be about its square.
+LAST_STEP = 1e-4
+
+
+def _derivatives(
+    rows: DataFrame, features: Sequence[str], label: str, model: str, tried: dict[tuple, tuple[float, np.ndarray]]
+) -> dict[tuple, tuple[float, np.ndarray, np.ndarray]]:
+    """Weighted loss, gradient and Hessian of every tried fit, keyed like ``tried`` by (model, C).
+
+    ``tried`` gives each fit's weight of a positive row, that of a negative one, and its coefficients.
+    """
+    keys = list(tried)
+    fits = rows.sparkSession.createDataFrame(
+        [(i, k[0], positive, negative, b.tolist()) for i, (k, (positive, negative, b)) in enumerate(tried.items())],
+        f"_fit int, {model} {rows.schema[model].dataType.simpleString()}, _positive double, _negative double, _b array<double>",
+    )
+    x = [F.lit(1.0), *[F.col(f).cast("double") for f in features]]
+    y = F.col(label).cast("double")
+    pairs = [(i, j) for i in range(len(x)) for j in range(i + 1)]
+    scored = rows.join(F.broadcast(fits), model).select(
+        "_fit",
+        *[v.alias(f"_x{i}") for i, v in enumerate(x)],
+        y.alias("_y"),
+        (F.col("_cnt") * F.when(y == 1, F.col("_positive")).otherwise(F.col("_negative"))).alias("_w"),
+        sum(F.col("_b")[i] * v for i, v in enumerate(x)).alias("_z"),
+    )
+    p = 1 / (1 + F.exp(-F.col("_z")))
+    loss = F.log1p(F.exp(-F.abs("_z"))) + F.greatest(F.col("_z"), F.lit(0.0)) - F.col("_y") * F.col("_z")
+    sums = scored.withColumns({"_off": F.col("_w") * (p - F.col("_y")), "_bend": F.col("_w") * p * (1 - p)}).groupBy("_fit").agg(
+        F.sum(F.col("_w") * loss),
+        *[F.sum(F.col("_off") * F.col(f"_x{i}")) for i in range(len(x))],
+        *[F.sum(F.col("_bend") * F.col(f"_x{i}") * F.col(f"_x{j}")) for i, j in pairs],
+    )
+    out = {}
+    for fit, total, *rest in sums.collect():
+        hessian = np.zeros((len(x), len(x)))
+        for (i, j), v in zip(pairs, rest[len(x) :]):
+            hessian[i, j] = hessian[j, i] = v
+        out[keys[fit]] = total, np.array(rest[: len(x)]), hessian
+    return out
 
 
 def fit_balanced_logistic(
@@ -94,73 +67,42 @@ def fit_balanced_logistic(
     c_values: Sequence[float],
     model_col: str | None = None,
     count_col: str | None = None,
+    start: Sequence[float] | None = None,
 ) -> dict:
     """Fit the balanced-weight L2 logistic objective for each model and each C.
 
     Minimises ``½‖b‖² + C·Σ wᵢ·lossᵢ`` (intercept unpenalised) with class weights
     ``wᵢ = n / (2·n_label)`` computed over each model's own rows. ``model_col``
     names a column that splits the rows into independent fits (e.g. a fold);
-    ``count_col`` says how many rows each input row stands for. Returns
-    ``{(model, C): [intercept, *coefficients]}``.
+    ``count_col`` says how many rows each input row stands for; coefficients near
+    the result, given as ``start``, save steps. Returns ``{(model, C): [intercept, *coefficients]}``.
     """
-    key = [model_col] if model_col else []
+    model = model_col or "_model"
+    rows = df if model_col else df.withColumn(model, F.lit(0))
     weight = F.sum(count_col) if count_col else F.count(F.lit(1))
-    reduced = df.groupBy(*key, *features, label).agg(weight.alias("_cnt"))
-    pdf = reduced.limit(LOCAL_SOLVE_LIMIT + 1).toPandas()
-    if len(pdf) <= LOCAL_SOLVE_LIMIT:
-        models = sorted(pdf[model_col].unique()) if model_col else [None]
-        out = {}
-        for m in models:
-            part = pdf[pdf[model_col] == m] if model_col else pdf
-            y = part[label].to_numpy(dtype=float)
-            cnt = part["_cnt"].to_numpy(dtype=float)
-            x = part[list(features)].to_numpy(dtype=float)
-            for c in c_values:
-                out[(m, c)] = fit_counts(x, y, cnt, c)
-        return out
-    return _fit_with_spark_ml(reduced, features, label, c_values, model_col)
-
-
-def _fit_with_spark_ml(
-    reduced: DataFrame, features: Sequence[str], label: str, c_values: Sequence[float], model_col: str | None
-) -> dict:
-    """The same objective through ``pyspark.ml``: its loss is divided by Σw, so the
-    penalty becomes ``1 / (C·Σw)``; Σw equals the model's row count here."""
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-
-    if not model_col:
-        reduced = reduced.withColumn("_model", F.lit(0))
-    key = [model_col or "_model"]
-    # Class and model sizes come from small grouped counts joined back.
-    per_label = reduced.groupBy(*key, label).agg(F.sum("_cnt").alias("_nl"))
-    per_model = reduced.groupBy(*key).agg(F.sum("_cnt").alias("_n"))
-    weighted = (
-        reduced.join(per_label, [*key, label])
-        .join(per_model, key)
-        .withColumn("_w", F.col("_cnt") * F.col("_n") / (2 * F.col("_nl")))
-    )
-    assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(weighted)
-    models = [r[0] for r in assembled.select(*key).distinct().collect()]
-    out = {}
-    for m in models:
-        part = assembled.where(F.col(key[0]) == m)
-        n = part.agg(F.sum("_cnt")).first()[0]
-        for c in c_values:
-            lr = LogisticRegression(
-                featuresCol="_features",
-                labelCol=label,
-                weightCol="_w",
-                regParam=1.0 / (c * n),
-                elasticNetParam=0.0,
-                standardization=False,
-                fitIntercept=True,
-                tol=1e-10,
-                maxIter=1000,
-            )
-            fitted = lr.fit(part.withColumn(label, F.col(label).cast("double")))
-            out[(m if model_col else None, c)] = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
-    return out
+    rows = reliable_checkpoint(rows.groupBy(model, *features, label).agg(weight.alias("_cnt")))
+    labels = rows.groupBy(model).agg(F.sum(F.when(F.col(label) == 1, F.col("_cnt")).otherwise(0)), F.sum("_cnt")).collect()
+    weights = {m: (n / (2 * n1) if n1 else 0.0, n / (2 * (n - n1)) if n > n1 else 0.0) for m, n1, n in labels}
+
+    penalty = np.append(0.0, np.ones(len(features)))
+    at = {(m, c): np.array(start or [0.0] * len(penalty)) for m in weights for c in c_values}
+    steps = dict.fromkeys(at, np.zeros(len(penalty)))
+    best = dict.fromkeys(at, np.inf)
+    running = set(at)
+    while running:
+        found = _derivatives(rows, features, label, model, {k: (*weights[k[0]], at[k] - steps[k]) for k in running})
+        for k, (loss, gradient, hessian) in found.items():
+            b, c = at[k] - steps[k], k[1]
+            value = 0.5 * float(penalty @ b**2) + c * loss
+            if value > best[k] + 1e-12 * max(1.0, abs(best[k])):
+                steps[k] = steps[k] / 2  # overshot: try half the way
+                continue
+            gained, best[k], at[k] = best[k] - value, value, b
+            steps[k] = np.linalg.lstsq(np.diag(penalty) + c * hessian, penalty * b + c * gradient, rcond=None)[0]
+            if np.abs(steps[k]).max() < LAST_STEP or gained <= 1e-12 * max(1.0, abs(value)):
+                at[k] = b - steps[k]
+                running.discard(k)
+    return {(m if model_col else None, c): [float(x) for x in b] for (m, c), b in at.items()}
 
 
 def logistic_probability(features: Sequence[str], coefficients: Sequence[float]) -> Column:

@@ -2,7 +2,7 @@
 
 Both reduce the data by partial aggregation before anything is shuffled: a
 histogram to one count per (column, bin), a density curve to one count per
-(group, distinct value), and only those counts meet the fixed evaluation grid.
+(group, distinct value), and only those counts meet the points of the evaluation grid near them.
 The ranges of a histogram are one fetched row and enter its bins as literals.
 """
 
@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 from tutorscope.operators.ordering import ranked_values, with_group_figures
 from tutorscope.operators.quantiles import quantiles_of_ranks
+from tutorscope.sources.store import reliable_checkpoint
+
+#: Bandwidths from which on a value's share of a density, exp(-REACH**2 / 2), is lost in rounding.
+REACH = 9
 
 
 def histogram(df: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
@@ -79,27 +83,21 @@ def gaussian_density(df: DataFrame, value: str, by: str, points: int = 100) -> D
     stats = stats.withColumn("_g0", F.col("_mn") - 2 * F.col("_h")).withColumn(
         "_step", (F.col("_mx") - F.col("_mn") + 4 * F.col("_h")) / (points - 1)
     )
-    grid_x = F.col("_g0") + F.col("point") * F.col("_step")
-    z = (grid_x - F.col(value)) / F.col("_h")
-    norm = F.col("n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
-    # The group's figures are constant within the group, so they ride along as
-    # first() aggregates: the quantiles are computed once and the key stays narrow.
-    carried = ["n", "_h", "_g0", "_step", "q1", "median", "q3"]
-    contrib = (
-        with_group_figures(ranks, stats.select(by, *carried), [by])
-        .select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    stats = reliable_checkpoint(stats.select(by, "n", "_h", "_g0", "_step", "q1", "median", "q3"))
+    # Points farther than this from a value would get less than double precision shows.
+    reach = REACH * F.col("_h")
+    first = F.greatest(F.lit(0.0), F.ceil((F.col(value) - reach - F.col("_g0")) / F.col("_step"))).cast("int")
+    last = F.least(F.lit(points - 1.0), F.floor((F.col(value) + reach - F.col("_g0")) / F.col("_step"))).cast("int")
+    x = F.col("_g0") + F.col("point") * F.col("_step")
+    z = (x - F.col(value)) / F.col("_h")
+    heights = (
+        with_group_figures(ranks, stats.select(by, "_h", "_g0", "_step"), [by])
+        .select("*", F.explode(F.when(first <= last, F.sequence(first, last))).alias("point"))
         .groupBy(by, "point")
-        .agg(
-            F.sum(F.col("_count") * F.exp(-0.5 * z * z) / norm).alias("density"),
-            *[F.first(c).alias(c) for c in carried],
-        )
+        .agg(F.sum(F.col("_count") * F.exp(-0.5 * z * z)).alias("_height"))
     )
-    return contrib.select(
-        by,
-        F.col("point").cast("int").alias("point"),
-        grid_x.alias("x"),
-        "density",
-        "q1",
-        "median",
-        "q3",
+    grid = stats.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    norm = F.col("n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
+    return grid.join(heights, [by, "point"], "left").select(
+        by, "point", x.alias("x"), (F.coalesce("_height", F.lit(0.0)) / norm).alias("density"), "q1", "median", "q3"
     )

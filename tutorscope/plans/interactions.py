@@ -14,11 +14,8 @@ from pyspark.sql import functions as F
 
 from tutorscope.functions.columns import round_half_even
 from tutorscope.operators.classification import (
-    LOCAL_SOLVE_LIMIT,
-    auc_from_counts,
     binary_metrics,
     fit_balanced_logistic,
-    fit_counts,
     log_loss,
     logistic_probability,
     roc_auc,
@@ -323,14 +320,10 @@ def accuracy_model(inter: DataFrame) -> dict:
         "label",
     )
     zf = ["difficulty_z", "hint_z"]
-    train_counts = (
+    train_counts = reliable_checkpoint(
         scaled.where(F.col("split") == "train").groupBy("fold", *zf, "label").agg(F.count(F.lit(1)).alias("cnt"))
     )
-    local = train_counts.limit(LOCAL_SOLVE_LIMIT + 1).toPandas()
-    if len(local) <= LOCAL_SOLVE_LIMIT:
-        cv_rows, best_c, final = _tune_locally(local, zf)
-    else:
-        cv_rows, best_c, final = _tune_with_spark(spark, reliable_checkpoint(train_counts), zf)
+    cv_rows, best_c, final = _tune(spark, train_counts, zf)
     cv_table = spark.createDataFrame(
         [(float(c), auc, c == best_c) for c, auc in cv_rows], "c double, mean_auc double, chosen boolean"
     )
@@ -357,33 +350,11 @@ def _choose(cv_rows: list[tuple[float, float | None]]) -> float:
     return C_VALUES[0] if best_c is None else best_c
 
 
-def _tune_locally(counts, zf: list[str]):
-    """Cross-validate and refit on the collected (fold, features, label, count) table.
+def _tune(spark: SparkSession, train_counts: DataFrame, zf: list[str]) -> tuple[list[tuple[float, float | None]], float, list[float]]:
+    """Mean AUC of every C over the folds, the chosen C, and the fit on all rows with it.
 
-    A fold with one class has no AUC and is left out of the mean.
+    ``train_counts`` has a row per fold, feature vector and label. A fold with one class has no AUC and is left out of the mean.
     """
-    import numpy as np
-
-    fold = counts["fold"].to_numpy()
-    x = counts[zf].to_numpy(dtype=float)
-    y = counts["label"].to_numpy(dtype=float)
-    cnt = counts["cnt"].to_numpy(dtype=float)
-    cv_rows = []
-    for c in C_VALUES:
-        aucs = []
-        for f in range(FOLDS):
-            fit_rows, held = fold != f, fold == f
-            b = fit_counts(x[fit_rows], y[fit_rows], cnt[fit_rows], c)
-            score = 1.0 / (1.0 + np.exp(-(b[0] + x[held] @ np.array(b[1:]))))
-            aucs.append(auc_from_counts(score, y[held], cnt[held]))
-        known = [a for a in aucs if a is not None]
-        cv_rows.append((c, float(np.mean(known)) if known else None))
-    best_c = _choose(cv_rows)
-    return cv_rows, best_c, fit_counts(x, y, cnt, best_c)
-
-
-def _tune_with_spark(spark: SparkSession, train_counts: DataFrame, zf: list[str]):
-    """The same tuning when the count table is too large to collect."""
     # Each fold's model trains on the other folds' rows.
     per_model = train_counts.select(
         F.explode(F.filter(F.sequence(F.lit(0), F.lit(FOLDS - 1)), lambda m: m != F.col("fold"))).alias("model"),
@@ -398,10 +369,12 @@ def _tune_with_spark(spark: SparkSession, train_counts: DataFrame, zf: list[str]
         "_p", 1.0 / (1.0 + F.exp(-(F.col("b0") + F.col("b1") * F.col(zf[0]) + F.col("b2") * F.col(zf[1]))))
     )
     aucs = roc_auc(held, "label", "_p", by=["c", "fold"], count_col="cnt")
-    cv_rows = [(r["c"], r["mean_auc"]) for r in aucs.groupBy("c").agg(F.avg("auc").alias("mean_auc")).collect()]
+    means = {r["c"]: r["mean_auc"] for r in aucs.groupBy("c").agg(F.avg("auc").alias("mean_auc")).collect()}
+    cv_rows = [(c, means.get(c)) for c in C_VALUES]
     best_c = _choose(cv_rows)
-    final = fit_balanced_logistic(train_counts, zf, "label", [best_c], count_col="cnt")[(None, best_c)]
-    return sorted(cv_rows), best_c, final
+    near = [sum(b) / FOLDS for b in zip(*(beta for (_, c), beta in fits.items() if c == best_c))]
+    final = fit_balanced_logistic(train_counts, zf, "label", [best_c], count_col="cnt", start=near).get((None, best_c), [0.0] * (1 + len(zf)))
+    return cv_rows, best_c, final
 
 
 def model_coefficients(spark: SparkSession, model: dict) -> DataFrame:

@@ -1,12 +1,13 @@
 """Reports, stores and streams on the small and odd tables."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from tutorscope.plans import corpus, datasets, interactions, problem_bank, runs
-from tutorscope.sources.store import read_table
+from tutorscope.sources.store import outdated_versions, read_table
 from tutorscope.sources.tables import corpus_splits, table_path
 from tutorscope.streaming import live
 
@@ -48,6 +49,11 @@ def test_reports_store_and_replace(spark, odd, scratch):
     runs.runs_report(spark, table_path(odd, "pipeline_runs"), out)
     assert read_table(spark, out, "runs_overview").collect() == first
     assert read_table(spark, out, "top_errors").count() <= 10
+    old = outdated_versions(spark, out).collect()
+    assert len({r["run_id"] for r in old}) == 1 and {"runs_overview", "top_errors"} <= {r["table"] for r in old}
+    for r in old:
+        shutil.rmtree(r["path"])
+    assert read_table(spark, out, "runs_overview").collect() == first
 
 
 def test_refresh_reports_each_dataset(spark, data_root, scratch):
@@ -111,6 +117,34 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, data_root, scratc
         assert got[k][1] == pytest.approx(s) and got[k][2] == pytest.approx(t)
 
 
+def test_daily_batches_store_only_what_they_change(spark, data_root, scratch):
+    small = os.path.join(data_root, "sf0.001")
+    raw = spark.read.parquet(table_path(small, "interactions")).where("timestamp < '2025-01-20'")
+    source, root = os.path.join(scratch, "incoming"), os.path.join(scratch, "store")
+    stored = lambda: spark.read.parquet(f"{root}/{live.DAY_BUCKETS}/*")
+
+    def arrive(name, rows):
+        rows.coalesce(1).write.parquet(os.path.join(source, name))
+        live.daily_accuracy_stream(spark, source + "/*", root, os.path.join(scratch, "progress")).awaitTermination()
+        return {r["day"]: r["attempts"] for r in live.read_daily_accuracy(spark, root).collect()}
+
+    early = raw.where("timestamp < '2025-01-15'")
+    arrive("a", early)
+    before = stored().count()
+    # later attempts, one late one and a re-delivery of all early ones
+    late = early.limit(1).withColumn("interaction_id", F.lit(-1).cast("long"))
+    got = arrive("b", raw.where("timestamp >= '2025-01-15'").union(late).union(early))
+    changed = raw.where("timestamp >= '2025-01-15'").union(late).select(F.to_date("timestamp"), F.pmod(F.xxhash64("user_id"), F.lit(live.LEARNER_BUCKETS)))
+    assert stored().count() - before == changed.distinct().count()
+    everything = raw.union(late).groupBy(F.to_date("timestamp")).agg(F.count_distinct("interaction_id"))
+    assert got == {r[0]: r[1] for r in everything.collect()}
+
+    wanted = sorted(map(tuple, live.read_daily_accuracy(spark, root).collect()))
+    for file in live.fold_daily_accuracy(spark, root):
+        os.remove(file.removeprefix("file://"))
+    assert sorted(map(tuple, live.read_daily_accuracy(spark, root).collect())) == wanted
+
+
 def test_overview_documents_parse_to_the_overviews(spark, data_root):
     import json
 

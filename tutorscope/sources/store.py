@@ -5,7 +5,8 @@ A table lives under ``<root>/<name>/``. Each write goes to a fresh version folde
 one commit record under ``<root>/commits/`` name them all. Readers take each
 table's newest committed version. So an interrupted or failed report leaves
 nothing visible, a rerun simply commits a newer version, and nothing is ever
-deleted or appended to: old versions stay until a retention policy removes them.
+deleted or appended to: old versions stay until their owner deletes what
+``outdated_versions`` lists.
 
 Run ids sort by time, so "newest" needs no clock agreement beyond the writer's.
 """
@@ -15,7 +16,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -67,6 +68,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}/data/run={run_id}")
 
 
+def outdated_versions(spark: SparkSession, root: str, keep: int = 1) -> DataFrame:
+    """``table``, ``run_id`` and ``path`` of all committed versions but the newest ``keep`` of each table.
+
+    Nothing here deletes them: the owner of the store does, once no reader uses them any more.
+    """
+    newest_first = Window.partitionBy("table").orderBy(F.desc("run_id"))
+    commits = spark.read.schema("table string, run_id string").json(f"{root}/commits/*").distinct()
+    old = commits.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") > keep)
+    return old.select("table", "run_id", F.concat(F.lit(f"{root}/"), "table", F.lit("/data/run="), "run_id").alias("path"))
+
+
 def published(df: DataFrame, name: str) -> DataFrame:
     """Store ``df`` as the newest version of table ``name`` among the shared results, and return what was stored."""
     spark, run_id = df.sparkSession, new_run_id()

@@ -6,8 +6,9 @@ arrival order, so their dedupe remembers every run id; the daily figures accept
 rows up to a lateness bound, so their dedupe state only spans that bound
 (``dropDuplicatesWithinWatermark``). Progress is checkpointed in
 the given folder: a restart resumes after the last committed batch, neither
-losing nor double-counting rows. After each batch the result table is committed
-as a new version in the result store (see ``sources.store``).
+losing nor double-counting rows. Run statistics are few rows, so each batch commits them
+as a new version in the result store (see ``sources.store``). Days are many, so a batch
+only adds the figures that it changed, and readers take the newest of each.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tutorscope.sources.store import commit_run, read_table, stage_table
+from tutorscope.sources.store import commit_run, new_run_id, read_table, shared_folder, stage_table
 from tutorscope.sources.tables import RAW_INTERACTIONS, RAW_RUNS, type_interactions, type_runs
 
 LATENESS = "30 days"
@@ -84,7 +85,7 @@ def run_model_stats_stream(spark: SparkSession, source: str, root: str, checkpoi
 
 DAY_STATE = "attempts long, acc_sum double, acc_n long, users array<bigint>"
 BUCKET_OUT = "day date, bucket int, attempts long, learners long, acc_sum double, acc_n long"
-DAY_OUT = "day date, attempts long, learners long, avg_accuracy double"
+DAY_BUCKETS = "interactions_stream_day_buckets"
 # Learners of one day are spread over this many state keys by a hash of user_id,
 # so no single state holds a whole busy day.
 LEARNER_BUCKETS = 64
@@ -131,9 +132,8 @@ def daily_accuracy_stream(spark: SparkSession, source: str, root: str, checkpoin
 
     Attempts count on the date of their own time; rows up to LATENESS behind the
     newest time seen still count. Each attempt counts once however often it is
-    delivered. State is kept per (day, learner bucket); after each batch the
-    changed buckets replace their stored rows and the per-day figures are summed
-    from the buckets, whose learner sets are disjoint.
+    delivered. State is kept per (day, learner bucket), and each batch adds the rows of the
+    buckets that it changed; ``read_daily_accuracy`` sums up the newest ones.
     """
     # Ship the state function by value so Python workers need not have this
     # package installed.
@@ -150,26 +150,10 @@ def daily_accuracy_stream(spark: SparkSession, source: str, root: str, checkpoin
     updated = keyed.groupBy("day", "bucket").applyInPandasWithState(
         _update_day, BUCKET_OUT, DAY_STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
-    tag = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    buckets_name = "interactions_stream_day_buckets"
-    name = "interactions_stream_daily_accuracy"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        try:
-            previous = read_table(spark_, root, buckets_name)
-        except FileNotFoundError:
-            previous = spark_.createDataFrame([], BUCKET_OUT)
-        merged = previous.join(batch.select("day", "bucket"), ["day", "bucket"], "left_anti").unionByName(batch)
-        run_id = f"{batch_id:012d}-{tag}"
-        bucket_path = stage_table(merged, root, buckets_name, run_id)
-        days = spark_.read.parquet(bucket_path).groupBy("day").agg(
-            F.sum("attempts").alias("attempts"),
-            F.sum("learners").alias("learners"),
-            F.try_divide(F.sum("acc_sum"), F.sum("acc_n")).alias("avg_accuracy"),
-        )
-        stage_table(days, root, name, run_id)
-        commit_run(spark_, root, [buckets_name, name], run_id, name)
+        # a batch that runs again after a stop adds equal rows, which change nothing
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.parquet(f"{root}/{DAY_BUCKETS}/{new_run_id()}")
 
     return (
         updated.writeStream.outputMode("update")
@@ -180,6 +164,32 @@ def daily_accuracy_stream(spark: SparkSession, source: str, root: str, checkpoin
     )
 
 
+def _newest_buckets(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+    """The newest row of every (day, learner bucket), and all files that hold rows."""
+    stored = spark.read.schema(f"{BUCKET_OUT}, batch long").parquet(f"{root}/{DAY_BUCKETS}/*")
+    newest = stored.groupBy("day", "bucket").agg(F.max_by(F.struct(*stored.columns), "batch").alias("r")).select("r.*")
+    return newest, stored.inputFiles()
+
+
+def read_daily_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts, distinct learners and mean accuracy per day, as of the last finished batch."""
+    return _newest_buckets(spark, root)[0].groupBy("day").agg(
+        F.sum("attempts").alias("attempts"),
+        F.sum("learners").alias("learners"),  # the buckets' learners are disjoint
+        F.try_divide(F.sum("acc_sum"), F.sum("acc_n")).alias("avg_accuracy"),
+    )
+
+
+def fold_daily_accuracy(spark: SparkSession, root: str) -> list[str]:
+    """Store the newest figures of all days together, and return the files that this makes superfluous.
+
+    To be run now and then beside the stream; the caller deletes the returned files once no reader uses them.
+    """
+    newest, files = _newest_buckets(spark, root)
+    newest.write.parquet(f"{root}/{DAY_BUCKETS}/{new_run_id()}")
+    return files
+
+
 def run_model_stats(spark: SparkSession, source: str, root: str) -> DataFrame:
     """Run the run-statistics stream over what is available and return its result."""
     q = run_model_stats_stream(spark, source, root, f"{root}/checkpoints/run_stream_model_stats")
@@ -191,20 +201,16 @@ def daily_accuracy(spark: SparkSession, source: str, root: str) -> DataFrame:
     """Run the daily accuracy stream over what is available and return its result."""
     q = daily_accuracy_stream(spark, source, root, f"{root}/checkpoints/interactions_stream_daily_accuracy")
     q.awaitTermination()
-    return read_table(spark, root, "interactions_stream_daily_accuracy")
+    return read_daily_accuracy(spark, root)
 
 
 def run_stream_model_stats_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the run log of a data folder into per-model statistics."""
-    from tutorscope.sources.store import new_run_id, shared_folder
-
     root = shared_folder(spark, "tutorscope", "streams", new_run_id())
     return run_model_stats(spark, f"{data_dir}/pipeline_runs.parquet", root)
 
 
 def interactions_stream_daily_accuracy_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the learner attempts of a data folder into per-day figures."""
-    from tutorscope.sources.store import new_run_id, shared_folder
-
     root = shared_folder(spark, "tutorscope", "streams", new_run_id())
     return daily_accuracy(spark, f"{data_dir}/interactions.parquet", root)

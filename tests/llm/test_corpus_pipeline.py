@@ -35,3 +35,17 @@ def test_one_row_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [tuple(r) for r in corpus_pipeline.drop_copies(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(1, one), (3, two), (4, three), (6, ""), (7, None), (None, four)], key=str)
+
+
+def test_own_columns_stay(spark):
+    """Columns that share a name with one that a stage works with keep their values."""
+    names = ["size", "middle", "passes", "rules", "row_key", "kept", "bits", "secrets", "copies", "target", "n_words", "component_id"]
+    draw = random.Random(11)
+    prose = [" ".join(draw.choice("some green hills and long rivers under a blue sky".split()) for _ in range(40)) for _ in range(30)]
+    rows = [(k, t, "en", "s", len(t), *[f"{name} {k}" for name in names]) for k, t in enumerate(prose)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", "n_chars", *names])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        found = [tuple(r) for r in kept.collect()]
+        assert found and set(found) <= set(rows), name

@@ -32,6 +32,22 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     assert all((got[1000 + k].n_links, got[1000 + k].kept) == (0, True) for k in range(7))
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    draw = np.random.default_rng(8)
+    vectors = [[1.0, 2.0], [1.0, 2.0], [5.0], [5.0], [7.0], [-5.0], [1e-30, 2e-30], [1.0, 2.0, 0.0]]
+    for width in (3, 8, 33):
+        x = draw.normal(size=(60, width))
+        vectors += x.tolist() + (x[:20] * 3 + draw.normal(size=(20, width)) * 0.05).tolist()
+    rows = [(k, v, "a") for k, v in enumerate(vectors)]
+    got = {r.vec_id: r.n_links for r in multi_index.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()}
+    units = [np.array(v) / np.linalg.norm(v) for v in vectors]
+    wanted = [sum(len(u) == len(v) and k != j and u @ v >= 0.98 for j, v in enumerate(units)) for k, u in enumerate(units)]
+    assert wanted[:7] == [2, 2, 2, 2, 2, 0, 2]
+    assert [got[k] for k in range(8)] == wanted[:8]
+    found = sum(got.values())
+    assert all(got[k] <= n for k, n in enumerate(wanted)) and found >= 0.98 * sum(wanted)
+
+
 def test_cells_come_by_distance():
     draw = np.random.default_rng(1)
     a, b = draw.random(9), draw.random(7)

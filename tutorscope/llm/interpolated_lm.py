@@ -215,4 +215,4 @@ def score_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     fold = F.crc32(F.col("doc_id").cast("string")) % 10
     scores = interpolated_scores(docs, learn=fold != 0, deleted=fold == 1)
-    return scores.withColumn("held_out", fold == 0)
+    return scores.select("doc_id", (fold == 0).alias("held_out"), *scores.columns[1:])

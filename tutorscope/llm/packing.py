@@ -3,18 +3,21 @@
 Texts longer than a row are cut into full rows and a rest, so no token is lost. The rests,
 longest first, each go to the fullest row that still has room; a segment tree over free
 capacities finds it. Tasks pack the documents they read in bounded runs, so nothing is shuffled
-and only each run's last rows stay part empty.
+and only each run's last rows stay part empty. The rows can be written as NumPy matrices, which
+training jobs map into memory.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from tutorscope.llm.words import slices
@@ -22,6 +25,8 @@ from tutorscope.llm.words import slices
 #: Splits text before byte-pair merging, as the rank files expect.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RUN = 8 << 20
+#: Rows in a written file.
+FILE_ROWS = 4096
 
 
 class Capacities:
@@ -114,6 +119,38 @@ def packed(docs: DataFrame, ranks: str, length: int = 2048) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(pack, f"ids binary, positions binary, segments array<int>, doc_ids array<{kind}>, offsets array<long>")
 
 
+def write_matrices(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``packed`` rows as binary matrices under ``folder`` and return the list of files, which is stored there as well.
+
+    ``folder`` is a path or URI that all machines share and Arrow's file systems open. Each file set ``name`` has
+    ``n_rows`` rows: ``<name>.ids.npy`` and ``<name>.positions.npy`` are matrices of token ids and of positions, which
+    start anew in each segment; ``<name>.segments.npy`` holds the segments' cumulative lengths, row after row, and
+    ``<name>.rows.npy`` where each row's begin in them. The list, in ``files.parquet``, names complete files only: what a
+    lost task has left is not in it. An existing list is an error.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))
+        files.create_dir(root)
+        for part in (batch.slice(at, FILE_ROWS) for batch in batches for at in range(0, batch.num_rows, FILE_ROWS)):
+            name, cuts = uuid.uuid4().hex, part["segments"].to_pylist()
+            matrix = lambda column: np.frombuffer(b"".join(part[column].to_pylist()), "<i4").reshape(part.num_rows, -1)
+            arrays = {
+                "ids": matrix("ids"),
+                "positions": matrix("positions"),
+                "segments": np.concatenate(cuts).astype("<i4"),
+                "rows": np.cumsum([0, *map(len, cuts)]).astype("<i8"),
+            }
+            for kind, values in arrays.items():
+                with files.open_output_stream(f"{root}/{name}.{kind}.npy") as out:
+                    np.lib.format.write_array(out, values, allow_pickle=False)
+            yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([part.num_rows])], ["name", "n_rows"])
+
+    listed = f"{folder}/files.parquet"
+    rows.select("ids", "positions", "segments").mapInArrow(write, "name string, n_rows long").write.parquet(listed)
+    return rows.sparkSession.read.parquet(listed)
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Packed token ids of all ``documents``, with the rank file in the folder that TOKENIZER_DIR names."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

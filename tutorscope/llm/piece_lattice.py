@@ -1,7 +1,8 @@
 """Encode texts into SentencePiece pieces, with the N best segmentations.
 
 Every segmentation of a text is a path through the lattice of vocabulary pieces; its score
-is the sum of its pieces' scores. A forward Viterbi pass gives the best score up to each
+is its log-probability, the sum of its pieces' ones. Byte-pair models hold no probabilities, only the order
+of their merges, so Spark counts how often the model's own encoding of all texts uses each piece. A forward Viterbi pass gives the best score up to each
 position. A backward A-star search from the end uses these as its estimate of what is
 left; as they are exact, it finishes complete paths in order of their scores.
 
@@ -16,9 +17,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +34,53 @@ WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 SLICE = 1 << 20
 #: Words are remembered until their segmentations hold so many pieces, some tens of MB.
 KEPT = 1 << 19
-UNKNOWN_COST = 10.0
+#: Different words that a task counts before it encodes them.
+COUNTED = 1 << 17
+#: Pieces that the merge order stands for beside the counted ones, so that rare pieces have a probability.
+PRIOR = 10_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text with the spaces before them; one more space stands before the text."""
+    return WORDS.findall(f"{SPACE}{text}".replace(" ", SPACE)) if text else []
+
+
+def piece_counts(docs: DataFrame, path: str) -> np.ndarray:
+    """How often the model's own encoding of all texts of ``docs`` uses each of its pieces."""
+    model = SentencePieceProcessor(model_file=path)
+    size, proto = model.get_piece_size(), model.serialized_model_proto()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder, totals, words = SentencePieceProcessor(model_proto=proto), np.zeros(size), Counter()
+
+        def encode() -> None:
+            totals[coder.piece_to_id(SPACE)] += words.pop(SPACE, 0)  # a last space; encoded by itself it would vanish
+            ids = coder.encode([w[1:].replace(SPACE, " ") for w in words], num_threads=1)
+            flat = np.fromiter(chain.from_iterable(ids), np.int64)
+            totals[:] += np.bincount(flat, np.repeat(np.fromiter(words.values(), float), [len(x) for x in ids]), size)
+            words.clear()
+
+        for part in (part for batch in batches for part in slices(batch, most=SLICE)):
+            for text in part["text"].to_pylist():
+                words.update(words_of(text))
+            if len(words) > COUNTED:
+                encode()
+        if words:
+            encode()
+        used = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used].astype(np.int64))], ["piece", "n"])
+
+    out = np.zeros(size)
+    for piece, n in docs.select("text").mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n")).collect():
+        out[piece] = n
+    return out
+
+
 class Pieces:
-    """The pieces of a model, found by the hash of their characters."""
+    """The pieces of a model, found by the hash of their characters, with log-probabilities from ``counts``."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, counts: np.ndarray) -> None:
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
         self.first_byte = next(k for k in ids if model.is_byte(k))
@@ -50,14 +90,15 @@ class Pieces:
         hashes = np.array([int(list(self.hashes(self.codes(t), len(t)))[-1][0]) for t in texts], np.uint64)
         order = np.argsort(hashes)
         self.keys, self.ids = hashes[order], np.array(plain)[order]
-        self.scores = np.array([model.get_score(k) for k in plain])[order]
-        self.score_of = np.full(len(ids), -np.inf)
-        self.score_of[self.ids] = self.scores
+        # pieces merged earlier are likelier; bytes come after all of them
+        rank = np.full(len(ids), len(ids))
+        rank[plain] = [-model.get_score(k) for k in plain]
+        prior = 1 / (10.0 + np.maximum(rank, 0))
+        self.score_of = np.log((counts + PRIOR * prior / prior.sum()) / (counts.sum() + PRIOR))
         # pieces whose hashes begin alike stand together; each beginning has its first piece's place, or -1
         begins, first, self.alike = np.unique(self.keys >> np.uint64(44), return_index=True, return_counts=True)
         self.place, self.alike = np.full(1 << 20, -1, np.int32), int(self.alike.max())
         self.place[begins] = first
-        self.unknown = float(self.scores[self.scores > -1e8].min()) - UNKNOWN_COST
         self.bytes = [b""] * len(ids)
         for k, text in zip(plain, texts):
             self.bytes[k] = text.replace(SPACE, " ").encode()
@@ -76,9 +117,9 @@ class Pieces:
             run = run[: len(codes) - length + 1] * _FACTOR + codes[length - 1 :] + np.uint64(1)
             yield mix(run)
 
-    def costs(self, found: np.ndarray) -> np.ndarray:
-        """Scores of pieces, given as a lattice holds them: an unknown character is below -1."""
-        return np.where(found < 0, self.unknown, self.score_of[np.maximum(found, 0)])
+    def spelled(self, character: int) -> list[int]:
+        """The byte pieces of a character that is no piece."""
+        return [self.first_byte + b for b in chr(character).encode(errors="replace")]
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded as ``ids``."""
@@ -106,6 +147,9 @@ class Lattice:
         # an unknown character is written as its bytes; such a step holds -2 - its code
         alone = self.found[0] < 0
         self.found[0, alone] = -2 - codes[alone].astype(np.int64)
+        strange, which = np.unique(codes[alone], return_inverse=True)
+        self.bytes_score = np.zeros(len(codes))
+        self.bytes_score[alone] = np.array([pieces.score_of[pieces.spelled(c)].sum() for c in strange.tolist()])[which]
         self.best = np.full(len(codes) + len(words), -np.inf)
         self.second, self.back = self.best.copy(), np.zeros(len(self.best), np.int64)
         self.best[self.node] = 0
@@ -118,7 +162,8 @@ class Lattice:
             for length in range(1, min(k, pieces.longest) + 1):
                 found = self.found[length - 1].take(start - length)
                 at = np.flatnonzero(found != -1)  # few long strings are pieces
-                from_node, cost = node[at] - length, pieces.costs(found[at])
+                from_node, piece = node[at] - length, found[at]
+                cost = pieces.score_of[piece] if length > 1 else np.where(piece < 0, self.bytes_score[start[at] - 1], pieces.score_of[np.maximum(piece, 0)])
                 one, two = self.best[from_node] + cost, self.second[from_node] + cost
                 so_far = best[at]
                 second[at] = np.maximum(np.maximum(second[at], two), np.minimum(so_far, one))
@@ -147,7 +192,7 @@ class Lattice:
         """Piece ids with unknown characters as bytes, and how many each word has."""
         lengths, texts = np.ones(len(found), np.int64), {}
         for k in np.flatnonzero(found < 0).tolist():
-            texts[k] = [self.pieces.first_byte + b for b in chr(-2 - int(found[k])).encode(errors="replace")]
+            texts[k] = self.pieces.spelled(-2 - int(found[k]))
             lengths[k] = len(texts[k])
         out = np.repeat(found, lengths)
         starts = np.cumsum(lengths) - lengths
@@ -174,7 +219,7 @@ class Lattice:
                 piece = int(self.found[length - 1, at - length + shift])
                 if piece != -1:
                     count += 1
-                    total = so_far + float(self.pieces.score_of[piece] if piece >= 0 else self.pieces.unknown)
+                    total = so_far + float(self.pieces.score_of[piece] if piece >= 0 else self.bytes_score[at - length + shift])
                     heapq.heappush(line, (-(total + self.best[at - length]), at - length, count, total, (piece, path)))
         return out
 
@@ -214,7 +259,7 @@ class Words:
         if len(self.path) > KEPT:
             self._forget()
         number = self.index.__getitem__
-        rows = [np.array([*map(number, WORDS.findall(f"{SPACE}{t}".replace(" ", SPACE)))] if t else [], np.int64) for t in texts]
+        rows = [np.array([*map(number, words_of(t))], np.int64) for t in texts]
         if new := list(islice(self.index, len(self.texts), None)):
             lattice = Lattice(self.pieces, new)
             best = lattice.best[lattice.end]
@@ -250,15 +295,16 @@ class Words:
         return out
 
 
-def encoded(docs: DataFrame, model: str, n_best: int = 3, keep_text: bool = True) -> DataFrame:
+def encoded(docs: DataFrame, model: str, n_best: int = 3, keep_text: bool = True, counts: np.ndarray | None = None) -> DataFrame:
     """``docs`` with ``ids``, the pieces of each text's best segmentation, and ``others``, the next best.
 
     ``model`` is the path of a SentencePiece model. Each of ``others`` has its ``score`` and the ``changes`` that turn
     ``ids`` into it: from piece ``at`` on, ``dropped`` pieces give way to ``ids``. ``score`` is the best
     segmentation's; ``round_trip`` tells whether ``ids`` decode to the text. A null or empty text has no pieces.
-    Columns of these names are replaced. Without ``keep_text`` the texts are left out.
+    Columns of these names are replaced. Without ``keep_text`` the texts are left out. Pieces are as likely as
+    ``counts`` says (see ``piece_counts``), by default those of ``docs``; give earlier counts to encode new texts like old ones.
     """
-    pieces = Pieces(model)
+    pieces = Pieces(model, piece_counts(docs, model) if counts is None else counts)
     docs = docs.drop("ids", "score", "others", "round_trip")
     change = pa.struct([("at", pa.int64()), ("dropped", pa.int64()), ("ids", pa.list_(pa.int32()))])
     other = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(change))]))

@@ -246,18 +246,19 @@ def judged(docs: DataFrame) -> DataFrame:
     figures = _measure(docs, stored(kneser_ney(stored(_counted(docs), "grams")), "gram-bits")).withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     )
-    middle = figures.where("NOT base_failed").groupBy("lang").agg(F.percentile_approx("bits", 0.5, 1000).alias("middle"))
+    middle = figures.where("NOT base_failed").groupBy("lang").agg(F.percentile_approx("bits", 0.5, 1000).alias("_middle"))
     # the model holds a table per language, so a figure per language is small as well
-    bands = F.broadcast(middle.withColumnRenamed("lang", "of_lang"))
-    inside = F.col("bits").between(LOWEST * F.col("middle"), HIGHEST * F.col("middle"))
+    bands = F.broadcast(middle.withColumnRenamed("lang", "_of_lang"))
+    inside = F.col("bits").between(LOWEST * F.col("_middle"), HIGHEST * F.col("_middle"))
     return (
-        figures.join(bands, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
+        figures.join(bands, F.col("lang").eqNullSafe(F.col("_of_lang")), "left")
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
-        .drop("of_lang", "middle")
+        .drop("_of_lang", "_middle")
     )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality figures and verdict of all ``documents``."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
-    return judged(docs).drop("text", "lang")
+    figures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged(docs).select("doc_id", *figures, "base_failed", "kept", "bits")

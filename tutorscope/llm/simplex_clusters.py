@@ -10,7 +10,6 @@ another's upper bound and compares only the rest, in exact integers.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa

@@ -121,10 +121,10 @@ def mixed(docs: DataFrame, sources: Column, size: Column, quotas: dict, repeats:
     # a group's rules: documents of at most this size whose draw is below this bound are taken once more
     rules: dict[str, list[tuple[int, int]]] = {g: [] for g in sizes}
     fills = {g: _Fill(given[g] - passes[g] * n) for g, n in sizes.items() if given[g] - passes[g] * n > slack * given[g]}
-    extra = F.exists("rules", lambda r: (F.col("_size") <= r["most"]) & (F.col("_draw") < r["below"]))
+    extra = F.exists("_rules", lambda r: (F.col("_size") <= r["most"]) & (F.col("_draw") < r["below"]))
     while fills:
         rows = [(g, rules[g], f.most, f.low, f.width, max(f.width // CELLS, 1)) for g, f in fills.items()]
-        state = docs.sparkSession.createDataFrame(rows, "_group string, rules array<struct<most:long,below:long>>, most long, low long, width long, step long")
+        state = docs.sparkSession.createDataFrame(rows, "_group string, _rules array<struct<most:long,below:long>>, most long, low long, width long, step long")
         found = (
             slim.join(F.broadcast(state), "_group")
             .where("_size BETWEEN 1 AND most AND _draw >= low AND _draw < low + width")
@@ -140,8 +140,8 @@ def mixed(docs: DataFrame, sources: Column, size: Column, quotas: dict, repeats:
             if fill.done:
                 del fills[group]
     rows = [(g, passes[g], rules[g]) for g in sizes]
-    choice = docs.sparkSession.createDataFrame(rows, "_group string, passes long, rules array<struct<most:long,below:long>>")
-    return marked.join(F.broadcast(choice), "_group").withColumn("copies", F.col("passes") + extra.cast("long")).select(*docs.columns, "copies")
+    choice = docs.sparkSession.createDataFrame(rows, "_group string, _passes long, _rules array<struct<most:long,below:long>>")
+    return marked.join(F.broadcast(choice), "_group").withColumn("copies", F.col("_passes") + extra.cast("long")).select(*docs.columns, "copies")
 
 
 def source_targets(sizes: dict[str | None, int], percent: int = 150, most: int = 2) -> dict[str | None, float]:
@@ -181,5 +181,7 @@ def mix_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: each document as many times as it is taken, with the columns of ``docs``."""
-    found = weighted_mix(docs).where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
-    return found.select(*docs.columns)
+    # a document's own columns stay out of the way of those that the mix adds
+    rows = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("_row"))
+    found = weighted_mix(rows).where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
+    return found.select("_row.*")

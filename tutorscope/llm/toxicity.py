@@ -3,7 +3,7 @@
 A feature is a five-byte string that a text holds, with letters in lower case and
 marks as spaces. Each feature is scaled by its naive Bayes log-count ratio, how much more
 often toxic texts hold it than others, and a logistic regression weighs the scaled features.
-Only features whose ratio is far from chance are kept, which bounds the model.
+Only features whose ratio is far from chance are kept; with the number of labelled texts, that bounds the model.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from tutorscope.llm.labelled import labelled_texts
 from tutorscope.llm.words import slices, text_bytes
 
 LENGTH = 5
-FEATURES, LEAST_Z = 4096, 3.0
+LEAST_Z = 3.0
 _BYTES = np.arange(256)
 _FOLDED = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES)
 _FOLDED = np.where(((_FOLDED >= 97) & (_FOLDED <= 122)) | (_BYTES > 127) | ((_BYTES >= 48) & (_BYTES <= 57)), _FOLDED, 32)
@@ -99,8 +99,6 @@ def toxicity(docs: DataFrame, labels: DataFrame, label: str, learn: Column, most
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
         .select("gram", ratio.alias("ratio"), F.abs(ratio / error).alias("z"))
         .where(F.col("z") >= LEAST_Z)
-        .orderBy(F.desc("z"), "gram")
-        .limit(FEATURES)
         .toPandas()
         .sort_values("gram")
     )

@@ -19,7 +19,7 @@ import os
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import batched, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +42,12 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: str) -> list[str]:
-    """The words of a text with the spaces before them; one more space stands before the text."""
-    return WORDS.findall(f"{SPACE}{text}".replace(" ", SPACE)) if text else []
+    """The words of a text, each without the first of the spaces before it; one more space stands before the text."""
+    if not text:
+        return []
+    if SPACE not in text and "  " not in text and text[0] != " " != text[-1]:
+        return text.split(" ")
+    return [w[1:] for w in WORDS.findall(f"{SPACE}{text}".replace(" ", SPACE))]
 
 
 def piece_counts(docs: DataFrame, path: str) -> np.ndarray:
@@ -55,10 +59,11 @@ def piece_counts(docs: DataFrame, path: str) -> np.ndarray:
         coder, totals, words = SentencePieceProcessor(model_proto=proto), np.zeros(size), Counter()
 
         def encode() -> None:
-            totals[coder.piece_to_id(SPACE)] += words.pop(SPACE, 0)  # a last space; encoded by itself it would vanish
-            ids = coder.encode([w[1:].replace(SPACE, " ") for w in words], num_threads=1)
-            flat = np.fromiter(chain.from_iterable(ids), np.int64)
-            totals[:] += np.bincount(flat, np.repeat(np.fromiter(words.values(), float), [len(x) for x in ids]), size)
+            totals[coder.piece_to_id(SPACE)] += words.pop("", 0)  # a last space; encoded by itself it would vanish
+            for part in batched(words.items(), 1 << 13):
+                ids = coder.encode([w.replace(SPACE, " ") for w, _ in part], num_threads=1)
+                flat = np.fromiter(chain.from_iterable(ids), np.int64)
+                totals[:] += np.bincount(flat, np.repeat([float(n) for _, n in part], [len(x) for x in ids]), size)
             words.clear()
 
         for part in (part for batch in batches for part in slices(batch, most=SLICE)):
@@ -87,7 +92,11 @@ class Pieces:
         plain = [k for k in ids if not (model.is_byte(k) or model.is_control(k) or model.is_unknown(k) or model.is_unused(k))]
         texts = [model.id_to_piece(k) for k in plain]
         self.longest = max(map(len, texts))
-        hashes = np.array([int(list(self.hashes(self.codes(t), len(t)))[-1][0]) for t in texts], np.uint64)
+        sizes = np.array([len(t) for t in texts])
+        hashes, starts = np.zeros(len(texts), np.uint64), np.cumsum(sizes) - sizes
+        for length, (at, keys) in enumerate(self.hashes(self.codes("".join(texts)), sizes), 1):
+            whole = np.flatnonzero(sizes == length)
+            hashes[whole] = keys[np.searchsorted(at, starts[whole])]
         order = np.argsort(hashes)
         self.keys, self.ids = hashes[order], np.array(plain)[order]
         # pieces merged earlier are likelier; bytes come after all of them
@@ -110,12 +119,15 @@ class Pieces:
         return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
 
     @staticmethod
-    def hashes(codes: np.ndarray, longest: int) -> Iterator[np.ndarray]:
-        """Hash of the string of each length, from 1, that begins at each position."""
-        run = np.zeros(len(codes), np.uint64)
-        for length in range(1, longest + 1):
-            run = run[: len(codes) - length + 1] * _FACTOR + codes[length - 1 :] + np.uint64(1)
-            yield mix(run)
+    def hashes(codes: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length from 1, where strings of that length begin within a word, and their hashes; ``sizes`` are the words' ones."""
+        left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(codes))
+        at, run = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
+        for length in range(1, int(sizes.max(initial=0)) + 1):
+            inside = left[at] >= length
+            at = at[inside]
+            run = run[inside] * _FACTOR + codes[at + length - 1] + np.uint64(1)
+            yield at, mix(run)
 
     def spelled(self, character: int) -> list[int]:
         """The byte pieces of a character that is no piece."""
@@ -137,13 +149,14 @@ class Lattice:
         codes = Pieces.codes("".join(words))
         self.codes = codes
         self.found = np.full((pieces.longest, len(codes)), -1, np.int32)
-        for length, keys in enumerate(pieces.hashes(codes, min(pieces.longest, len(codes)))):
+        for length, (begins, keys) in enumerate(islice(pieces.hashes(codes, sizes), pieces.longest)):
             place = pieces.place[keys >> np.uint64(44)]
-            at = np.flatnonzero(place >= 0)
+            likely = place >= 0
+            place, begins, keys = place[likely], begins[likely], keys[likely]
             for step in range(pieces.alike):
-                near = np.minimum(place[at] + step, len(pieces.keys) - 1)
-                same = pieces.keys[near] == keys[at]
-                self.found[length, at[same]] = pieces.ids[near[same]]
+                near = np.minimum(place + step, len(pieces.keys) - 1)
+                same = pieces.keys[near] == keys
+                self.found[length, begins[same]] = pieces.ids[near[same]]
         # an unknown character is written as its bytes; such a step holds -2 - its code
         alone = self.found[0] < 0
         self.found[0, alone] = -2 - codes[alone].astype(np.int64)
@@ -261,7 +274,7 @@ class Words:
         number = self.index.__getitem__
         rows = [np.array([*map(number, words_of(t))], np.int64) for t in texts]
         if new := list(islice(self.index, len(self.texts), None)):
-            lattice = Lattice(self.pieces, new)
+            lattice = Lattice(self.pieces, [SPACE + w for w in new])
             best = lattice.best[lattice.end]
             self.texts += new
             self.best = np.concatenate([self.best, best])
@@ -274,7 +287,7 @@ class Words:
     def search(self, words: set[int]) -> None:
         """Find the next best segmentations of words that were not searched before."""
         if new := sorted(words - self.searched.keys()):
-            lattice = Lattice(self.pieces, [self.texts[k] for k in new])
+            lattice = Lattice(self.pieces, [SPACE + self.texts[k] for k in new])
             self.searched |= {k: lattice.best_paths(at, self.n_best) for at, k in enumerate(new)}
 
     def spelled(self, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -35,7 +35,7 @@ SLICE = 1 << 20
 #: Words are remembered until their segmentations hold so many pieces, some tens of MB.
 KEPT = 1 << 19
 #: Different words that a task counts before it encodes them.
-COUNTED = 1 << 17
+COUNTED = 1 << 16
 #: Pieces that the merge order stands for beside the counted ones, so that rare pieces have a probability.
 PRIOR = 10_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)

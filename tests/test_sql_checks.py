@@ -10,10 +10,10 @@ import os
 import duckdb
 import pytest
 
-from tutorscope.plans import corpus, datasets, interactions, problem_bank, runs, scorecards
+from tutorscope.plans import corpus, datasets, facts, interactions, problem_bank, reliability, runs, scorecards
 
 TABLES = ["pipeline_runs", "interactions", "problem_bank", "qa_train", "qa_test"]
-MODULES = [runs, interactions, problem_bank, datasets, corpus, scorecards]
+MODULES = [runs, interactions, problem_bank, datasets, corpus, scorecards, reliability, facts]
 PAIRS = [
     (m, name[: -len("_SQL")].lower())
     for m in MODULES

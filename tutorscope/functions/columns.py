@@ -32,6 +32,11 @@ def coerce_double(c: str | Column) -> Column:
     return F.when(trimmed.rlike(PLAIN_NUMBER), trimmed.try_cast("double"))
 
 
+def clean_label(c: str | Column) -> Column:
+    """A label in lower case, without leading and trailing white space."""
+    return F.regexp_replace(F.lower(_col(c)), _EDGE_SPACE, "")
+
+
 def nan_to_null(c: str | Column) -> Column:
     """Turn a DOUBLE NaN into NULL so that aggregates skip it."""
     col = _col(c)

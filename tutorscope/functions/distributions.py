@@ -1,6 +1,6 @@
-"""Tail probabilities of the F and Student t distributions as Spark expressions.
+"""Tail probabilities of the F, Student t and normal distributions as Spark expressions.
 
-Both come from the regularised incomplete beta function I(x; a, b), evaluated in
+They come from the regularised incomplete beta function I(x; a, b) and the error function, evaluated in
 the JVM by Apache Commons Math, which ships with Spark. The expressions stay lazy
 and run wherever the one-row statistic is computed.
 """
@@ -44,3 +44,9 @@ def t_two_sided(t: Column, df: Column) -> Column:
         .when(F.abs(t) == float("inf"), F.lit(0.0))
         .otherwise(p)
     )
+
+
+def normal_upper_tail(z: Column) -> Column:
+    """P(Z > z) for a standard normal Z; NULL for a NULL or NaN value."""
+    erfc = F.call_function("try_reflect", F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), (z / F.lit(2**0.5)).cast("double"))
+    return F.when(~F.isnan(z), erfc.cast("double") / 2)

@@ -35,7 +35,7 @@ FALL = 4
 #: N-grams whose bits a task holds at once, 100 MB; a larger model is looked up part by part.
 PART = 1 << 23
 #: Bytes of text that a task works on at once.
-SLICE = 1 << 21
+SLICE = 1 << 20
 #: A text is kept from LOWEST to HIGHEST times the median bits per character of its language.
 LOWEST, HIGHEST = 0.75, 1.65
 

@@ -17,9 +17,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import batched, chain, islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +34,8 @@ WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 SLICE = 1 << 20
 #: Words are remembered until their segmentations hold so many pieces, some tens of MB.
 KEPT = 1 << 19
-#: Different words that a task counts before it encodes them.
-COUNTED = 1 << 16
+#: Bytes of different words that a task encodes at once to count their pieces.
+CODED = 1 << 17
 #: Pieces that the merge order stands for beside the counted ones, so that rare pieces have a probability.
 PRIOR = 10_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -56,28 +56,21 @@ def piece_counts(docs: DataFrame, path: str) -> np.ndarray:
     size, proto = model.get_piece_size(), model.serialized_model_proto()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, totals, words = SentencePieceProcessor(model_proto=proto), np.zeros(size), Counter()
-
-        def encode() -> None:
-            totals[coder.piece_to_id(SPACE)] += words.pop("", 0)  # a last space; encoded by itself it would vanish
-            for part in batched(words.items(), 1 << 13):
-                ids = coder.encode([w.replace(SPACE, " ") for w, _ in part], num_threads=1)
-                flat = np.fromiter(chain.from_iterable(ids), np.int64)
-                totals[:] += np.bincount(flat, np.repeat([float(n) for _, n in part], [len(x) for x in ids]), size)
-            words.clear()
-
-        for part in (part for batch in batches for part in slices(batch, most=SLICE)):
-            for text in part["text"].to_pylist():
-                words.update(words_of(text))
-            if len(words) > COUNTED:
-                encode()
-        if words:
-            encode()
+        coder, totals = SentencePieceProcessor(model_proto=proto), np.zeros(size)
+        for part in (part for batch in batches for part in slices(batch, "word", CODED)):
+            times = part["n"].to_numpy()
+            ids = coder.encode(part["word"].to_pylist(), num_threads=1)
+            n_pieces = np.fromiter(map(len, ids), np.int64, len(ids))
+            totals += np.bincount(np.fromiter(chain.from_iterable(ids), np.int64), np.repeat(times, n_pieces), size)
+            totals[coder.piece_to_id(SPACE)] += times[n_pieces == 0].sum()  # a last space encoded by itself vanishes
         used = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used].astype(np.int64))], ["piece", "n"])
 
+    # each different word is encoded once, with all spaces before it but the first
+    words = F.explode(F.split(F.translate("text", SPACE, " "), "(?<=[^ ]) ")).alias("word")
+    words = docs.where("text <> ''").select(words).groupBy("word").agg(F.count("*").alias("n"))
     out = np.zeros(size)
-    for piece, n in docs.select("text").mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n")).collect():
+    for piece, n in words.mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n")).collect():
         out[piece] = n
     return out
 

@@ -344,7 +344,6 @@ def encoded(docs: DataFrame, model: str, n_best: int = 3, keep_text: bool = True
             for name, values in columns.items():
                 part = part.append_column(name, values)
             yield part
-        pa.default_memory_pool().release_unused()  # else the worker keeps it through later jobs
 
     kinds = {
         "ids": "array<int>",

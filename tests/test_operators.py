@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tutorscope.operators import quantiles as Q
-from tutorscope.operators.classification import binary_metrics, fit_balanced_logistic, log_loss, roc_auc
+from tutorscope.operators.classification import binary_metrics, fit_logistic, log_loss, roc_auc
 from tutorscope.operators.distribution import gaussian_density, histogram
 from tutorscope.operators.hypothesis import anova_oneway, pooled_ttest
 from tutorscope.operators.ordering import ranked_values
@@ -144,7 +144,7 @@ def test_logistic_matches_gradient_condition(spark):
     y = (rng.random(400) < 1 / (1 + np.exp(-(0.5 - 0.4 * x1 + 0.8 * x2)))).astype(int)
     df = spark.createDataFrame([(float(a), float(b), int(c)) for a, b, c in zip(x1, x2, y)], "a double, b double, y int")
     c = 0.7
-    b0, b1, b2 = fit_balanced_logistic(df, ["a", "b"], "y", [c])[(None, c)]
+    b0, b1, b2 = fit_logistic(df, ["a", "b"], "y", [c])[(None, c)]
     n, n1 = len(y), y.sum()
     w = np.where(y == 1, n / (2 * n1), n / (2 * (n - n1)))
     p = 1 / (1 + np.exp(-(b0 + b1 * x1 + b2 * x2)))
@@ -169,7 +169,7 @@ def test_logistic_fits_of_several_models_match_numpy(spark):
     y = (rng.random(900) < 1 / (1 + np.exp(1 - x[:, 0] + 2 * x[:, 2]))).astype(int)
     model = rng.integers(0, 3, 900)
     df = spark.createDataFrame([(*map(float, a), int(b), f"m{m}") for a, b, m in zip(x, y, model)], "a double, b double, c double, y int, m string")
-    got = fit_balanced_logistic(df, ["a", "b", "c"], "y", [0.01, 50.0], model_col="m")
+    got = fit_logistic(df, ["a", "b", "c"], "y", [0.01, 50.0], model_col="m")
     assert len(got) == 6
     for (m, c), b in got.items():
         own = model == int(m[1:])
@@ -178,9 +178,9 @@ def test_logistic_fits_of_several_models_match_numpy(spark):
 
 def test_logistic_of_one_class_or_no_rows_ends(spark):
     df = spark.createDataFrame([(1.0, 1), (2.0, 1)], "a double, y int")
-    b0, b1 = fit_balanced_logistic(df, ["a"], "y", [1.0])[(None, 1.0)]
+    b0, b1 = fit_logistic(df, ["a"], "y", [1.0])[(None, 1.0)]
     assert 1 / (1 + np.exp(-b0 - b1)) > 0.99
-    assert fit_balanced_logistic(df.where("a > 5"), ["a"], "y", [1.0]) == {}
+    assert fit_logistic(df.where("a > 5"), ["a"], "y", [1.0]) == {}
 
 
 def test_ols_matches_numpy(spark):

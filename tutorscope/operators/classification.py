@@ -1,4 +1,4 @@
-"""Balanced-weight L2 logistic regression and its evaluation.
+"""L2 logistic regression, with balanced classes or plain, and its evaluation.
 
 The model is fitted on sufficient statistics: the data is first reduced, in
 Spark, to one row per (model, distinct feature vector, label) with its row
@@ -60,7 +60,7 @@ def _derivatives(
     return out
 
 
-def fit_balanced_logistic(
+def fit_logistic(
     df: DataFrame,
     features: Sequence[str],
     label: str,
@@ -68,11 +68,12 @@ def fit_balanced_logistic(
     model_col: str | None = None,
     count_col: str | None = None,
     start: Sequence[float] | None = None,
+    balanced: bool = True,
 ) -> dict:
-    """Fit the balanced-weight L2 logistic objective for each model and each C.
+    """Fit the L2 logistic objective for each model and each C.
 
     Minimises ``½‖b‖² + C·Σ wᵢ·lossᵢ`` (intercept unpenalised) with class weights
-    ``wᵢ = n / (2·n_label)`` computed over each model's own rows. ``model_col``
+    ``wᵢ = n / (2·n_label)`` computed over each model's own rows, or 1 without ``balanced``. ``model_col``
     names a column that splits the rows into independent fits (e.g. a fold);
     ``count_col`` says how many rows each input row stands for; coefficients near
     the result, given as ``start``, save steps. Returns ``{(model, C): [intercept, *coefficients]}``.
@@ -83,6 +84,8 @@ def fit_balanced_logistic(
     rows = reliable_checkpoint(rows.groupBy(model, *features, label).agg(weight.alias("_cnt")))
     labels = rows.groupBy(model).agg(F.sum(F.when(F.col(label) == 1, F.col("_cnt")).otherwise(0)), F.sum("_cnt")).collect()
     weights = {m: (n / (2 * n1) if n1 else 0.0, n / (2 * (n - n1)) if n > n1 else 0.0) for m, n1, n in labels}
+    if not balanced:
+        weights = dict.fromkeys(weights, (1.0, 1.0))
 
     penalty = np.append(0.0, np.ones(len(features)))
     at = {(m, c): np.array(start or [0.0] * len(penalty)) for m in weights for c in c_values}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tutorscope.functions.columns import round_half_even
 from tutorscope.operators.classification import (
     binary_metrics,
-    fit_balanced_logistic,
+    fit_logistic,
     log_loss,
     logistic_probability,
     roc_auc,
@@ -362,7 +362,7 @@ def _tune(spark: SparkSession, train_counts: DataFrame, zf: list[str]) -> tuple[
         "label",
         "cnt",
     )
-    fits = fit_balanced_logistic(per_model, zf, "label", C_VALUES, model_col="model", count_col="cnt")
+    fits = fit_logistic(per_model, zf, "label", C_VALUES, model_col="model", count_col="cnt")
     coef_rows = [(float(c), int(m), *[float(b) for b in beta]) for (m, c), beta in fits.items()]
     coefs = spark.createDataFrame(coef_rows, "c double, fold int, b0 double, b1 double, b2 double")
     held = train_counts.join(coefs, "fold").withColumn(
@@ -373,7 +373,7 @@ def _tune(spark: SparkSession, train_counts: DataFrame, zf: list[str]) -> tuple[
     cv_rows = [(c, means.get(c)) for c in C_VALUES]
     best_c = _choose(cv_rows)
     near = [sum(b) / FOLDS for b in zip(*(beta for (_, c), beta in fits.items() if c == best_c))]
-    final = fit_balanced_logistic(train_counts, zf, "label", [best_c], count_col="cnt", start=near).get((None, best_c), [0.0] * (1 + len(zf)))
+    final = fit_logistic(train_counts, zf, "label", [best_c], count_col="cnt", start=near).get((None, best_c), [0.0] * (1 + len(zf)))
     return cv_rows, best_c, final
 
 

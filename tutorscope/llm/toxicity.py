@@ -108,12 +108,13 @@ def toxicity(docs: DataFrame, labels: DataFrame, label: str, learn: Column, most
         for part in (part for batch in batches for part in slices(batch)):
             of, feature = _held(part["text"], features)
             held = [x.tolist() for x in np.split(feature, np.searchsorted(of, np.arange(1, part.num_rows)))]
-            yield pa.RecordBatch.from_arrays([pa.array(held, pa.list_(pa.int64())), part["label"]], ["held", "label"])
+            yield pa.RecordBatch.from_arrays([pa.array(held, pa.list_(pa.int32())), part["label"]], ["held", "label"])
 
-    texts = sorted(((r.label, r.held) for r in sample.mapInArrow(hold, "held array<long>, label int").collect()))
-    y = np.array([label for label, _ in texts], float)
-    of = np.repeat(np.arange(len(texts)), [len(h) for _, h in texts])
-    weights, offset = _fit(of, np.array([x for _, h in texts for x in h], np.int64), ratios, y)
+    # the sample is small enough for one task to sort, so that reruns add up in the same order
+    texts = sample.mapInArrow(hold, "held array<int>, label int").repartition(1).sortWithinPartitions("label", "held").toArrow()
+    held = texts["held"].combine_chunks()
+    of = np.repeat(np.arange(len(held)), held.value_lengths().to_numpy(zero_copy_only=False))
+    weights, offset = _fit(of, held.flatten().to_numpy(), ratios, texts["label"].to_numpy().astype(float))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch)):

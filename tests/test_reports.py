@@ -90,6 +90,16 @@ def test_daily_stream_matches_batch(spark, data_root, scratch):
         assert (sm is None and m is None) or sm == pytest.approx(m)
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_daily_stream_reads_tables_of_several_files(spark, scratch, files):
+    rows = [(k, k % 4, f"2025-03-0{k % 2 + 1}T10:00:00", str(k % 3 // 2)) for k in range(12)]
+    table = spark.createDataFrame(rows, "interaction_id long, user_id long, timestamp string, user_accuracy string")
+    table.repartition(files).write.parquet(table_path(scratch, "interactions"))
+    got = sorted(tuple(r) for r in live.interactions_stream_daily_accuracy_at(spark, scratch).collect())
+    assert [(str(day), attempts, learners) for day, attempts, learners, _ in got] == [("2025-03-01", 6, 2), ("2025-03-02", 6, 2)]
+    assert [accuracy for *_, accuracy in got] == pytest.approx([1 / 3, 1 / 3])
+
+
 def test_stream_restart_neither_loses_nor_double_counts(spark, data_root, scratch):
     small = os.path.join(data_root, "sf0.001")
     raw = spark.read.parquet(table_path(small, "pipeline_runs"))

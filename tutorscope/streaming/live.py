@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import sys
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -32,13 +33,16 @@ LATENESS_MS = 30 * 24 * 3600 * 1000
 def _stream(spark: SparkSession, source: str, schema) -> DataFrame:
     """A file stream of parquet files under ``source``.
 
-    ``source`` is a folder, a glob of folders or files, or one named parquet
-    file, which is watched as its folder filtered to that name.
+    ``source`` is a folder, whatever its name, a glob of folders or files, or one
+    parquet file, which is watched as its folder filtered to that name.
     """
     reader = spark.readStream.schema(schema)
-    folder, _, name = source.rpartition("/")
-    if name.endswith(".parquet") and not any(ch in source for ch in "*?["):
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    if not any(ch in source for ch in "*?[{"):
+        folder, _, name = source.rpartition("/")
+        files = spark.read.schema(schema).parquet(source).inputFiles()
+        # the only file found is the source itself, not one inside a folder of that name
+        if len(files) == 1 and unquote(files[0]).split("/")[-2:] == source.split("/")[-2:]:
+            return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 

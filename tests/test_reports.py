@@ -100,6 +100,15 @@ def test_daily_stream_reads_tables_of_several_files(spark, scratch, files):
     assert [accuracy for *_, accuracy in got] == pytest.approx([1 / 3, 1 / 3])
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_run_stream_reads_tables_of_several_files(spark, scratch, files):
+    rows = [(k, f"v{k % 2}", "2025-03-01T10:00:00", k % 4 == 0, str(k)) for k in range(8)]
+    table = spark.createDataFrame(rows, "run_id long, model_version string, timestamp string, solver_success boolean, total_pipeline_time_ms string")
+    table.repartition(files).write.parquet(table_path(scratch, "pipeline_runs"))
+    got = sorted(tuple(r) for r in live.run_stream_model_stats_at(spark, scratch).collect())
+    assert got == [("v0", 4, 50.0, 3.0), ("v1", 4, 0.0, 4.0)]
+
+
 def test_stream_restart_neither_loses_nor_double_counts(spark, data_root, scratch):
     small = os.path.join(data_root, "sf0.001")
     raw = spark.read.parquet(table_path(small, "pipeline_runs"))

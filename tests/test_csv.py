@@ -39,6 +39,24 @@ def test_long_records_survive_many_splits(spark, tmp_path, end, bom):
     assert got == {k: None if t in NA_TOKENS else t for k, t in wanted.items()}
 
 
+def _shuffled(plan):
+    """Number of rows that the shuffles of an executed plan wrote."""
+    kind = plan.nodeName()
+    below = [plan.executedPlan()] if kind == "AdaptiveSparkPlan" else [plan.plan()] if kind.endswith("QueryStage") else [plan.children().apply(k) for k in range(plan.children().size())]
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "Exchange" else 0
+    return own + sum(map(_shuffled, below))
+
+
+def test_records_within_a_split_are_not_shuffled(spark, tmp_path):
+    names = [f.name for f in RAW_RUNS.fields]
+    blank = dict.fromkeys(names, "") | {"timestamp": "2025-03-04T05:06:07"}
+    rows = [blank | {"run_id": k, "error_type": TRACES[k % len(TRACES)]} for k in range(3000)]
+    _write(tmp_path / "runs.csv", names, [[r[n] for n in names] for r in rows])
+    got = read_runs_csv(spark, str(tmp_path))
+    assert len(got.collect()) == 3000
+    assert _shuffled(got._jdf.queryExecution().executedPlan()) < 100
+
+
 def test_large_ids_keep_every_digit(spark, tmp_path):
     names = [f.name for f in RAW_INTERACTIONS.fields]
     ids = ["9007199254740993", "9007199254740993.0", "-9007199254740993.", "1e+16", "5.5", "NA"]

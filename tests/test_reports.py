@@ -109,6 +109,16 @@ def test_run_stream_reads_tables_of_several_files(spark, scratch, files):
     assert got == [("v0", 4, 50.0, 3.0), ("v1", 4, 0.0, 4.0)]
 
 
+@pytest.mark.parametrize("ending", ["", "/", "/users.parquet/.."])
+def test_run_stream_reads_one_file_beside_partitioned_tables(spark, data_root, scratch, ending):
+    shutil.copy(table_path(os.path.join(data_root, "sf0.001"), "pipeline_runs"), scratch)
+    for name, column in (("users", "grade"), ("visits", "day")):
+        spark.range(4).withColumn(column, F.col("id") % 2).write.partitionBy(column).parquet(table_path(scratch, name))
+    got = {r["model_version"]: r["runs"] for r in live.run_stream_model_stats_at(spark, scratch + ending).collect()}
+    batch = runs.runs_at(spark, scratch).where("model_version IS NOT NULL").groupBy("model_version").agg(F.count_distinct("run_id").alias("n"))
+    assert got == {r[0]: r[1] for r in batch.collect()}
+
+
 def test_stream_restart_neither_loses_nor_double_counts(spark, data_root, scratch):
     small = os.path.join(data_root, "sf0.001")
     raw = spark.read.parquet(table_path(small, "pipeline_runs"))

@@ -34,15 +34,16 @@ def _stream(spark: SparkSession, source: str, schema) -> DataFrame:
     """A file stream of parquet files under ``source``.
 
     ``source`` is a folder, whatever its name, a glob of folders or files, or one
-    parquet file, which is watched as its folder filtered to that name.
+    parquet file, which is watched by a glob that fits only its name.
     """
     reader = spark.readStream.schema(schema)
     if not any(ch in source for ch in "*?[{"):
-        folder, _, name = source.rpartition("/")
+        source = source.rstrip("/")
         files = spark.read.schema(schema).parquet(source).inputFiles()
-        # the only file found is the source itself, not one inside a folder of that name
-        if len(files) == 1 and unquote(files[0]).split("/")[-2:] == source.split("/")[-2:]:
-            return reader.option("pathGlobFilter", name).parquet(folder)
+        # A stream takes a path without a glob for a folder. Watching the file's folder
+        # instead would list the tables beside it, which fails if they are partitioned.
+        if len(files) == 1 and unquote(files[0]).rpartition("/")[2] == source.rpartition("/")[2]:
+            source = f"{source[:-1]}[{source[-1]}]"
     return reader.parquet(source)
 
 
